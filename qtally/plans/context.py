@@ -39,3 +39,11 @@ class Inputs:
     @cached_property
     def jobs(self) -> DataFrame:
         return parse_listings(self.lines, self.roster)
+
+
+def sparse(i: Inputs) -> DataFrame:
+    """Per-person samples where a tracked job was seen (the non-zero part of the grid)."""
+    from qtally.operators.analytics import sparse_samples
+    from qtally.operators.usage import person_facts
+
+    return sparse_samples(person_facts(i.jobs, i.roster))
