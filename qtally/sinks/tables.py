@@ -40,24 +40,26 @@ _COMMIT = T.StructType([
 ])
 
 
-class VersionedTable:
-    """A table whose versions become visible atomically through commit records."""
+class VersionedTables:
+    """A set of tables that change together. Version v of every table is written to
+    `<root>/<name>/version=<v>`; one commit record in `<root>/commits` then makes the
+    whole set visible at once."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
+        self.schemas = dict(schemas)
 
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _data_path(self, version: int) -> str:
-        return f"{self.root}/data/version={int(version)}"
+    def _data_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/version={int(version)}"
 
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(_COMMIT).parquet(self._commits_path())
-        except Exception as err:  # no commit yet: the table does not exist
+        except Exception as err:  # nothing committed yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], _COMMIT)
             raise
@@ -70,26 +72,28 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return not self.commits().where(F.col("version") == int(version)).isEmpty()
 
-    def read(self, version=None) -> DataFrame:
-        """The newest committed version (or the given one); empty if none exists."""
+    def read(self, name: str, version=None) -> DataFrame:
+        """Table `name` at the newest committed version (or the given one); empty if none."""
         if version is None:
             latest = self.latest()
             if latest is None:
-                return self.spark.createDataFrame([], self.schema)
+                return self.spark.createDataFrame([], self.schemas[name])
             version = latest[0]
-        return self.spark.read.schema(self.schema).parquet(self._data_path(version))
+        return self.spark.read.schema(self.schemas[name]).parquet(self._data_path(name, version))
 
-    def create_if_absent(self, initial: DataFrame = None, version: int = -1) -> None:
-        """Commit an initial version (given rows, or an empty table) if none exists."""
+    def create_if_absent(self, initial: dict = None, version: int = -1) -> None:
+        """Commit a first version (given rows, else empty tables) if none exists."""
         if self.latest() is None:
-            rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
-            self.commit(rows, version)
-
-    def commit(self, df: DataFrame, version: int, as_of=None) -> DataFrame:
-        """Write df as `version`, then record the commit. Rewriting an uncommitted
-        version (left by a failed attempt) replaces it."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._data_path(version))
+            initial = initial or {}
+            frames = {n: initial.get(n, self.spark.createDataFrame([], s)) for n, s in self.schemas.items()}
+            self.commit(frames, version)
+
+    def commit(self, frames: dict, version: int, as_of=None) -> None:
+        """Write every table as `version`, then record the commit. Rewriting a version
+        that a failed attempt left uncommitted replaces it."""
+        for name, df in frames.items():
+            cols = self.schemas[name].fieldNames()
+            df.select(*cols).write.mode("overwrite").parquet(self._data_path(name, version))
         now = _dt.datetime.now().replace(microsecond=0)
         record = self.spark.createDataFrame([(int(version), as_of, now)], _COMMIT)
         record.coalesce(1).write.mode("append").parquet(self._commits_path())
-        return self.read(version)
