@@ -97,3 +97,39 @@ class VersionedTables:
         now = _dt.datetime.now().replace(microsecond=0)
         record = self.spark.createDataFrame([(int(version), as_of, now)], _COMMIT)
         record.coalesce(1).write.mode("append").parquet(self._commits_path())
+
+
+class AppendTables:
+    """Append-only tables fed one round at a time. Round b writes
+    `<root>/<name>/batch_id=<b>/` for each table, then one commit record; readers see
+    only committed rounds, and a committed round is never written again."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = dict(schemas)
+        self._log = VersionedTables(spark, f"{self.root}/_rounds", {})
+
+    def has(self, batch_id: int) -> bool:
+        return self._log.has(batch_id)
+
+    def commits(self) -> DataFrame:
+        return self._log.commits()
+
+    def read(self, name: str) -> DataFrame:
+        schema = self.schemas[name]
+        committed = self.commits().select(F.col("version").alias("batch_id"))
+        if committed.isEmpty():
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+        data = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        return data.join(committed, "batch_id", "left_semi").select(*schema.fieldNames())
+
+    def append(self, frames: dict, batch_id: int, as_of=None) -> bool:
+        if self.has(batch_id):
+            return False
+        for name, df in frames.items():
+            cols = self.schemas[name].fieldNames()
+            df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={int(batch_id)}")
+        self._log.commit({}, batch_id, as_of)
+        return True
