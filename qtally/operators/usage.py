@@ -39,8 +39,9 @@ def parse_listings(lines: DataFrame, roster: DataFrame) -> DataFrame:
     return once(jobs.select(*PARSED_COLUMNS))
 
 
-def flag_measures(cores: Column = F.col("cores")) -> list:
+def flag_measures(cores: Column = None) -> list:
     """The six measures of one job row: cores and a job count for each true flag."""
+    cores = F.col("cores") if cores is None else cores
     out = []
     for flag, (c, j) in (("running", ("rc", "rj")), ("queued", ("qc", "qj")), ("held", ("hc", "hj"))):
         f = F.col(flag)

@@ -45,6 +45,11 @@ def samples(i: Inputs) -> DataFrame:
     return usage.usage_samples(i.jobs, i.roster, i.clusters, i.polls)
 
 
+def compute_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Per-person samples for every poll and cluster, without writing them."""
+    return samples(Inputs(spark, root))
+
+
 def usage_samples(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """The main job: per-person samples for every poll and cluster, written as the
     samples table (to `out`, or a new folder under the shared checkpoint folder)."""

@@ -143,3 +143,52 @@ SELECT r.polled_at,
        r.cluster, c.address, r.username, r.rc, r.rj, r.qc, r.qj, r.hc, r.hj, r.is_total
 FROM report_rows r JOIN clusters c ON r.cluster = c.cluster
 """
+
+LEGACY_CTES = r"""
+legacy_jobs AS (
+  SELECT f.polled_at, f.cluster, r.username, f.units * CASE WHEN f.dialect = 'BQTools' THEN 24 ELSE 1 END AS cores,
+    CASE f.dialect WHEN 'Slurm' THEN contains(f.line, 'R') OR contains(f.line, 'None')
+                   WHEN 'SunGridEngine' THEN f.state = 'r' ELSE contains(f.line, 'Running') END AS running,
+    CASE f.dialect WHEN 'Slurm' THEN contains(f.line, 'PD') OR contains(f.line, 'Priority')
+                   WHEN 'SunGridEngine' THEN f.state = 'qw' ELSE contains(f.line, 'Idle') END AS queued,
+    CASE f.dialect WHEN 'Slurm' THEN contains(f.line, 'PD') OR contains(f.line, 'Depend')
+                   WHEN 'SunGridEngine' THEN f.state = 'hqw' ELSE contains(f.line, 'Hold') END AS held
+  FROM fields f JOIN roster r ON contains(f.line, r.username)),
+legacy_user AS (
+  SELECT p.polled_at, c.cluster, r.username, """ + MEASURE_SUMS + r"""
+  FROM poll_times p CROSS JOIN clusters c CROSS JOIN roster r
+  LEFT JOIN legacy_jobs j ON j.polled_at = p.polled_at AND j.cluster = c.cluster AND j.username = r.username
+  GROUP BY p.polled_at, c.cluster, r.username),
+legacy_text AS (
+  SELECT *, concat_ws(' ', username, rc, rj, qc, qj, hc, hj, cluster) AS txt FROM legacy_user),
+owners AS (SELECT person, list(username) AS names FROM roster GROUP BY person),
+legacy_credit AS (
+  SELECT replace(o.person, '_', ' ') AS login, replace(t.cluster, '_', ' ') AS cluster, t.polled_at,
+         t.rc, t.rj, t.qc, t.qj, t.hc, t.hj
+  FROM legacy_text t JOIN owners o ON len(list_filter(o.names, lambda u: contains(t.txt, u))) > 0),
+grid_people AS (
+  SELECT DISTINCT replace(r.person, '_', ' ') AS login, replace(c.cluster, '_', ' ') AS cluster, p.polled_at
+  FROM roster r CROSS JOIN clusters c CROSS JOIN poll_times p),
+legacy_samples AS (
+  SELECT g.login, CAST(coalesce(sum(x.rc), 0) AS BIGINT) AS rc, CAST(coalesce(sum(x.rj), 0) AS BIGINT) AS rj,
+         CAST(coalesce(sum(x.qc), 0) AS BIGINT) AS qc, CAST(coalesce(sum(x.qj), 0) AS BIGINT) AS qj,
+         CAST(coalesce(sum(x.hc), 0) AS BIGINT) AS hc, CAST(coalesce(sum(x.hj), 0) AS BIGINT) AS hj,
+         g.cluster, g.polled_at
+  FROM grid_people g LEFT JOIN legacy_credit x
+    ON x.login = g.login AND x.cluster = g.cluster AND x.polled_at = g.polled_at
+  GROUP BY g.login, g.cluster, g.polled_at)
+"""
+
+USAGE_BY_USER_LEGACY_SQL = f"""WITH {REGISTRY_CTES}, {ROSTER_CTES}, {LINES_CTES}, {LEGACY_CTES}
+SELECT polled_at, cluster, username, rc, rj, qc, qj, hc, hj FROM legacy_user"""
+
+USAGE_SAMPLES_LEGACY_SQL = f"""WITH {REGISTRY_CTES}, {ROSTER_CTES}, {LINES_CTES}, {LEGACY_CTES}
+SELECT login, rc, rj, qc, qj, hc, hj, cluster, polled_at FROM legacy_samples"""
+
+MODE_DIFFERENCES_SQL = f"""WITH {MAIN_CTES}, {LEGACY_CTES},
+pairs AS (SELECT e.login, e.cluster, e.polled_at,
+    [{{'m': 'rc', 'e': e.rc, 'l': l.rc}}, {{'m': 'rj', 'e': e.rj, 'l': l.rj}}, {{'m': 'qc', 'e': e.qc, 'l': l.qc}},
+     {{'m': 'qj', 'e': e.qj, 'l': l.qj}}, {{'m': 'hc', 'e': e.hc, 'l': l.hc}}, {{'m': 'hj', 'e': e.hj, 'l': l.hj}}] AS v
+  FROM samples e JOIN legacy_samples l ON e.login = l.login AND e.cluster = l.cluster AND e.polled_at = l.polled_at),
+flat AS (SELECT login, cluster, polled_at, unnest(v) AS x FROM pairs)
+SELECT login, cluster, polled_at, x.m AS measure, x.e AS exact, x.l AS legacy FROM flat WHERE x.e <> x.l"""

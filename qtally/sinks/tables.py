@@ -8,6 +8,7 @@ never written again, which makes a replayed streaming round harmless.
 """
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,12 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     (`spark.checkpoint.dir`)."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+        # a single-machine session may keep its outputs in a private folder of its own
+        base = tempfile.mkdtemp(prefix="qtally-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/qtally/{name}/{uuid.uuid4().hex}"
 
 
