@@ -1,7 +1,7 @@
 """Scalar Column expressions. All are built-in Spark functions, so they stay inside
 whole-stage code generation; none evaluates Python per row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qtally import MEASURES
@@ -104,3 +104,10 @@ def sum_measures() -> list:
 
 def zero_measures() -> list:
     return [F.lit(0).cast("bigint").alias(m) for m in MEASURES]
+
+
+def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns that are evaluated once per row. Without this, a later filter on a
+    value derived from them is pushed beneath their projection and re-evaluates the
+    (regular-expression) work for every reference; a one-row inline stops that."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))

@@ -13,7 +13,7 @@ from typing import Callable, Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qtally.functions.columns import lenient_int, token, tokens
+from qtally.functions.columns import computed_once, lenient_int, token, tokens
 
 Pred = Callable[[Column, Column, Column], Column]  # (state, reason, whole line) -> flag
 
@@ -94,7 +94,7 @@ def normalize_jobs(lines: DataFrame, legacy: bool = False) -> DataFrame:
     state = F.col("state")
     reason = F.col("reason")
     line = F.col("line")
-    parsed = lines.withColumn("_tokens", tokens(line)).withColumns({
+    parsed = computed_once(lines, _tokens=tokens(line)).withColumns({
         "username": _case(lambda d: token(toks, d.username), F.lit("")),
         "state": _case(lambda d: token(toks, d.state), F.lit("")),
         "reason": _case(lambda d: token(toks, d.reason) if d.reason is not None else F.lit(""), F.lit("")),

@@ -9,7 +9,10 @@ from qtally.operators.usage import parse_listings
 from qtally.sources.listings import registered_lines
 from qtally.sources.registry import read_registry, require_clusters
 from qtally.sources.roster import read_roster
-from qtally.sources.tables import read_table
+from qtally.sources.tables import read_table, spread
+
+_KEYS = {"listings": ("polled_at", "cluster", "chunk", "pos"), "sample_log": ("line_id",),
+         "tuple_log": ("line_id",), "reports": ("report_id",)}
 
 
 class Inputs:
@@ -18,7 +21,8 @@ class Inputs:
         self.root = root
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return spread(df, *_KEYS[name]) if name in _KEYS else df
 
     @cached_property
     def clusters(self) -> DataFrame:

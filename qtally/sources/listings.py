@@ -43,6 +43,7 @@ def lines_by_marker(listings: DataFrame, markers: DataFrame, clusters: DataFrame
 
 def once(lines: DataFrame) -> DataFrame:
     """Count every landed line once. Copies share (polled_at, cluster, chunk, pos) and
-    carry the same text; the shuffle key includes pos, so a heavy file or user does not
-    concentrate in one task."""
-    return lines.dropDuplicates(LINE_KEY)
+    carry the same text, so they are equal in every column once landed_at is dropped;
+    a hash aggregate removes them (map-side first). The shuffle key includes pos, so a
+    heavy file or user does not concentrate in one task."""
+    return lines.drop("landed_at").distinct()

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qtally import MEASURES
-from qtally.functions.columns import combine, display_name, tokens, unsigned_int
+from qtally.functions.columns import combine, computed_once, display_name, tokens, unsigned_int
 
 SAMPLE_COLUMNS = ["login", *MEASURES, "cluster", "polled_at"]
 
 
 def _sample_fields(sample_log: DataFrame) -> DataFrame:
     t = tokens(F.col("line"))
-    out = sample_log.withColumn("_t", t).select(
+    out = computed_once(sample_log, _t=t).select(
         "line_id", "file", "line",
         (F.size("_t") == 10).alias("_width_ok"),
         display_name(F.get("_t", F.lit(0))).alias("login"),
@@ -55,7 +55,7 @@ def _tuples(tuple_log: DataFrame) -> DataFrame:
         lambda v: F.replace(v, F.lit("''"), F.lit("'")),
     )
     v = F.col("_v")
-    out = found.withColumn("_v", values).select(
+    out = computed_once(found, _v=values).select(
         "line_id", (F.col("i") + 1).cast("bigint").alias("seq"), "file", "tuple",
         F.get(v, F.lit(0)).alias("login"),
         *[unsigned_int(F.get(v, F.lit(i + 1))).alias(m) for i, m in enumerate(MEASURES)],
