@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from qtally import MEASURES
 from qtally.functions.columns import display_name, sum_measures, zero_measures
 from qtally.operators.dialects import normalize_jobs
-from qtally.sources.listings import once
+from qtally.operators.matching import contained_names
+from qtally.sources.listings import LINE_KEY, once
 from qtally.sources.registry import alias_list, display_alias_list
-from qtally.sources.roster import people_of
 
 PARSED_COLUMNS = [
     "polled_at", "cluster", "chunk", "pos", "username", "state", "reason",
@@ -113,11 +113,10 @@ def usage_samples(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls
 def usage_by_user_legacy(lines: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
     """Per-username usage with substring matching: a line belongs to every tracked
     username occurring anywhere in its text, and the flags test the whole line.
-    This is a theta join of lines with usernames, so it costs lines x usernames
-    comparisons; it serves reconciliation with old reports."""
+    It serves reconciliation with old reports."""
     parsed = normalize_jobs(once(lines), legacy=True).drop("username")
     names = roster.select("username")
-    matched = parsed.join(names, parsed["line"].contains(names["username"]))
+    matched = contained_names(parsed, "line", LINE_KEY, names, "username")
     facts = matched.select(*USER_KEY, *flag_measures())
     grid = dense_grid(
         names, _spread(lines), cluster=alias_list(clusters), polled_at=poll_list(polls)
@@ -133,8 +132,12 @@ def usage_samples_legacy(user_rows: DataFrame, roster: DataFrame, clusters: Data
     nonzero = user_rows.where(F.greatest(*[F.col(m) != 0 for m in MEASURES]))
     text = F.concat_ws(" ", F.col("username"), *[F.col(m).cast("string") for m in MEASURES], F.col("cluster"))
     rows = nonzero.withColumn("_text", text)
-    owners = people_of(roster)
-    credited = rows.join(owners, F.exists(owners["usernames"], lambda u: rows["_text"].contains(u)))
+    owned = roster.select(F.col("username").alias("_name"), "person")
+    credited = (
+        contained_names(rows, "_text", USER_KEY, owned.select("_name"), "_name")
+        .join(owned, "_name")
+        .dropDuplicates([*USER_KEY, "person"])
+    )
     facts = credited.select(
         display_name(F.col("person")).alias("login"),
         *[F.col(m) for m in MEASURES],

@@ -15,6 +15,16 @@ _KEYS = {"listings": ("polled_at", "cluster", "chunk", "pos"), "sample_log": ("l
          "tuple_log": ("line_id",), "reports": ("report_id",)}
 
 
+def dimension(df: DataFrame) -> DataFrame:
+    """Compute a small lookup table once per job. Every job joins the registry and the
+    roster in several places; kept in memory they are parsed once instead of once per
+    join, and the planner sees their real size when it decides how to join them. A lost
+    executor only means recomputing them from the scan."""
+    kept = df.cache()
+    kept.count()
+    return kept
+
+
 class Inputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -26,11 +36,11 @@ class Inputs:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return require_clusters(read_registry(self.table("registry")))
+        return dimension(require_clusters(read_registry(self.table("registry"))))
 
     @cached_property
     def roster(self) -> DataFrame:
-        return read_roster(self.table("roster_lines"))
+        return dimension(read_roster(self.table("roster_lines")))
 
     @cached_property
     def polls(self) -> DataFrame:

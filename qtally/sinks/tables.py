@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_LOCAL_BASE = {}
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new folder for one run's outputs under the cluster's shared checkpoint folder
     (`spark.checkpoint.dir`)."""
@@ -25,8 +28,9 @@ def scratch_location(spark: SparkSession, name: str) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
         # a single-machine session may keep its outputs in a private folder of its own
-        base = tempfile.mkdtemp(prefix="qtally-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        if "base" not in _LOCAL_BASE:
+            _LOCAL_BASE["base"] = tempfile.mkdtemp(prefix="qtally-")
+        base = _LOCAL_BASE["base"]
     return f"{base.rstrip('/')}/qtally/{name}/{uuid.uuid4().hex}"
 
 

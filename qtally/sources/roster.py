@@ -69,7 +69,3 @@ def roster_issues(roster_lines: DataFrame) -> DataFrame:
     )
     return two_owners.unionByName(repeated).unionByName(empty)
 
-
-def people_of(roster: DataFrame) -> DataFrame:
-    """Each person with the array of their usernames (bounded by one person's names)."""
-    return roster.groupBy("person").agg(F.sort_array(F.collect_list("username")).alias("usernames"))
