@@ -4,7 +4,7 @@ Plain Parquet has no transactions, so a table that must never be seen half-writt
 kept as versions: each version is written to its own folder, and only afterwards a
 commit record (a one-row Parquet file appended to `<root>/commits`) makes it visible.
 Readers take the newest committed version. A version id that is already committed is
-never written again, which makes a replayed streaming round harmless.
+never written again, which makes a replayed streaming micro-batch harmless.
 """
 
 import datetime as _dt
@@ -110,15 +110,15 @@ class VersionedTables:
 
 
 class AppendTables:
-    """Append-only tables fed one round at a time. Round b writes
+    """Append-only tables fed one micro-batch at a time. Micro-batch b writes
     `<root>/<name>/batch_id=<b>/` for each table, then one commit record; readers see
-    only committed rounds, and a committed round is never written again."""
+    only committed micro-batches, and a committed micro-batch is never written again."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
-        self._log = VersionedTables(spark, f"{self.root}/_rounds", {})
+        self._log = VersionedTables(spark, f"{self.root}/_batches", {})
 
     def has(self, batch_id: int) -> bool:
         return self._log.has(batch_id)

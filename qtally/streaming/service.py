@@ -1,14 +1,14 @@
 """Structured Streaming over completed-poll markers.
 
 Source: the poll markers (polled_at, landed_at) landing as Parquet files, read with
-`readStream` and a declared schema. Sink: `foreachBatch`, because a round joins the
+`readStream` and a declared schema. Sink: `foreachBatch`, because a micro-batch joins the
 new markers with the landed listings, the registry and the roster and then maintains
 tables that a streaming sink cannot express (a zero-filled grid, additive upserts,
-expiry). Progress lives in the checkpoint; each round's outputs are committed under the
-round's batch id, so a round replayed after a restart is recognised and skipped, and a
-round without a new poll writes nothing.
+expiry). Progress lives in the checkpoint; each micro-batch's outputs are committed under the
+micro-batch's batch id, so a micro-batch replayed after a restart is recognised and skipped, and a
+micro-batch without a new poll writes nothing.
 
-A poll is processed once, in the round where its first marker arrives; markers written
+A poll is processed once, in the micro-batch where its first marker arrives; markers written
 again later are ignored. Its content is what landed at or before that first marker, so
 a poll's result does not depend on when the job runs.
 """
@@ -40,17 +40,17 @@ MARKERS = T.StructType([
 LATENESS_DAYS = 31
 
 
-def poll_stream(spark: SparkSession, markers_dir: str, files_per_round: int = 1) -> DataFrame:
+def poll_stream(spark: SparkSession, markers_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Completed-poll markers as a stream, oldest files first."""
     return (
         spark.readStream.schema(POLLS)
-        .option("maxFilesPerTrigger", files_per_round)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(markers_dir)
     )
 
 
 class PollService:
-    """What one round does. Registry and roster are read once, when the service starts.
+    """What one micro-batch does. Registry and roster are read once, when the service starts.
 
     tiers: any of 'latest', 'recent', 'daily', 'monthly' (maintained with expiry as one
     versioned set); daily_sums: calendar-day sums with a lateness limit instead of expiry.
@@ -64,7 +64,7 @@ class PollService:
         self.roster = read_roster(read_table(spark, tables_root, "roster_lines")).cache()
         self.clusters.count()
         self.roster.count()
-        self.out = AppendTables(spark, f"{out_root}/rounds",
+        self.out = AppendTables(spark, f"{out_root}/batches",
                                 {"samples": SAMPLES, "outages": OUTAGES, "polls": MARKERS})
         self.tiers = Tiers(spark, f"{out_root}/tiers", list(tiers)) if tiers else None
         if self.tiers is not None:
@@ -76,7 +76,7 @@ class PollService:
             self.daily.create_if_absent()
 
     def processed_until(self):
-        """Greatest polled_at of the rounds committed so far, or None."""
+        """Greatest polled_at of the micro-batches committed so far, or None."""
         return self.out.read("polls").agg(F.max("polled_at")).first()[0]
 
     def __call__(self, markers: DataFrame, batch_id: int) -> None:
@@ -113,11 +113,11 @@ class PollService:
 
 def run(spark: SparkSession, markers_dir: str, tables_root: str, out_root: str, checkpoint: str,
         tiers=(), daily_sums: bool = False, available_now: bool = True, interval: str = "30 minutes",
-        files_per_round: int = 1) -> PollService:
+        files_per_batch: int = 1) -> PollService:
     """Start the service. With available_now it processes every marker present and
     stops; otherwise it runs every `interval` until stopped."""
     service = PollService(spark, tables_root, out_root, tiers, daily_sums)
-    writer = poll_stream(spark, markers_dir, files_per_round).writeStream.foreachBatch(service)
+    writer = poll_stream(spark, markers_dir, files_per_batch).writeStream.foreachBatch(service)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
