@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from qtally import MEASURES
 from qtally.functions.columns import sum_measures, zero_measures
+from qtally.operators.scan import ordinal
 from qtally.operators.usage import dense_grid, flag_measures, poll_list
 from qtally.sources.registry import alias_list
 
@@ -21,21 +22,43 @@ def cluster_totals(jobs: DataFrame, clusters: DataFrame, polls: DataFrame) -> Da
     return facts.unionByName(grid).groupBy(*key).agg(*sum_measures())
 
 
-def cluster_report(user_usage: DataFrame, clusters: DataFrame) -> DataFrame:
+def cluster_report(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
     """Every poll's report: clusters in address order (ties by alias), username rows in
     code-point order, then the TOTAL row; seq numbers the rows of one poll from 1.
-    Username rows and totals come from one grouping-sets aggregate."""
-    agg = user_usage.groupingSets(
-        [["polled_at", "cluster", "username"], ["polled_at", "cluster"]], "polled_at", "cluster", "username"
+
+    Username rows and totals come from one grouping-sets aggregate over the job facts and
+    the zero grid, so the job rows are shuffled once. Every (poll, cluster) has exactly one
+    row per tracked username, so a row's place is known without sorting a poll's rows:
+    seq = cluster position x (usernames + 1) + username position, TOTAL last."""
+    key = ["polled_at", "cluster", "username"]
+    facts = jobs.select(*key, *flag_measures())
+    names = roster.select("username")
+    grid = dense_grid(
+        names, jobs.sparkSession.sparkContext.defaultParallelism,
+        cluster=alias_list(clusters), polled_at=poll_list(polls),
+    ).select(*key, *zero_measures())
+    agg = facts.unionByName(grid).groupingSets(
+        [key, ["polled_at", "cluster"]], *key
     ).agg(*sum_measures(), F.grouping("username").alias("_g"))
-    rows = agg.select(
-        "polled_at", "cluster",
-        F.when(F.col("_g") == 1, F.lit("TOTAL")).otherwise(F.col("username")).alias("username"),
-        *MEASURES,
-        (F.col("_g") == 1).alias("is_total"),
-    ).join(clusters.select("cluster", "address"), "cluster")
-    order = Window.partitionBy("polled_at").orderBy("address", "cluster", "is_total", "username")
+
+    # the registry is a fixed, small table: its window runs in one task
+    cluster_pos = clusters.select(
+        "cluster", "address",
+        (F.row_number().over(Window.orderBy("address", "cluster")) - 1).cast("bigint").alias("_cpos"),
+    )
+    # usernames are numbered block by block (blocks of one first character)
+    name_pos = ordinal(names, "username", F.substring("username", 1, 1), "_upos")
+    width = names.agg(F.count(F.lit(1)) + 1).scalar()
+    is_total = F.col("_g") == 1
     return (
-        rows.withColumn("seq", F.row_number().over(order).cast("bigint"))
-        .select("polled_at", "seq", "cluster", "address", "username", *MEASURES, "is_total")
+        agg.join(cluster_pos, "cluster")
+        .join(name_pos, "username", "left")
+        .select(
+            "polled_at",
+            (F.col("_cpos") * width + F.when(is_total, width).otherwise(F.col("_upos"))).cast("bigint").alias("seq"),
+            "cluster", "address",
+            F.when(is_total, F.lit("TOTAL")).otherwise(F.col("username")).alias("username"),
+            *MEASURES,
+            is_total.alias("is_total"),
+        )
     )

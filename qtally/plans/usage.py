@@ -88,5 +88,4 @@ def cluster_totals(spark: SparkSession, root: str) -> DataFrame:
 def cluster_report(spark: SparkSession, root: str) -> DataFrame:
     """The combined per-poll summary in report order."""
     i = Inputs(spark, root)
-    rows = usage.usage_by_user(i.jobs, i.roster, i.clusters, i.polls)
-    return reports.cluster_report(rows, i.clusters).orderBy("polled_at", "seq")
+    return reports.cluster_report(i.jobs, i.roster, i.clusters, i.polls).orderBy("polled_at", "seq")

@@ -27,6 +27,13 @@ class Tiers(VersionedTables):
         version was already committed (a replay) and nothing was written."""
         if self.has(version):
             return False
+        # every tier reads the batch: write it once, so it is computed once and a lost
+        # executor re-reads the written files instead of recomputing the whole batch
+        staged = f"{self.root}/_batch/version={int(version)}"
+        batch.select(*SAMPLES.fieldNames()).write.mode("overwrite").parquet(staged)
+        batch = self.spark.read.schema(SAMPLES).parquet(staged)
+        if as_of is None:
+            as_of = batch.agg(F.max("polled_at")).first()[0]
         as_of_col = F.lit(as_of).cast("timestamp_ntz")
         frames = {}
         for name in self.schemas:
