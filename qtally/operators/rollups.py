@@ -31,11 +31,11 @@ def rollup(samples: DataFrame, bucket: Column) -> DataFrame:
 
 
 def rollup_daily(samples: DataFrame) -> DataFrame:
-    return rollup(samples, F.col("polled_at").cast("date"))
+    return rollup(samples, day_of(F.col("polled_at")))
 
 
 def rollup_monthly(samples: DataFrame) -> DataFrame:
-    return rollup(samples, month_start(F.col("polled_at")))
+    return rollup(samples, month_of(F.col("polled_at")))
 
 
 def clean_tier(tier: DataFrame) -> DataFrame:
@@ -73,13 +73,21 @@ def merge_monthly(stored: DataFrame, batch: DataFrame, as_of: Column) -> DataFra
     return expire_monthly(merge(stored, rollup_monthly(batch)), as_of)
 
 
-def replay_daily(stored: DataFrame, samples: DataFrame, poll_at: DataFrame) -> DataFrame:
+def day_of(polled_at: Column) -> Column:
+    return polled_at.cast("date")
+
+
+def month_of(polled_at: Column) -> Column:
+    return month_start(polled_at)
+
+
+def replay_daily(stored: DataFrame, batch_rollup: DataFrame, poll_at: DataFrame) -> DataFrame:
     """The daily tier after merging polls one at a time in time order and expiring as of
     each poll. Cutoffs only move forward and a poll's own day is never behind its own
     cutoff, so a bucket survives every step exactly when it survives the last one; the
     loop therefore equals one merge followed by expiry as of the newest poll."""
     newest = poll_at.agg(F.max("polled_at")).scalar()
-    return merge_daily(stored, samples, newest)
+    return expire_daily(merge(stored, batch_rollup), newest)
 
 
 def recent_window(samples: DataFrame, as_of: Column) -> DataFrame:

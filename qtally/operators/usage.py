@@ -110,6 +110,37 @@ def usage_samples(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls
     return fill_samples(person_facts(jobs, roster), person_grid(roster, clusters, polls))
 
 
+def bucket_rollup(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame,
+                  bucket) -> DataFrame:
+    """The daily or monthly rollup of usage_samples without building the sample grid.
+
+    A sample without jobs adds only zeros and one to pts, so the job facts are summed
+    per bucket and one row per (login, display cluster, bucket) adds pts = the number of
+    polls in that bucket. The grid is then buckets x clusters x logins instead of
+    polls x clusters x logins. bucket maps a polled_at column to the bucket date."""
+    facts = person_facts(jobs, roster)
+    sums = (
+        facts.groupBy("login", "cluster", bucket(F.col("polled_at")).alias("d"))
+        .agg(*sum_measures())
+        .withColumn("pts", F.lit(0).cast("bigint"))
+    )
+    per_bucket = (
+        polls.select("polled_at").distinct()
+        .groupBy(bucket(F.col("polled_at")).alias("d")).agg(F.count(F.lit(1)).alias("pts"))
+        .agg(F.sort_array(F.collect_list(F.struct("d", "pts")))).scalar()
+    )
+    logins = roster.select(display_name(F.col("person")).alias("login")).distinct()
+    grid = dense_grid(
+        logins, _spread(roster), cluster=display_alias_list(clusters), _b=per_bucket
+    ).select("login", *zero_measures(), "cluster", F.col("_b.d").alias("d"), F.col("_b.pts").cast("bigint").alias("pts"))
+    return (
+        sums.unionByName(grid.select(*sums.columns))
+        .groupBy("login", "cluster", "d")
+        .agg(*sum_measures(), F.sum("pts").cast("bigint").alias("pts"))
+        .select("login", *MEASURES, "cluster", "d", "pts")
+    )
+
+
 def usage_by_user_legacy(lines: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
     """Per-username usage with substring matching: a line belongs to every tracked
     username occurring anywhere in its text, and the flags test the whole line.

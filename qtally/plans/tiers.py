@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from qtally import MEASURES
 from qtally.functions.time import as_column
-from qtally.operators import rollups
+from qtally.operators import rollups, usage
 from qtally.plans.context import Inputs
 from qtally.plans.usage import samples
 from qtally.schemas import SAMPLES, TIER
@@ -42,14 +42,19 @@ def recent_window(spark: SparkSession, root: str, as_of=None, out: str = None) -
     return table.read("recent")
 
 
+def _rollup(i: Inputs, grain: str) -> DataFrame:
+    bucket = rollups.day_of if grain == "daily" else rollups.month_of
+    return usage.bucket_rollup(i.jobs, i.roster, i.clusters, i.polls, bucket)
+
+
 def rollup_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily tier built from scratch from all samples (no expiry)."""
-    return rollups.rollup_daily(samples(Inputs(spark, root)))
+    return _rollup(Inputs(spark, root), "daily")
 
 
 def rollup_monthly(spark: SparkSession, root: str) -> DataFrame:
     """The monthly tier built from scratch from all samples (no expiry)."""
-    return rollups.rollup_monthly(samples(Inputs(spark, root)))
+    return _rollup(Inputs(spark, root), "monthly")
 
 
 def _merge(spark, root, grain, as_of, out):
@@ -57,8 +62,8 @@ def _merge(spark, root, grain, as_of, out):
     stored_name = "stored_daily" if grain == "daily" else "stored_monthly"
     table = VersionedTables(spark, out or scratch_location(spark, grain), {grain: TIER})
     table.create_if_absent({grain: i.table(stored_name)})
-    merge = rollups.merge_daily if grain == "daily" else rollups.merge_monthly
-    merged = merge(table.read(grain), samples(i), _as_of(i, as_of))
+    expire = rollups.expire_daily if grain == "daily" else rollups.expire_monthly
+    merged = expire(rollups.merge(table.read(grain), _rollup(i, grain)), _as_of(i, as_of))
     table.commit({grain: merged}, table.latest()[0] + 1)
     return table.read(grain)
 
@@ -104,7 +109,7 @@ def expire_stored_tiers(spark: SparkSession, root: str, as_of=None, out: str = N
 def replay_daily_tier(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily tier advanced poll by poll, as the polling loop does."""
     i = Inputs(spark, root)
-    return rollups.replay_daily(i.table("stored_daily"), samples(i), i.polls)
+    return rollups.replay_daily(i.table("stored_daily"), _rollup(i, "daily"), i.polls)
 
 
 def refresh_tiers(spark: SparkSession, root: str, out: str = None) -> DataFrame:
