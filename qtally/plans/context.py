@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from qtally.operators.usage import parse_listings
+from qtally.sinks.tables import scratch_location, write_table
 from qtally.sources.listings import registered_lines
 from qtally.sources.registry import read_registry, require_clusters
 from qtally.sources.roster import read_roster
@@ -15,14 +16,14 @@ _KEYS = {"listings": ("polled_at", "cluster", "chunk", "pos"), "sample_log": ("l
          "tuple_log": ("line_id",), "reports": ("report_id",)}
 
 
-def dimension(df: DataFrame) -> DataFrame:
+def dimension(df: DataFrame, name: str) -> DataFrame:
     """Compute a small lookup table once per job. Every job joins the registry and the
-    roster in several places; kept in memory they are parsed once instead of once per
-    join, and the planner sees their real size when it decides how to join them. A lost
-    executor only means recomputing them from the scan."""
-    kept = df.cache()
-    kept.count()
-    return kept
+    roster in several places; written once to a new folder under the shared checkpoint
+    folder and read back, they are parsed once instead of once per join, the planner
+    sees their real size when it decides how to join them, a lost executor re-reads the
+    files, and a later job never sees an outdated copy."""
+    # rebalance lets adaptive execution pick the file count from the data size
+    return write_table(df.hint("rebalance"), scratch_location(df.sparkSession, f"dimensions/{name}"))
 
 
 class Inputs:
@@ -36,11 +37,11 @@ class Inputs:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return dimension(require_clusters(read_registry(self.table("registry"))))
+        return dimension(require_clusters(read_registry(self.table("registry"))), "clusters")
 
     @cached_property
     def roster(self) -> DataFrame:
-        return dimension(read_roster(self.table("roster_lines")))
+        return dimension(read_roster(self.table("roster_lines")), "roster")
 
     @cached_property
     def polls(self) -> DataFrame:
