@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from qtally import MEASURES
 from qtally.functions.columns import display_name, month_start, sum_measures
+from qtally.functions.time import seconds_between
 from qtally.operators.audits import poll_sequence
 from qtally.operators.usage import flag_measures
 from qtally.sources.listings import poll_times
@@ -194,3 +195,30 @@ def person_usage_between(samples: DataFrame, roster: DataFrame, clusters: DataFr
         .select("login", "cluster", k.alias("polls"),
                 *[(F.coalesce(F.col(m), F.lit(0)).cast("double") / k).alias("mean_" + m) for m in MEASURES])
     )
+
+
+def core_hours_monthly(samples: DataFrame, polls: DataFrame, max_gap_minutes: int = 60,
+                       zone: str = "America/Toronto") -> DataFrame:
+    """Running, queued and held core-hours per person, cluster and month, for allocation
+    accounting. Each sample stands for the real time until the next completed poll (wall
+    clock converted from zone, so a daylight-saving change counts its true length), at
+    most max_gap_minutes, since usage during a longer outage of the poller is unknown;
+    the newest poll stands for no time. Only samples with a job count carry cores, so the
+    sparse samples suffice; rows exist for (login, cluster, month) with any such sample."""
+    seq = poll_sequence(polls)
+    following = seq.select((F.col("seq") - 1).alias("seq"), F.col("polled_at").alias("next_at"))
+    real = lambda c: F.convert_timezone(F.lit(zone), F.lit("UTC"), c)
+    spans = seq.join(following, "seq", "left").select(
+        "polled_at",
+        # least() skips NULLs, so the newest poll (no next poll) is set to zero explicitly
+        F.when(F.col("next_at").isNull(), F.lit(0)).otherwise(
+            F.least(seconds_between(real(F.col("polled_at")), real(F.col("next_at"))), F.lit(int(max_gap_minutes) * 60))
+        ).alias("_secs"),
+    )
+    busy = samples.where((F.col("rj") + F.col("qj") + F.col("hj")) > 0)
+    hours = F.col("_secs") / F.lit(3600.0)
+    return (
+        busy.join(spans, "polled_at")
+        .groupBy("login", "cluster", month_start(F.col("polled_at")).alias("month"))
+        .agg(*[F.sum(F.col(c) * hours).alias(c + "_hours") for c in ("rc", "qc", "hc")])
+    )

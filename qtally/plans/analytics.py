@@ -79,3 +79,9 @@ def person_usage_between(spark: SparkSession, root: str, from_ts=None, to_ts=Non
     hi = (as_column(to_ts) if to_ts is not None
           else i.polls.agg(F.max("polled_at") + F.expr("INTERVAL 1 SECOND")).scalar())
     return an.person_usage_between(sparse(i), i.roster, i.clusters, i.polls, lo, hi)
+
+
+def core_hours_monthly(spark: SparkSession, root: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Running, queued and held core-hours per person, cluster and month."""
+    i = Inputs(spark, root)
+    return an.core_hours_monthly(sparse(i), i.polls, max_gap_minutes)

@@ -78,3 +78,17 @@ SELECT login, cluster, CAST(max(k.k) AS BIGINT) AS polls,
        sum(qj) / max(k.k) AS mean_qj, sum(hc) / max(k.k) AS mean_hc, sum(hj) / max(k.k) AS mean_hj
 FROM samples, bounds, k WHERE polled_at >= lo AND polled_at < hi AND k.k > 0 GROUP BY login, cluster
 """
+
+CORE_HOURS_MONTHLY_SQL = f"""WITH {MAIN_CTES},
+ordered AS (SELECT polled_at, lead(polled_at) OVER (ORDER BY polled_at) AS next_at FROM poll_times),
+spans AS (SELECT polled_at,
+                 CASE WHEN next_at IS NULL THEN 0
+                      ELSE least(epoch(timezone('America/Toronto', next_at))
+                                 - epoch(timezone('America/Toronto', polled_at)), 3600) END AS secs
+          FROM ordered)
+SELECT login, cluster, CAST(date_trunc('month', s.polled_at) AS DATE) AS month,
+       sum(rc * secs / 3600.0) AS rc_hours, sum(qc * secs / 3600.0) AS qc_hours, sum(hc * secs / 3600.0) AS hc_hours
+FROM samples s JOIN spans USING (polled_at)
+WHERE rj + qj + hj > 0
+GROUP BY 1, 2, 3
+"""
