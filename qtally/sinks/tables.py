@@ -59,6 +59,7 @@ class VersionedTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
+        self._versions = None
 
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
@@ -74,13 +75,24 @@ class VersionedTables:
                 return self.spark.createDataFrame([], _COMMIT)
             raise
 
+    def _committed(self) -> dict:
+        """version -> as_of of every commit. The log is read once per object and then
+        kept up to date by commit(): a set of tables has one writer at a time (the one
+        streaming query of a checkpoint, or one batch job)."""
+        if self._versions is None:
+            self._versions = {r["version"]: r["as_of"] for r in self.commits().select("version", "as_of").collect()}
+        return self._versions
+
     def latest(self):
         """(version, as_of) of the newest committed version, or None."""
-        row = self.commits().orderBy(F.col("version").desc()).select("version", "as_of").first()
-        return (row["version"], row["as_of"]) if row else None
+        versions = self._committed()
+        if not versions:
+            return None
+        v = max(versions)
+        return v, versions[v]
 
     def has(self, version: int) -> bool:
-        return not self.commits().where(F.col("version") == int(version)).isEmpty()
+        return int(version) in self._committed()
 
     def read(self, name: str, version=None) -> DataFrame:
         """Table `name` at the newest committed version (or the given one); empty if none."""
@@ -107,6 +119,7 @@ class VersionedTables:
         now = _dt.datetime.now().replace(microsecond=0)
         record = self.spark.createDataFrame([(int(version), as_of, now)], _COMMIT)
         record.coalesce(1).write.mode("append").parquet(self._commits_path())
+        self._committed()[int(version)] = as_of
 
 
 class AppendTables:
@@ -128,12 +141,12 @@ class AppendTables:
 
     def read(self, name: str) -> DataFrame:
         schema = self.schemas[name]
-        committed = self.commits().select(F.col("version").alias("batch_id"))
-        if committed.isEmpty():
+        committed = sorted(self._log._committed())
+        if not committed:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
         data = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        return data.join(committed, "batch_id", "left_semi").select(*schema.fieldNames())
+        return data.where(F.col("batch_id").isin(committed)).select(*schema.fieldNames())
 
     def append(self, frames: dict, batch_id: int, as_of=None) -> bool:
         if self.has(batch_id):
