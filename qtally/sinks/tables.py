@@ -139,6 +139,10 @@ class AppendTables:
     def commits(self) -> DataFrame:
         return self._log.commits()
 
+    def latest(self):
+        """(batch id, as_of) of the newest committed micro-batch, or None."""
+        return self._log.latest()
+
     def read(self, name: str) -> DataFrame:
         schema = self.schemas[name]
         committed = sorted(self._log._committed())

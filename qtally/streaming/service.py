@@ -64,6 +64,7 @@ class PollService:
         self.roster = read_roster(read_table(spark, tables_root, "roster_lines")).cache()
         self.clusters.count()
         self.roster.count()
+        self.staging = f"{out_root}/staging"
         self.out = AppendTables(spark, f"{out_root}/batches",
                                 {"samples": SAMPLES, "outages": OUTAGES, "polls": MARKERS})
         self.tiers = Tiers(spark, f"{out_root}/tiers", list(tiers)) if tiers else None
@@ -76,8 +77,10 @@ class PollService:
             self.daily.create_if_absent()
 
     def processed_until(self):
-        """Greatest polled_at of the micro-batches committed so far, or None."""
-        return self.out.read("polls").agg(F.max("polled_at")).first()[0]
+        """Greatest polled_at of the micro-batches committed so far, or None. Every
+        micro-batch records it as the as_of of its commit."""
+        latest = self.out.latest()
+        return latest[1] if latest else None
 
     def __call__(self, markers: DataFrame, batch_id: int) -> None:
         if self.out.has(batch_id):
@@ -87,16 +90,20 @@ class PollService:
             markers.groupBy("polled_at").agg(F.min("landed_at").alias("marked_at"))
             .join(seen, "polled_at", "left_anti")
         ).cache()
-        if new.isEmpty():
+        newest = new.agg(F.max("polled_at")).first()[0]
+        if newest is None:
             new.unpersist()
             return
         before = self.processed_until()
         listings = self.spark.read.schema(LISTINGS).parquet(self.listings_path)
         content = lines_by_marker(listings, new, self.clusters)
         jobs = parse_listings(content, self.roster)
-        samples = usage_samples(jobs, self.roster, self.clusters, new)
+        # written once per micro-batch and read back, so the outputs below do not each
+        # recompute it; a replayed attempt overwrites the same folder
+        staged = f"{self.staging}/batch_id={int(batch_id)}"
+        usage_samples(jobs, self.roster, self.clusters, new).write.mode("overwrite").parquet(staged)
+        samples = self.spark.read.schema(SAMPLES).parquet(staged)
         outages = silent_clusters(content, new, self.clusters)
-        newest = new.agg(F.max("polled_at")).first()[0]
         as_of = max(newest, before) if before is not None else newest
         if self.tiers is not None:
             self.tiers.refresh(samples, as_of, batch_id)
