@@ -63,6 +63,8 @@ def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame
     )
     found = by_token.join(token_hits, _TOK).drop(_TOK)
 
-    whole = texts.withColumn(_SUB, F.explode(substrings(F.col(text_col), _lengths(spaced, name_col))))
-    found = found.unionByName(whole.join(spaced, F.col(_SUB) == F.col(name_col)).drop(_SUB))
+    spaced_lengths = _lengths(spaced, name_col)
+    if spaced_lengths:
+        whole = texts.withColumn(_SUB, F.explode(substrings(F.col(text_col), spaced_lengths)))
+        found = found.unionByName(whole.join(spaced, F.col(_SUB) == F.col(name_col)).drop(_SUB))
     return found.dropDuplicates([*key, name_col])
