@@ -85,6 +85,32 @@ def untracked_usage(lines: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def roster_coverage_monthly(lines: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per cluster and month, how much of the queue the roster accounts for, to find
+    people missing from it: job lines (at least four tokens, a well-formed or tracked
+    username) and running cores, all and tracked, with the tracked shares. core_share is
+    NULL for a month without running cores."""
+    tracked = roster.select("username").withColumn("_tracked", F.lit(True))
+    jobs = (
+        queue_lines(lines).where(F.col("n_tokens") >= 4)
+        .join(tracked, "username", "left")
+        .withColumn("_tracked", F.coalesce(F.col("_tracked"), F.lit(False)))
+        .where(F.col("_tracked") | F.col("username").rlike(_USERNAME_SHAPE))
+    )
+    running = F.when(F.col("running"), F.col("cores")).otherwise(F.lit(0))
+    return (
+        jobs.groupBy("cluster", month_start(F.col("polled_at")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("_tracked").alias("tracked_lines"),
+            F.sum(running).cast("bigint").alias("running_cores"),
+            F.sum(F.when(F.col("_tracked"), running).otherwise(F.lit(0))).cast("bigint").alias("tracked_running_cores"),
+        )
+        .withColumn("line_share", F.col("tracked_lines") / F.col("lines"))
+        .withColumn("core_share", F.try_divide(F.col("tracked_running_cores").cast("double"), F.col("running_cores")))
+    )
+
+
 def state_census(jobs: DataFrame) -> DataFrame:
     """Tracked jobs by cluster, raw state and resulting class."""
     flags = F.array_compact(F.array(

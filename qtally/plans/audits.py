@@ -29,6 +29,12 @@ def untracked_usage(spark: SparkSession, root: str) -> DataFrame:
     return audits.untracked_usage(i.lines, i.roster)
 
 
+def roster_coverage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each cluster's queue lines and running cores that tracked usernames own, per month."""
+    i = Inputs(spark, root)
+    return audits.roster_coverage_monthly(i.lines, i.roster)
+
+
 def state_census(spark: SparkSession, root: str) -> DataFrame:
     """Tracked jobs by cluster, raw state and class, to audit the state rules."""
     return audits.state_census(Inputs(spark, root).jobs)

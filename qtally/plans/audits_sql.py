@@ -62,3 +62,19 @@ pairs AS (SELECT lag(polled_at) OVER (ORDER BY polled_at) AS prev_at, polled_at
 SELECT prev_at, next_at, CAST(floor(date_diff('second', prev_at, next_at) / 60) AS BIGINT) AS gap_min
 FROM pairs WHERE prev_at IS NOT NULL AND date_diff('second', prev_at, next_at) > 60 * 60
 """
+
+ROSTER_COVERAGE_MONTHLY_SQL = f"""WITH {REGISTRY_CTES}, {ROSTER_CTES}, {LINES_CTES},
+marked AS (SELECT *, coalesce(username IN (SELECT username FROM roster), false) AS tracked
+           FROM classified WHERE n_tokens >= 4),
+kept AS (SELECT * FROM marked WHERE tracked OR regexp_full_match(username, '[a-z][a-z0-9]*')),
+sums AS (SELECT cluster, CAST(date_trunc('month', polled_at) AS DATE) AS month,
+                CAST(count(*) AS BIGINT) AS lines,
+                CAST(count(*) FILTER (WHERE tracked) AS BIGINT) AS tracked_lines,
+                CAST(coalesce(sum(CASE WHEN running THEN cores ELSE 0 END), 0) AS BIGINT) AS running_cores,
+                CAST(coalesce(sum(CASE WHEN running AND tracked THEN cores ELSE 0 END), 0) AS BIGINT)
+                  AS tracked_running_cores
+         FROM kept GROUP BY 1, 2)
+SELECT *, tracked_lines / lines AS line_share,
+       CASE WHEN running_cores = 0 THEN NULL ELSE tracked_running_cores / running_cores END AS core_share
+FROM sums
+"""
