@@ -8,7 +8,6 @@ never written again, which makes a replayed streaming micro-batch harmless.
 """
 
 import datetime as _dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-_LOCAL_BASE = {}
-
-
 def scratch_location(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's outputs under the cluster's shared checkpoint folder
-    (`spark.checkpoint.dir`)."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
-        # a single-machine session may keep its outputs in a private folder of its own
-        if "base" not in _LOCAL_BASE:
-            _LOCAL_BASE["base"] = tempfile.mkdtemp(prefix="qtally-")
-        base = _LOCAL_BASE["base"]
+    """A new folder for one run's outputs: under `spark.checkpoint.dir`, or under the
+    warehouse folder where that setting is absent. Every executor shares both."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/qtally/{name}/{uuid.uuid4().hex}"
 
 
