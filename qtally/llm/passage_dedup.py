@@ -63,22 +63,21 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each window that has an anchor out of the document's list."""
+    """A row for each different window that has an anchor out of the document's list."""
     width = WINDOW - ANCHOR + 1
     for batch in batches:
         for i, text in enumerate(batch["text"].to_pylist()):
             words = word_hashes(text)
             shared = np.isin(_sequences(words, ANCHOR), batch["anchors"][i].values.to_numpy().view(np.uint64))
-            starts = np.flatnonzero(_extremes(shared, width, np.maximum))
-            n = len(starts)
+            windows = np.unique(_sequences(words, WINDOW)[_extremes(shared, width, np.maximum)])
             yield pa.record_batch({
-                "doc": np.full(n, batch["doc"][i].as_py()), "version": np.full(n, batch["version"][i].as_py()),
-                "start": starts.astype(np.int32), "window": _sequences(words, WINDOW)[starts].view(np.int64)})
+                "doc": np.full(len(windows), batch["doc"][i].as_py()), "version": np.full(len(windows), batch["version"][i].as_py()),
+                "window": windows.view(np.int64)})
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc, version, starts): for each text of (doc_id, text) the places of all windows
-    whose words are also a window of a document with a smaller id.
+    """(doc, version, windows): for each text of (doc_id, text) the hashes of all windows
+    that a document with a smaller id has too.
 
     Two documents with a window in common have its anchor in common. So anchors, about one
     in eighteen words, are counted first, and windows are only compared around those
@@ -89,20 +88,20 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shared = found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     lists = staged(found.join(shared, "anchor").groupBy("doc", "version").agg(F.collect_set("anchor").alias("anchors")), "anchor_lists")
     windows = staged(texts.join(lists, ["doc", "version"]).mapInArrow(
-        _window_rows, "doc long, version long, start int, window long"), "windows")
+        _window_rows, "doc long, version long, window long"), "windows")
     firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return windows.join(firsts, "window").where("doc > first").groupBy("doc", "version").agg(F.collect_set("start").alias("starts"))
+    return windows.join(firsts, "window").where("doc > first").groupBy("doc", "version").agg(F.collect_list("window").alias("windows"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, kept = [], [], []
-        for text, starts in zip(batch["text"].to_pylist(), batch["starts"]):
+        for text, repeated in zip(batch["text"].to_pylist(), batch["windows"]):
             words = text.encode().split()
             sizes.append(len(words))
-            if starts.is_valid:
+            if repeated.is_valid:
                 edges = np.zeros(len(words) + 1, np.int32)
-                at = starts.values.to_numpy()
+                at = np.flatnonzero(np.isin(_sequences(word_hashes(text), WINDOW), repeated.values.to_numpy().view(np.uint64)))
                 edges[at] += 1
                 edges[at + WINDOW] -= 1
                 stays = np.cumsum(edges[:-1]) == 0
@@ -121,6 +120,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Windows are judged on the texts as given. A text shorter than a window keeps all its
     words; null text has none. Rows without an id count as one last document, and rows
     with the same id as one document too."""
-    starts = staged(repeated_windows(docs), "starts")
-    return identified(docs).join(starts, ["doc", "version"], "left").mapInArrow(
+    repeated = staged(repeated_windows(docs), "repeated_windows")
+    return identified(docs).join(repeated, ["doc", "version"], "left").mapInArrow(
         _cut, "doc long, text string, n_words long, n_removed long").select(doc_id(), "text", "n_words", "n_removed")
