@@ -58,24 +58,21 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-#: Each rule calls a text good, calls it bad, or abstains between its two bounds.
+#: Each rule has a condition under which it calls a text good and one under which it calls
+#: it bad; between them it abstains.
 RULES = {
-    "few_symbols": (_share("n_symbols", "word_chars") < 0.01, _share("n_symbols", "word_chars") > 0.05),
-    "varied_words": (_share("n_distinct_words", "n_words") > 0.25, _share("n_distinct_words", "n_words") < 0.1),
-    "fresh_passages": (_share("n_repeat_words", "n_words") < 0.05, _share("n_repeat_words", "n_words") > 0.3),
-    "fresh_lines": (F.col("n_dup_lines") == 0, F.col("n_dup_lines") * 20 > F.col("n_words")),
-    "calm_case": (_share("n_upper", "word_chars") < 0.15, _share("n_upper", "word_chars") > 0.4),
-    "word_length": (_share("word_chars", "n_words").between(3, 9), ~_share("word_chars", "n_words").between(2, 14)),
+    "few_symbols": ("100 * n_symbols < word_chars", "20 * n_symbols > word_chars"),
+    "varied_words": ("4 * n_distinct_words > n_words", "10 * n_distinct_words < n_words"),
+    "fresh_passages": ("20 * n_repeat_words < n_words", "10 * n_repeat_words > 3 * n_words"),
+    "fresh_lines": ("n_dup_lines = 0", "20 * n_dup_lines > n_words"),
+    "calm_case": ("20 * n_upper < 3 * word_chars", "5 * n_upper > 2 * word_chars"),
+    "word_length": ("word_chars between 3 * n_words and 9 * n_words", "word_chars not between 2 * n_words and 14 * n_words"),
 }
 
 
 def votes(rules: dict = RULES) -> Column:
     """One vote per rule: 1 good, 0 bad, null where it abstains."""
-    return F.array(*(F.when(good, 1).when(bad, 0) for good, bad in rules.values()))
+    return F.array(*(F.when(F.expr(good), 1).when(F.expr(bad), 0) for good, bad in rules.values()))
 
 
 def posterior(prior: float, accuracy: list) -> Column:
