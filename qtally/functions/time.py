@@ -3,6 +3,7 @@ TIMESTAMP_NTZ, so interval arithmetic on them is wall-clock arithmetic: across t
 spring-forward night, 24 wall-clock hours are 23 elapsed hours."""
 
 import datetime as _dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ def as_column(value) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, _dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
+        value = value.isoformat(sep=" ")
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
@@ -43,6 +44,7 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MINUTE", start, end)
 
 
-def now_in_zone(zone: str = "America/Toronto") -> Column:
-    """The current wall-clock time of a zone, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.current_timestamp().cast("timestamp_ntz"))
+def wall_clock(instant: _dt.datetime = None, zone: str = "America/Toronto") -> _dt.datetime:
+    """The wall-clock time of a zone at an instant (with a time zone; default: now). The
+    time zones of the machine and of the session do not matter."""
+    return (instant or _dt.datetime.now(_dt.timezone.utc)).astimezone(ZoneInfo(zone)).replace(tzinfo=None)

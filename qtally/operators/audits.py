@@ -9,7 +9,7 @@ from qtally.functions.time import minutes_between, seconds_between
 from qtally.operators.dialects import normalize_jobs
 from qtally.operators.scan import ordinal
 from qtally.operators.usage import dense_grid, poll_list
-from qtally.sources.listings import once, poll_markers, poll_times
+from qtally.sources.listings import LINE_KEY, once, poll_markers, poll_times
 from qtally.sources.registry import alias_list
 
 FILE_KEY = ["polled_at", "cluster", "chunk"]
@@ -65,8 +65,10 @@ _USERNAME_SHAPE = r"^[a-z][a-z0-9]*$"
 
 
 def queue_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct landed line of a valid cluster parsed by its dialect (all users)."""
-    return once(normalize_jobs(lines).drop("line"))
+    """Every distinct landed line of a valid cluster parsed by its dialect (all users). Long
+    fields such as reasons stay behind: copies are found by the line's key."""
+    return once(normalize_jobs(lines).select(
+        *LINE_KEY, "username", "n_tokens", "cores", "running", "queued", "held"))
 
 
 def untracked_usage(lines: DataFrame, roster: DataFrame) -> DataFrame:
@@ -137,5 +139,5 @@ def poll_gaps(polls: DataFrame, max_gap_minutes: int) -> DataFrame:
     prev = seq.select((F.col("seq") + 1).alias("seq"), F.col("polled_at").alias("prev_at"))
     pairs = seq.join(prev, "seq").select("prev_at", F.col("polled_at").alias("next_at"))
     return pairs.where(
-        seconds_between(F.col("prev_at"), F.col("next_at")) > int(max_gap_minutes) * 60
+        F.col("next_at") > F.col("prev_at") + F.expr(f"INTERVAL {int(max_gap_minutes)} MINUTES")
     ).select("prev_at", "next_at", minutes_between(F.col("prev_at"), F.col("next_at")).alias("gap_min"))

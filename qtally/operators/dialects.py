@@ -88,7 +88,7 @@ def _case(pick: Callable[[Dialect], Column], default: Column) -> Column:
 
 def normalize_jobs(lines: DataFrame, legacy: bool = False) -> DataFrame:
     """Parse lines (with a `dialect` column) into username, state, reason, units, cores
-    and the three flags. Exact mode tests the state field; legacy mode tests the whole
+    and the three flags. Cores that do not fit in 64 bits count as 0. Exact mode tests the state field; legacy mode tests the whole
     line the way the original report scripts did, so flags may overlap."""
     toks = F.col("_tokens")
     state = F.col("state")
@@ -105,7 +105,8 @@ def normalize_jobs(lines: DataFrame, legacy: bool = False) -> DataFrame:
         ("legacy_running", "legacy_queued", "legacy_held") if legacy else ("running", "queued", "held")
     )
     return parsed.withColumns({
-        "cores": F.col("units") * _case(lambda d: F.lit(d.cores_per_unit), F.lit(1)).cast("bigint"),
+        "cores": F.coalesce(
+            F.try_multiply("units", _case(lambda d: F.lit(d.cores_per_unit), F.lit(1)).cast("bigint")), F.lit(0).cast("bigint")),
         "running": _case(lambda d: getattr(d, run)(state, reason, line), F.lit(False)),
         "queued": _case(lambda d: getattr(d, que)(state, reason, line), F.lit(False)),
         "held": _case(lambda d: getattr(d, hol)(state, reason, line), F.lit(False)),

@@ -1,17 +1,12 @@
 """Substring matching of texts against a list of names, as the legacy reports did it:
 a text belongs to every name that occurs anywhere in it.
 
-Two exact strategies, chosen by the number of names:
-
-- few names: the names are broadcast (their count is checked first) and every text is
-  tested against each of them inside one task;
-- many names: an equi-join. A name without white space can only occur inside one
-  white-space-free token of the text, so each distinct token is cut into its substrings
-  of the lengths that names have, and those are joined with the names by equality. The
-  matches found per token are joined back to the texts by token. Names that contain
-  white space, which may span tokens, are looked up the same way in substrings of the
-  whole text. Nothing is broadcast whose size is not known, and no pair of text and name
-  is formed unless the name occurs in the text.
+A name without white space can only occur inside one white-space-free token of the text.
+So each distinct token is cut into its substrings of the lengths that names have, and
+those are joined with the names by equality. The matches found per token are joined back
+to the texts by token. Names that contain white space, which may span tokens, are looked
+up the same way in substrings of the whole text. No pair of text and name is formed
+unless the name occurs in the text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +14,6 @@ from pyspark.sql import functions as F
 
 from qtally.functions.columns import tokens
 
-BROADCAST_NAMES = 1000
 _TOK, _SUB = "_match_token", "_match_sub"
 
 
@@ -40,16 +34,11 @@ def _lengths(names: DataFrame, name_col: str) -> list:
     return sorted(r[0] for r in names.select(F.length(name_col)).distinct().collect())
 
 
-def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame, name_col: str,
-                    broadcast_limit: int = None) -> DataFrame:
+def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame, name_col: str) -> DataFrame:
     """Rows of texts paired with every distinct name occurring in text_col, once per
     (key, name). key identifies a text row; the result has the columns of texts plus
-    name_col. broadcast_limit defaults to BROADCAST_NAMES."""
-    limit = BROADCAST_NAMES if broadcast_limit is None else broadcast_limit
+    name_col."""
     names = names.select(name_col).where(F.length(name_col) > 0).distinct()
-    if names.count() <= limit:
-        small = F.broadcast(names)
-        return texts.join(small, texts[text_col].contains(small[name_col]))
     has_space = F.col(name_col).rlike(r"\s")
     plain, spaced = names.where(~has_space), names.where(has_space)
 

@@ -4,7 +4,7 @@ A bucket stores the sums of its samples and `pts`, the number of samples, so tha
 mean is sum / pts and buckets can be merged by adding. Merging is a keyed additive
 upsert written as union + group-by; expiry compares a bucket's first midnight with
 a wall-clock cutoff, so the day exactly 31 days back survives only if the cutoff is
-its first instant.
+its first instant. Without a time to count back from, nothing expires.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,31 +38,40 @@ def rollup_monthly(samples: DataFrame) -> DataFrame:
     return rollup(samples, month_of(F.col("polled_at")))
 
 
-def clean_tier(tier: DataFrame) -> DataFrame:
-    """Stored rows with missing numbers as 0 and rows sharing a key added together."""
+def _filled(tier: DataFrame) -> DataFrame:
+    """Stored rows with missing numbers as 0."""
+    return tier.select("login", *[or_zero(F.col(m)).alias(m) for m in MEASURES], "cluster", "d",
+                       or_zero(F.col("pts")).alias("pts"))
+
+
+def _added(tier: DataFrame) -> DataFrame:
+    """Rows sharing a key added together."""
     return (
-        tier.select("login", *[or_zero(F.col(m)).alias(m) for m in MEASURES], "cluster", "d",
-                    or_zero(F.col("pts")).alias("pts"))
-        .groupBy(*TIER_KEY).agg(*sum_measures(), F.sum("pts").cast("bigint").alias("pts"))
+        tier.groupBy(*TIER_KEY).agg(*sum_measures(), F.sum("pts").cast("bigint").alias("pts"))
         .select(*TIER_COLUMNS)
     )
 
 
+def clean_tier(tier: DataFrame) -> DataFrame:
+    """Stored rows with missing numbers as 0 and rows sharing a key added together."""
+    return _added(_filled(tier))
+
+
 def merge(stored: DataFrame, batch_rollup: DataFrame) -> DataFrame:
     """Keyed additive upsert: per key, stored + batch; keys on one side keep their values."""
-    return (
-        clean_tier(stored).unionByName(batch_rollup.select(*TIER_COLUMNS))
-        .groupBy(*TIER_KEY).agg(*sum_measures(), F.sum("pts").cast("bigint").alias("pts"))
-        .select(*TIER_COLUMNS)
-    )
+    return _added(_filled(stored).unionByName(batch_rollup.select(*TIER_COLUMNS)))
+
+
+def _since(at: Column, cutoff: Column) -> Column:
+    return F.coalesce(at >= cutoff, cutoff.isNull())
 
 
 def expire_daily(tier: DataFrame, as_of: Column) -> DataFrame:
-    return tier.where(midnight(F.col("d")) >= minus_days(as_of, DAILY_DAYS))
+    return tier.where(_since(midnight(F.col("d")), minus_days(as_of, DAILY_DAYS)))
 
 
 def expire_monthly(tier: DataFrame, as_of: Column) -> DataFrame:
-    return tier.where(midnight(F.col("d")) >= minus_years(as_of, MONTHLY_YEARS))
+    return tier.where(_since(midnight(F.col("d")), minus_years(as_of, MONTHLY_YEARS)))
 
 
 def merge_daily(stored: DataFrame, batch: DataFrame, as_of: Column) -> DataFrame:
@@ -92,7 +101,7 @@ def replay_daily(stored: DataFrame, batch_rollup: DataFrame, poll_at: DataFrame)
 
 def recent_window(samples: DataFrame, as_of: Column) -> DataFrame:
     """Raw samples at or after as_of minus 24 wall-clock hours (later rows stay)."""
-    return samples.where(F.col("polled_at") >= minus_hours(as_of, RECENT_HOURS))
+    return samples.where(_since(F.col("polled_at"), minus_hours(as_of, RECENT_HOURS)))
 
 
 def latest_snapshot(samples: DataFrame, newest: Column) -> DataFrame:

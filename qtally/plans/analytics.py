@@ -1,14 +1,17 @@
 """Capacity and usage analytics jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qtally import MEASURES
+from qtally.functions.columns import sum_measures
 from qtally.functions.time import as_column
 from qtally.operators import analytics as an
 from qtally.operators import audits
-from qtally.operators.dialects import normalize_jobs
+from qtally.operators.usage import parse_listings, person_facts
 from qtally.plans.context import Inputs, sparse
-from qtally.sources.listings import once
+from qtally.plans.tiers import merge_monthly
+from qtally.sources.listings import lines_by_marker, poll_markers, poll_times
 
 
 def _silent(i: Inputs) -> DataFrame:
@@ -57,7 +60,7 @@ def approx_queue_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_queue_users_daily(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct usernames in each cluster's queue per day."""
     i = Inputs(spark, root)
-    return an.approx_queue_users_daily(once(normalize_jobs(i.lines).drop("line")))
+    return an.approx_queue_users_daily(audits.queue_lines(i.lines))
 
 
 def activity_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +88,55 @@ def core_hours_monthly(spark: SparkSession, root: str, max_gap_minutes: int = 60
     """Running, queued and held core-hours per person, cluster and month."""
     i = Inputs(spark, root)
     return an.core_hours_monthly(sparse(i), i.polls, max_gap_minutes)
+
+
+def queue_pressure_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Queued over running cores of each cluster's whole queue per hour, to show when it is
+    oversubscribed. Hours in which a cluster stayed silent appear with zero sums."""
+    i = Inputs(spark, root)
+    hour = F.date_trunc("hour", "polled_at").cast("timestamp_ntz").alias("hour")
+    cores = lambda flag: F.sum(F.when(F.col(flag), F.col("cores")).otherwise(0))
+    seen = audits.queue_lines(i.lines).groupBy("cluster", "polled_at").agg(
+        cores("queued").alias("queued"), cores("running").alias("running"))
+    load = seen.groupBy("cluster", hour).agg(
+        F.count("*").alias("answered"), F.sum("queued").alias("queued"), F.sum("running").alias("running"))
+    # a row per cluster and hour is what the job returns
+    hours = poll_times(i.polls).groupBy(hour).agg(F.count("*").alias("polls")).crossJoin(i.clusters.select("cluster"))
+    total = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    return hours.join(load, ["cluster", "hour"], "left").select(
+        "cluster", "hour", "polls", total("answered").alias("answered"), total("queued").alias("queued_cores"),
+        total("running").alias("running_cores"), F.try_divide(total("queued").cast("double"), total("running")).alias("pressure"))
+
+
+def wait_reasons_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Why tracked jobs wait on Slurm clusters: jobs, cores and users per day and reason. A
+    reason followed by a list of nodes counts under its name."""
+    i = Inputs(spark, root)
+    waiting = i.jobs.where("queued or held").join(i.clusters.where("dialect = 'Slurm'").select("cluster"), "cluster")
+    causes = waiting.groupBy(
+        "cluster", F.col("polled_at").cast("date").alias("d"), F.substring_index("reason", ",", 1).alias("cause")).agg(
+        F.count("*").alias("jobs"), F.sum("cores").alias("cores"), F.count_distinct("username").alias("users"))
+    day = F.sum("cores").over(Window.partitionBy("cluster", "d"))
+    return causes.withColumn("share", F.try_divide(F.col("cores").cast("double"), day))
+
+
+def usage_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Mean running cores of each cluster by month against the same month a year before,
+    over the monthly tier with the new samples merged in."""
+    months = merge_monthly(spark, root).groupBy("cluster", "d").agg(
+        F.count_if(F.col("rc") > 0).alias("people"),
+        F.coalesce(F.sum(F.try_divide(F.col("rc").cast("double"), F.col("pts"))), F.lit(0.0)).alias("mean_rc"))
+    earlier = months.select("cluster", F.add_months("d", 12).alias("d"), F.col("mean_rc").alias("year_ago"))
+    return months.join(earlier, ["cluster", "d"], "left").withColumn("ratio", F.try_divide("mean_rc", "year_ago"))
+
+
+def late_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What files that landed after their poll's marker add to the samples that the
+    continuous service made without them."""
+    i = Inputs(spark, root)
+    on_time = parse_listings(lines_by_marker(i.table("listings"), poll_markers(i.polls), i.clusters), i.roster)
+    missed = an.sparse_samples(person_facts(on_time, i.roster)).withColumns({m: -F.col(m) for m in MEASURES})
+    return (
+        sparse(i).unionByName(missed).groupBy("login", "cluster", "polled_at").agg(*sum_measures())
+        .where(" or ".join(f"{m} != 0" for m in MEASURES))
+    )

@@ -17,6 +17,11 @@ def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
     return rep.backfill_reports(Inputs(spark, root).table("reports"))
 
 
+def report_row_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """User rows of archived reports that cannot be read as usage, with their text."""
+    return rep.report_row_rejects(Inputs(spark, root).table("reports"))
+
+
 def report_total_check(spark: SparkSession, root: str) -> DataFrame:
     """Each report's TOTAL line checked against the sum of its user rows."""
     return rep.report_total_check(Inputs(spark, root).table("reports"))

@@ -89,7 +89,7 @@ sums AS (SELECT report_id, count(*) AS users, {", ".join(f"sum({m}) AS s_{m}" fo
          FROM rp_valid GROUP BY report_id),
 totals AS (SELECT report_id, polled_at, cluster, regexp_extract_all(coalesce(ls[n - 1], ''), '\\S+') AS k FROM rp_bounds)
 SELECT t.report_id, t.polled_at, t.cluster, CAST(coalesce(s.users, 0) AS BIGINT) AS users,
-  coalesce(len(t.k) = 8 AND t.k[1] = 'TOTAL' AND
+  coalesce(len(t.k) = 8 AND t.k[1] = 'TOTAL' AND t.k[8] = t.cluster AND
     {" AND ".join(f"(CASE WHEN regexp_full_match(t.k[{i + 2}], '[+-]?[0-9]+') THEN TRY_CAST(t.k[{i + 2}] AS BIGINT) END) = coalesce(s.s_{m}, 0)" for i, m in enumerate(_M))},
     false) AS total_ok
 FROM totals t LEFT JOIN sums s ON s.report_id = t.report_id"""

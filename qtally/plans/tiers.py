@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qtally import MEASURES
-from qtally.functions.time import as_column
+from qtally.functions.time import as_column, wall_clock
 from qtally.operators import rollups, usage
 from qtally.plans.context import Inputs
 from qtally.plans.usage import samples
@@ -25,7 +25,9 @@ def latest_snapshot(spark: SparkSession, root: str, out: str = None) -> DataFram
     """Replace the stored snapshot with the samples of the newest poll."""
     i = Inputs(spark, root)
     table = VersionedTables(spark, out or scratch_location(spark, "latest"), {"latest": SAMPLES})
-    snap = rollups.latest_snapshot(samples(i), _newest_poll(i))
+    newest = _newest_poll(i)
+    i.polls = i.polls.where(F.col("polled_at") == newest)
+    snap = rollups.latest_snapshot(samples(i), newest)
     version = (table.latest() or (-1, None))[0] + 1
     table.commit({"latest": snap}, version)
     return table.read("latest")
@@ -37,7 +39,9 @@ def recent_window(spark: SparkSession, root: str, as_of=None, out: str = None) -
     table = VersionedTables(spark, out or scratch_location(spark, "recent"), {"recent": SAMPLES})
     table.create_if_absent()
     current = table.read("recent")
-    kept = rollups.recent_window(current.unionByName(samples(i)), _as_of(i, as_of))
+    until = _as_of(i, as_of)
+    i.polls = rollups.recent_window(i.polls, until)
+    kept = rollups.recent_window(current.unionByName(samples(i)), until)
     table.commit({"recent": kept}, table.latest()[0] + 1)
     return table.read("recent")
 
@@ -106,6 +110,16 @@ def expire_stored_tiers(spark: SparkSession, root: str, as_of=None, out: str = N
             .unionByName(table.read("monthly").select(F.lit("month").alias("grain"), *cols)))
 
 
+def expire_by_clock(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """The 24-hour, daily and monthly tiers as unattended upkeep leaves them: expired
+    against the wall clock in Toronto at the instant `now`, by default the present one."""
+    as_of = wall_clock(now)
+    recent = recent_window(spark, root, as_of).withColumns({"tier": F.lit("24h"), "d": F.lit(None).cast("date"), "pts": F.lit(None).cast("bigint")})
+    buckets = expire_stored_tiers(spark, root, as_of).withColumnRenamed("grain", "tier").withColumn("polled_at", F.lit(None).cast("timestamp_ntz"))
+    columns = ["tier", "login", *MEASURES, "cluster", "polled_at", "d", "pts"]
+    return recent.select(columns).unionByName(buckets.select(columns))
+
+
 def replay_daily_tier(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily tier advanced poll by poll, as the polling loop does."""
     i = Inputs(spark, root)

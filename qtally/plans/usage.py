@@ -86,6 +86,6 @@ def cluster_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, root: str) -> DataFrame:
-    """The combined per-poll summary in report order."""
+    """The combined per-poll summary; seq numbers the rows of a poll in report order."""
     i = Inputs(spark, root)
-    return reports.cluster_report(i.jobs, i.roster, i.clusters, i.polls).orderBy("polled_at", "seq")
+    return reports.cluster_report(i.jobs, i.roster, i.clusters, i.polls)

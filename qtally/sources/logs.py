@@ -42,7 +42,8 @@ def sample_log_rejects(sample_log: DataFrame) -> DataFrame:
     return _sample_fields(sample_log).where(~F.col("_ok")).select("line_id", "file", "line")
 
 
-_VALUE = r"'(?:[^']|'')*'"
+# possessive, so that a long value does not exhaust the matcher's stack
+_VALUE = r"'(?:[^']++|'')*+'"
 _TUPLE = r"\(" + _VALUE + r"(?:," + _VALUE + r"){9}\)"
 
 
@@ -51,7 +52,7 @@ def _tuples(tuple_log: DataFrame) -> DataFrame:
         "line_id", "file", F.posexplode(F.regexp_extract_all(F.col("line"), F.lit(_TUPLE), 0)).alias("i", "tuple")
     )
     values = F.transform(
-        F.regexp_extract_all(F.col("tuple"), F.lit(r"'((?:[^']|'')*)'"), 1),
+        F.regexp_extract_all(F.col("tuple"), F.lit(r"'((?:[^']++|'')*+)'"), 1),
         lambda v: F.replace(v, F.lit("''"), F.lit("'")),
     )
     v = F.col("_v")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qtally.functions.time import as_column
 from qtally.operators import rollups
 from qtally.operators.audits import silent_clusters
 from qtally.operators.usage import parse_listings, usage_samples
@@ -40,13 +41,13 @@ MARKERS = T.StructType([
 LATENESS_DAYS = 31
 
 
-def poll_stream(spark: SparkSession, markers_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Completed-poll markers as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(POLLS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(markers_dir)
-    )
+def poll_stream(spark: SparkSession, markers_dir: str, files_per_batch: int = None) -> DataFrame:
+    """Completed-poll markers as a stream, oldest files first. A micro-batch takes every
+    file that waits, unless files_per_batch limits it."""
+    stream = spark.readStream.schema(POLLS)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(markers_dir)
 
 
 class PollService:
@@ -90,12 +91,14 @@ class PollService:
             markers.groupBy("polled_at").agg(F.min("landed_at").alias("marked_at"))
             .join(seen, "polled_at", "left_anti")
         ).cache()
-        newest = new.agg(F.max("polled_at")).first()[0]
+        oldest, newest = new.agg(F.min("polled_at"), F.max("polled_at")).first()
         if newest is None:
             new.unpersist()
             return
         before = self.processed_until()
-        listings = self.spark.read.schema(LISTINGS).parquet(self.listings_path)
+        # as literals the new polls' times reach the scan, which then skips the history
+        listings = self.spark.read.schema(LISTINGS).parquet(self.listings_path).where(
+            F.col("polled_at").between(as_column(oldest), as_column(newest)))
         content = lines_by_marker(listings, new, self.clusters)
         jobs = parse_listings(content, self.roster)
         # written once per micro-batch and read back, so the outputs below do not each
@@ -120,7 +123,7 @@ class PollService:
 
 def run(spark: SparkSession, markers_dir: str, tables_root: str, out_root: str, checkpoint: str,
         tiers=(), daily_sums: bool = False, available_now: bool = True, interval: str = "30 minutes",
-        files_per_batch: int = 1) -> PollService:
+        files_per_batch: int = None) -> PollService:
     """Start the service. With available_now it processes every marker present and
     stops; otherwise it runs every `interval` until stopped."""
     service = PollService(spark, tables_root, out_root, tiers, daily_sums)

@@ -1,8 +1,6 @@
-"""Substring matching: the broadcast strategy and the equi-join strategy both find
+"""Substring matching: the join finds
 exactly the (text, name) pairs that a brute-force scan finds."""
 
-import pytest
-
 from qtally.operators.matching import contained_names
 
 TEXTS = [
@@ -23,20 +21,9 @@ def brute(texts, names):
     return sorted({(k, n) for k, t in texts for n in set(names) if n and n in t})
 
 
-@pytest.mark.parametrize("limit", [1000, 0])
-def test_both_strategies_match_brute_force(spark, limit):
+def test_matches_brute_force(spark):
     texts = spark.createDataFrame(TEXTS, "k long, text string")
     names = spark.createDataFrame([(n,) for n in NAMES], "name string")
-    got = contained_names(texts, "text", ["k"], names, "name", broadcast_limit=limit)
+    got = contained_names(texts, "text", ["k"], names, "name")
     assert sorted(got.columns) == ["k", "name", "text"]
     assert sorted((r["k"], r["name"]) for r in got.collect()) == brute(TEXTS, NAMES)
-
-
-@pytest.mark.parametrize("name", ["usage_by_user_legacy", "usage_samples_legacy", "mode_differences"])
-def test_legacy_jobs_by_equi_join_match_sql(spark, odd, monkeypatch, name):
-    from qtally.operators import matching
-    from qtally.plans import usage, usage_sql
-    from tests.oracle import assert_matches
-
-    monkeypatch.setattr(matching, "BROADCAST_NAMES", 0)
-    assert_matches(getattr(usage, name)(spark, odd), odd, getattr(usage_sql, name.upper() + "_SQL"))
