@@ -31,7 +31,7 @@ AS_CHARS = str.maketrans({chr(b): c for b, c in BYTE_CHARS.items() if chr(b) !=
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Chunks that a worker process remembers; beyond it, it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 #: Texts whose new chunks are encoded in one call.
 TOGETHER = 64
 
@@ -97,6 +97,12 @@ def _as_piece(match: str) -> str:
     return match.encode().decode("latin-1").translate(AS_CHARS)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so that a worker holds few texts and ids at once."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, max(1, len(batch)), rows))
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> Encoder:
     """One per worker process, which runs many tasks."""
@@ -109,7 +115,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary, not data: about 1 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids = list(_encoder(shared.value).encode(batch["text"].to_pylist()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
@@ -123,7 +129,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _encoder(shared.value).processor
         piece = [bytes(map(CHAR_BYTES.get, processor.id_to_piece(i))) for i in range(processor.get_piece_size() - 1)]
-        for batch in batches:
+        for batch in _slices(batches):
             decoded = [b"".join(map(piece.__getitem__, memoryview(ids.as_buffer()).cast("I"))) for ids in batch["ids"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(decoded, pa.binary())})
 
