@@ -100,6 +100,6 @@ def test_daily_sums_drop_samples_beyond_the_lateness_limit(spark, tmp_path):
     markers, out, ckpt = str(tmp_path / "markers"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _land(spark, markers, [(P1, ts("2024-03-09 23:31:00"))])
     _land(spark, markers, [(old, ts("2024-03-09 23:40:00"))])  # a poll 68 days older, marked late
-    svc = service.run(spark, markers, tables, out, ckpt, daily_sums=True)
+    svc = service.run(spark, markers, tables, out, ckpt, daily_sums=True, files_per_batch=1)  # two rounds
     daily = {(r["login"], r["d"]): (r["rc"], r["pts"]) for r in svc.daily.read("daily").collect()}
     assert daily == {("Ann Lee", P1.date()): (8, 1), ("Bo Kim", P1.date()): (0, 1)}
