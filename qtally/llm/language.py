@@ -23,14 +23,14 @@ MARGIN = 0.01
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """One dictionary of raw text per language in rows of (doc_id, text, lang).
+    """One dictionary of raw text per language in rows of (text, lang).
 
-    A fixed number of documents per language is fitted on: hashes deal the documents
-    with a text and a language to SAMPLE_DOCS buckets, and the smallest hash in each
-    bucket is taken. The choice needs no sort and comes out the same each time. The rows
-    collected are bounded by the number of languages."""
+    A fixed number of texts per language is fitted on: hashes of the texts deal them to
+    SAMPLE_DOCS buckets, and the smallest hash in each bucket is taken. The choice needs no
+    sort, comes out the same each time, and takes a text once however many copies it has.
+    The rows collected are bounded by the number of languages."""
     dealt = labelled.where("lang is not null and length(text) > 0").select(
-        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id", "lang").alias("hash"))
+        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text", "lang").alias("hash"))
     bucket = F.pmod("hash", F.lit(SAMPLE_DOCS))
     chosen = dealt.groupBy("lang", bucket.alias("bucket")).agg(F.min("hash").alias("hash")).select("hash").collect()
     sample = dealt.where(F.col("hash").isin([r["hash"] for r in chosen])).distinct().orderBy("lang", "hash", "text").collect()

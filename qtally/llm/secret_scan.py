@@ -53,7 +53,8 @@ def assignments(text: str) -> Iterator[tuple[str, list]]:
     """(name, parts) of each assignment in source or configuration syntax. A part is
     (start, end, value, quoted); several stand for a concatenation."""
     for operator in OPERATOR.finditer(text):
-        line = max(text.rfind("\n", 0, operator.start()) + 1, operator.start() - 200)
+        reach = max(0, operator.start() - 200)
+        line = max(text.rfind("\n", reach, operator.start()) + 1, reach)
         name = NAME.search(text[line:operator.start()])
         if not name:
             continue
@@ -77,9 +78,10 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
         literals = []
         for start, end, value, quoted in parts:
             literals += [(start, end, value)] if quoted or value not in constants else constants[value]
-        constants[name] = literals
-        whole = "".join(value for *_, value in literals)
-        if (by_name := name_score(name)) >= 0.5 and by_name * literal_score(whole) >= LEAST_SCORE:
+        # once each, or names that are joined to themselves over and over would double every time
+        constants[name] = literals = list(dict.fromkeys(literals))
+        by_name = name_score(name)
+        if by_name >= 0.5 and by_name * literal_score("".join(value for *_, value in literals)) >= LEAST_SCORE:
             found.update((start, end) for start, end, _ in literals if end > start)
     return sorted(found)
 

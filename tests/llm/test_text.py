@@ -41,6 +41,11 @@ def test_language_of_held_out_documents(spark, documents):
     assert n > 300 and right > 0.97 and accepted > 0.97
 
 
+def test_sample_takes_copies_and_missing_ids_once(spark):
+    rows = spark.range(5000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("one text").alias("text"), F.lit("xx").alias("lang"))
+    assert language.learn_dictionaries(rows) == {"xx": b"one text"}
+
+
 def test_texts_without_a_language(spark):
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("ab",)], "text string")
     few = language.language_detector(spark, {"one": b"some words", "two": b"other words"})
@@ -60,6 +65,13 @@ def test_literals_under_sensitive_names(text, literals):
     assert [text[i:j] for i, j in secret_scan.sensitive_literals(text)] == literals
 
 
+def test_literals_in_text_that_grows_or_never_breaks():
+    doubling = "a = 'k3Jd92kLs0qPz'\n" + "a = a + a\n" * 200 + "password = a"
+    assert [doubling[i:j] for i, j in secret_scan.sensitive_literals(doubling)] == ["k3Jd92kLs0qPz"]
+    one_line = "size=1;" * 100_000 + "password=q8w7e6r5t4"
+    assert [one_line[i:j] for i, j in secret_scan.sensitive_literals(one_line)] == ["q8w7e6r5t4"]
+
+
 def test_known_secret_formats():
     found = lambda text: [(text[i:j], kind) for i, j, kind in secret_scan.find_secrets(text) if kind != secret_scan.LITERAL]
     assert found("é PassWord : 'abcdef' token=token = abcdefgh") == [("PassWord : 'abcdef", "assign")]
