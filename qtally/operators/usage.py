@@ -78,12 +78,14 @@ def usage_by_user(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls
 
 def person_facts(jobs: DataFrame, roster: DataFrame) -> DataFrame:
     """Job measures keyed by display login, display cluster and poll, before any fill.
-    Rows exist only where a tracked job was seen."""
-    return jobs.join(roster, "username").select(
+    Rows exist only where a tracked job was seen. They are summed per username first, so
+    that a username with very many jobs is a few rows when it meets the roster."""
+    sums = jobs.select(*USER_KEY, *flag_measures()).groupBy(*USER_KEY).agg(*sum_measures())
+    return sums.join(roster, "username").select(
         display_name(F.col("person")).alias("login"),
         display_name(F.col("cluster")).alias("cluster"),
         "polled_at",
-        *flag_measures(),
+        *MEASURES,
     )
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from qtally.functions.time import as_column
 from qtally.operators import archive, rollups
 from qtally.plans.context import Inputs
+from qtally.plans.tiers import rollup_of
 from qtally.plans.usage import samples
 from qtally.sinks.logs import sample_log_lines, tuple_log_lines, write_lines
-from qtally.sinks.tables import scratch_location, write_table
+from qtally.sinks.tables import scratch_location, write_table, write_with_rejects
 from qtally.sources import logs
 from qtally.sources import reports as rep
 from pyspark.sql import functions as F
@@ -61,6 +63,15 @@ def _archived(i: Inputs) -> list:
     ]
 
 
+def _rejects(i: Inputs) -> dict:
+    """What the archives hold that cannot be read, by archive."""
+    return {
+        "sample_log": logs.sample_log_rejects(i.table("sample_log")),
+        "tuple_log": logs.tuple_log_rejects(i.table("tuple_log")),
+        "reports": rep.report_row_rejects(i.table("reports")),
+    }
+
+
 def _bag(frames: list) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -76,10 +87,21 @@ def departed_people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unified_samples(spark: SparkSession, root: str, out: str = None) -> DataFrame:
-    """One samples table over all history, tagged by source, written as a table."""
+    """One samples table over all history, tagged by source, written as a table with the
+    unreadable archive lines beside it."""
+    i = Inputs(spark, root)
+    return write_with_rejects(_everything(i), out or scratch_location(spark, "unified_samples"), **_rejects(i))
+
+
+def _everything(i: Inputs) -> DataFrame:
+    return _bag(_archived(i) + [archive.tagged(samples(i), "listings")])
+
+
+def stored_tier_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every bucket of the stored daily and monthly tiers against the sums of the raw
+    history, to find buckets that were corrupted, lost or counted twice."""
     i = Inputs(spark, root)
-    frames = _archived(i) + [archive.tagged(samples(i), "listings")]
-    return write_table(_bag(frames), out or scratch_location(spark, "unified_samples"))
+    return archive.tier_differences(i.table("stored_daily"), i.table("stored_monthly"), _everything(i))
 
 
 def history_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -88,15 +110,13 @@ def history_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_monthly_rebuild(spark: SparkSession, root: str, as_of=None, out: str = None) -> DataFrame:
-    """The five-year monthly tier rebuilt from every raw source and written as a table.
-    as_of defaults to the newest poll."""
-    from qtally.functions.time import as_column
-
+    """The five-year monthly tier rebuilt from every raw source and written as a table with
+    the unreadable archive lines beside it. as_of defaults to the newest poll."""
     i = Inputs(spark, root)
-    bag = _bag(_archived(i) + [archive.tagged(samples(i), "listings")]).drop("source")
+    months = rollups.merge(rollups.rollup_monthly(_bag(_archived(i))), rollup_of(i, "monthly"))
     cutoff = as_column(as_of) if as_of is not None else i.polls.agg(F.max("polled_at")).scalar()
-    tier = rollups.expire_monthly(rollups.rollup_monthly(bag), cutoff)
-    return write_table(tier, out or scratch_location(spark, "monthly_rebuild"))
+    return write_with_rejects(
+        rollups.expire_monthly(months, cutoff), out or scratch_location(spark, "monthly_rebuild"), **_rejects(i))
 
 
 def export_sample_log(spark: SparkSession, root: str, out: str = None) -> DataFrame:

@@ -138,6 +138,27 @@ UNIFIED_SAMPLES_SQL = (
     f"UNION ALL SELECT {_COLS}, 'listings' FROM samples"
 )
 
+_BUCKET_SUMS = ", ".join(f"CAST(sum({m}) AS BIGINT) AS {m}" for m in _M)
+
+STORED_TIER_AUDIT_SQL = f"""WITH {MAIN_CTES}, {_ARCHIVE.replace(ROSTER_CTES + ',', '', 1)},
+everything AS (SELECT {_COLS} FROM archive UNION SELECT {_COLS} FROM samples),
+raw_sums AS (
+  SELECT 'day' AS grain, login, cluster, CAST(polled_at AS DATE) AS d, count(*) AS pts, {_BUCKET_SUMS}
+  FROM everything GROUP BY ALL
+  UNION ALL
+  SELECT 'month', login, cluster, CAST(date_trunc('month', polled_at) AS DATE) AS d, count(*) AS pts, {_BUCKET_SUMS}
+  FROM everything GROUP BY ALL),
+tiers AS (SELECT 'day' AS grain, * FROM stored_daily UNION ALL SELECT 'month', * FROM stored_monthly),
+spans AS (SELECT grain, min(d) AS lo, max(d) AS hi FROM tiers GROUP BY grain),
+kept AS (SELECT grain, login, cluster, d, CAST(sum(coalesce(pts, 0)) AS BIGINT) AS pts,
+  {", ".join(f"CAST(sum(coalesce({m}, 0)) AS BIGINT) AS {m}" for m in _M)} FROM tiers GROUP BY ALL)
+SELECT coalesce(k.grain, r.grain) AS grain, coalesce(k.login, r.login) AS login, coalesce(k.cluster, r.cluster) AS cluster,
+  coalesce(k.d, r.d) AS d, coalesce(k.pts, 0) AS stored_pts, coalesce(r.pts, 0) AS raw_pts,
+  {", ".join(f"coalesce(k.{m}, 0) - coalesce(r.{m}, 0) AS {m}" for m in _M)},
+  coalesce(k.pts = r.pts AND {" AND ".join(f"k.{m} = r.{m}" for m in _M)}, false) AS matches
+FROM kept k FULL JOIN (SELECT r.* FROM raw_sums r JOIN spans s ON r.grain = s.grain AND r.d BETWEEN s.lo AND s.hi) r
+  ON k.grain = r.grain AND k.login = r.login AND k.cluster = r.cluster AND k.d = r.d"""
+
 EXPORT_SAMPLE_LOG_SQL = f"""WITH {MAIN_CTES}
 SELECT polled_at, concat_ws(' ', replace(login, ' ', '_'), rc, rj, qc, qj, hc, hj, replace(cluster, ' ', '_'),
   strftime(polled_at, '%Y-%m-%d'), strftime(polled_at, '%H:%M:%S')) AS line FROM samples"""

@@ -35,6 +35,12 @@ class Inputs:
         df = read_table(self.spark, self.root, name)
         return spread(df, *_KEYS[name]) if name in _KEYS else df
 
+    def at(self, polls: DataFrame) -> "Inputs":
+        """The same inputs seen at some of the polls only."""
+        part = Inputs(self.spark, self.root)
+        part.clusters, part.roster, part.polls = self.clusters, self.roster, polls
+        return part
+
     @cached_property
     def clusters(self) -> DataFrame:
         return dimension(require_clusters(read_registry(self.table("registry"))), "clusters")

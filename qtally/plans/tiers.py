@@ -26,8 +26,7 @@ def latest_snapshot(spark: SparkSession, root: str, out: str = None) -> DataFram
     i = Inputs(spark, root)
     table = VersionedTables(spark, out or scratch_location(spark, "latest"), {"latest": SAMPLES})
     newest = _newest_poll(i)
-    i.polls = i.polls.where(F.col("polled_at") == newest)
-    snap = rollups.latest_snapshot(samples(i), newest)
+    snap = rollups.latest_snapshot(samples(i.at(i.polls.where(F.col("polled_at") == newest))), newest)
     version = (table.latest() or (-1, None))[0] + 1
     table.commit({"latest": snap}, version)
     return table.read("latest")
@@ -40,25 +39,26 @@ def recent_window(spark: SparkSession, root: str, as_of=None, out: str = None) -
     table.create_if_absent()
     current = table.read("recent")
     until = _as_of(i, as_of)
-    i.polls = rollups.recent_window(i.polls, until)
-    kept = rollups.recent_window(current.unionByName(samples(i)), until)
+    recent = samples(i.at(rollups.recent_window(i.polls, until)))
+    kept = rollups.recent_window(current.unionByName(recent), until)
     table.commit({"recent": kept}, table.latest()[0] + 1)
     return table.read("recent")
 
 
-def _rollup(i: Inputs, grain: str) -> DataFrame:
+def rollup_of(i: Inputs, grain: str) -> DataFrame:
+    """The daily or monthly sums of all samples, built without the samples' zero rows."""
     bucket = rollups.day_of if grain == "daily" else rollups.month_of
     return usage.bucket_rollup(i.jobs, i.roster, i.clusters, i.polls, bucket)
 
 
 def rollup_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily tier built from scratch from all samples (no expiry)."""
-    return _rollup(Inputs(spark, root), "daily")
+    return rollup_of(Inputs(spark, root), "daily")
 
 
 def rollup_monthly(spark: SparkSession, root: str) -> DataFrame:
     """The monthly tier built from scratch from all samples (no expiry)."""
-    return _rollup(Inputs(spark, root), "monthly")
+    return rollup_of(Inputs(spark, root), "monthly")
 
 
 def _merge(spark, root, grain, as_of, out):
@@ -67,7 +67,7 @@ def _merge(spark, root, grain, as_of, out):
     table = VersionedTables(spark, out or scratch_location(spark, grain), {grain: TIER})
     table.create_if_absent({grain: i.table(stored_name)})
     expire = rollups.expire_daily if grain == "daily" else rollups.expire_monthly
-    merged = expire(rollups.merge(table.read(grain), _rollup(i, grain)), _as_of(i, as_of))
+    merged = expire(rollups.merge(table.read(grain), rollup_of(i, grain)), _as_of(i, as_of))
     table.commit({grain: merged}, table.latest()[0] + 1)
     return table.read(grain)
 
@@ -123,7 +123,7 @@ def expire_by_clock(spark: SparkSession, root: str, now=None) -> DataFrame:
 def replay_daily_tier(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily tier advanced poll by poll, as the polling loop does."""
     i = Inputs(spark, root)
-    return rollups.replay_daily(i.table("stored_daily"), _rollup(i, "daily"), i.polls)
+    return rollups.replay_daily(i.table("stored_daily"), rollup_of(i, "daily"), i.polls)
 
 
 def refresh_tiers(spark: SparkSession, root: str, out: str = None) -> DataFrame:
@@ -133,7 +133,8 @@ def refresh_tiers(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     tiers = Tiers(spark, out or scratch_location(spark, "tiers"))
     tiers.create_if_absent({"daily": i.table("stored_daily"), "monthly": i.table("stored_monthly")})
     as_of = i.polls.agg(F.max("polled_at")).first()[0]
-    tiers.refresh(samples(i), as_of, tiers.latest()[0] + 1)
+    recent = samples(i.at(rollups.recent_window(i.polls, F.lit(as_of).cast("timestamp_ntz"))))
+    tiers.refresh(recent, as_of, tiers.latest()[0] + 1, {grain: rollup_of(i, grain) for grain in ("daily", "monthly")})
     return tier_rows(tiers)
 
 

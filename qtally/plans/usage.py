@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qtally.operators import reports, usage
 from qtally.plans.context import Inputs
-from qtally.sinks.tables import scratch_location, write_table
+from qtally.sinks.tables import scratch_location, write_with_rejects
 from qtally.sources import registry as reg
 from qtally.sources import roster as ros
 
@@ -52,9 +52,12 @@ def compute_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_samples(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """The main job: per-person samples for every poll and cluster, written as the
-    samples table (to `out`, or a new folder under the shared checkpoint folder)."""
-    path = out or scratch_location(spark, "samples")
-    return write_table(samples(Inputs(spark, root)), path)
+    samples table (to `out`, or a new folder under the shared checkpoint folder). Unusable
+    registry rows and roster faults are written beside it."""
+    i = Inputs(spark, root)
+    return write_with_rejects(
+        samples(i), out or scratch_location(spark, "samples"),
+        registry=reg.registry_issues(i.table("registry")), roster=ros.roster_issues(i.table("roster_lines")))
 
 
 def usage_by_user_legacy(spark: SparkSession, root: str) -> DataFrame:

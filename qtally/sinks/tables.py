@@ -4,7 +4,8 @@ Plain Parquet has no transactions, so a table that must never be seen half-writt
 kept as versions: each version is written to its own folder, and only afterwards a
 commit record (a one-row Parquet file appended to `<root>/commits`) makes it visible.
 Readers take the newest committed version. A version id that is already committed is
-never written again, which makes a replayed streaming micro-batch harmless.
+never written again, which makes a replayed streaming micro-batch harmless. Versions are
+committed in ascending order.
 """
 
 import datetime as _dt
@@ -31,6 +32,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_with_rejects(df: DataFrame, path: str, **rejects: DataFrame) -> DataFrame:
+    """Write df to `path` and what was left out of it beside it, each kind of rejected row
+    to `<path>_rejects/<kind>`."""
+    for kind, rows in rejects.items():
+        write_table(rows, f"{path}_rejects/{kind}")
+    return write_table(df, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 _COMMIT = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("as_of", T.TimestampNTZType(), True),
@@ -41,13 +56,15 @@ _COMMIT = T.StructType([
 class VersionedTables:
     """A set of tables that change together. Version v of every table is written to
     `<root>/<name>/version=<v>`; one commit record in `<root>/commits` then makes the
-    whole set visible at once."""
+    whole set visible at once. Of the versions that one object writes, the two newest stay:
+    the current one and the one that a reader may still be using."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
-        self._versions = None
+        self._newest = None
+        self._written = []
 
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
@@ -63,24 +80,19 @@ class VersionedTables:
                 return self.spark.createDataFrame([], _COMMIT)
             raise
 
-    def _committed(self) -> dict:
-        """version -> as_of of every commit. The log is read once per object and then
-        kept up to date by commit(): a set of tables has one writer at a time (the one
-        streaming query of a checkpoint, or one batch job)."""
-        if self._versions is None:
-            self._versions = {r["version"]: r["as_of"] for r in self.commits().select("version", "as_of").collect()}
-        return self._versions
-
     def latest(self):
-        """(version, as_of) of the newest committed version, or None."""
-        versions = self._committed()
-        if not versions:
-            return None
-        v = max(versions)
-        return v, versions[v]
+        """(version, as_of) of the newest committed version, or None. The log is asked once
+        per object and the answer then kept up to date by commit(): a set of tables has one
+        writer at a time (the one streaming query of a checkpoint, or one batch job)."""
+        if self._newest is None:
+            newest = self.commits().agg(F.max(F.struct("version", "as_of"))).first()[0]
+            self._newest = newest and tuple(newest)
+        return self._newest
 
     def has(self, version: int) -> bool:
-        return int(version) in self._committed()
+        """Whether the version is committed, or is older than one that is."""
+        latest = self.latest()
+        return latest is not None and int(version) <= latest[0]
 
     def read(self, name: str, version=None) -> DataFrame:
         """Table `name` at the newest committed version (or the given one); empty if none."""
@@ -107,7 +119,12 @@ class VersionedTables:
         now = _dt.datetime.now().replace(microsecond=0)
         record = self.spark.createDataFrame([(int(version), as_of, now)], _COMMIT)
         record.coalesce(1).write.mode("append").parquet(self._commits_path())
-        self._committed()[int(version)] = as_of
+        self._newest = (int(version), as_of)
+        self._written.append(int(version))
+        for old in self._written[:-2]:
+            for name in self.schemas:
+                remove_own(self.spark, self._data_path(name, old))
+        self._written = self._written[-2:]
 
 
 class AppendTables:
@@ -133,12 +150,13 @@ class AppendTables:
 
     def read(self, name: str) -> DataFrame:
         schema = self.schemas[name]
-        committed = sorted(self._log._committed())
-        if not committed:
+        latest = self.latest()
+        if latest is None:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
         data = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        return data.where(F.col("batch_id").isin(committed)).select(*schema.fieldNames())
+        # only a micro-batch after the newest committed one can be half-written
+        return data.where(F.col("batch_id") <= latest[0]).select(*schema.fieldNames())
 
     def append(self, frames: dict, batch_id: int, as_of=None) -> bool:
         if self.has(batch_id):

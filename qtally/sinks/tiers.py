@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from qtally.operators import rollups
 from qtally.schemas import SAMPLES, TIER
-from qtally.sinks.tables import VersionedTables
+from qtally.sinks.tables import VersionedTables, remove_own
 
 TIER_SCHEMAS = {"latest": SAMPLES, "recent": SAMPLES, "daily": TIER, "monthly": TIER}
 
@@ -22,9 +22,12 @@ class Tiers(VersionedTables):
         names = names or list(TIER_SCHEMAS)
         super().__init__(spark, root, {n: TIER_SCHEMAS[n] for n in names})
 
-    def refresh(self, batch: DataFrame, as_of, version: int) -> bool:
+    def refresh(self, batch: DataFrame, as_of, version: int, sums: dict = None) -> bool:
         """Apply one batch of samples to every tier as one unit. Returns False when the
-        version was already committed (a replay) and nothing was written."""
+        version was already committed (a replay) and nothing was written.
+
+        sums may hold the batch's rollups under 'daily' and 'monthly'; `batch` then needs
+        only the samples of the last 24 hours."""
         if self.has(version):
             return False
         # every tier reads the batch: write it once, so it is computed once and a lost
@@ -38,17 +41,18 @@ class Tiers(VersionedTables):
         frames = {}
         for name in self.schemas:
             old = self.read(name)
-            frames[name] = _next(name, old, batch, as_of_col)
+            frames[name] = _next(name, old, batch, as_of_col, (sums or {}).get(name))
         self.commit(frames, version, as_of)
+        remove_own(self.spark, staged)
         return True
 
 
-def _next(name: str, old: DataFrame, batch: DataFrame, as_of: Column) -> DataFrame:
+def _next(name: str, old: DataFrame, batch: DataFrame, as_of: Column, sums: DataFrame = None) -> DataFrame:
     if name == "latest":
         both = old.unionByName(batch)
         return rollups.latest_snapshot(both, both.agg(F.max("polled_at")).scalar())
     if name == "recent":
         return rollups.recent_window(old.unionByName(batch), as_of)
     if name == "daily":
-        return rollups.merge_daily(old, batch, as_of)
-    return rollups.merge_monthly(old, batch, as_of)
+        return rollups.expire_daily(rollups.merge(old, rollups.rollup_daily(batch) if sums is None else sums), as_of)
+    return rollups.expire_monthly(rollups.merge(old, rollups.rollup_monthly(batch) if sums is None else sums), as_of)

@@ -22,7 +22,7 @@ from qtally.operators import rollups
 from qtally.operators.audits import silent_clusters
 from qtally.operators.usage import parse_listings, usage_samples
 from qtally.schemas import LISTINGS, POLLS, SAMPLES, TIER
-from qtally.sinks.tables import AppendTables, VersionedTables
+from qtally.sinks.tables import AppendTables, VersionedTables, remove_own
 from qtally.sinks.tiers import Tiers
 from qtally.sources.listings import lines_by_marker
 from qtally.sources.registry import read_registry, require_clusters
@@ -118,6 +118,7 @@ class PollService:
             merged = rollups.merge(self.daily.read("daily"), rollups.rollup_daily(kept))
             self.daily.commit({"daily": merged}, batch_id, as_of)
         self.out.append({"samples": samples, "outages": outages, "polls": new}, batch_id, as_of)
+        remove_own(self.spark, staged)
         new.unpersist()
 
 
