@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qtally import MEASURES
 from qtally.functions.columns import display_name, month_start, sum_measures
 from qtally.functions.time import seconds_between
-from qtally.operators.audits import poll_sequence
+from qtally.operators.audits import USERNAME_SHAPE, poll_sequence
 from qtally.operators.usage import flag_measures
 from qtally.sources.listings import poll_times
 from qtally.sources.registry import alias_list, display_alias_list
@@ -107,17 +107,17 @@ def usage_share_monthly(samples: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_people(samples: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame,
-                         rsd: float = 0.01) -> DataFrame:
-    """Per display cluster and day: approximate distinct people with a running job
-    (HyperLogLog++), and the exact number of samples (polls that day x logins)."""
+def active_people_daily(samples: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per display cluster and day: distinct people with a running job, and the number of
+    samples (polls that day x logins). Counted exactly: a sketch is out of bounds as soon
+    as two of a few names collide in it, and samples are already few."""
     day = F.col("polled_at").cast("date")
     logins = roster.agg(F.count_distinct(display_name(F.col("person")))).scalar()
     base = _polls_per(polls, day, "d", display_alias_list(clusters))
     active = (
         samples.where(F.col("rj") > 0)
         .groupBy("cluster", day.alias("d"))
-        .agg(F.approx_count_distinct("login", rsd).alias("active"))
+        .agg(F.count_distinct("login").alias("active"))
     )
     return base.join(active, ["cluster", "d"], "left").select(
         "cluster", "d", F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
@@ -136,12 +136,11 @@ def approx_queue_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def approx_queue_users_daily(queue: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per cluster and day: exact well-formed queue lines and approximate distinct
-    usernames, tracked or not."""
-    rows = queue.where((F.col("n_tokens") >= 4) & F.col("username").rlike(r"^[a-z][a-z0-9]*$"))
+def queue_users_daily(queue: DataFrame) -> DataFrame:
+    """Per cluster and day: well-formed queue lines and distinct usernames, tracked or not."""
+    rows = queue.where((F.col("n_tokens") >= 4) & F.col("username").rlike(USERNAME_SHAPE))
     return rows.groupBy("cluster", F.col("polled_at").cast("date").alias("d")).agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("username", rsd).alias("users")
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("username").alias("users")
     )
 
 

@@ -61,30 +61,28 @@ def late_listings(listings: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-_USERNAME_SHAPE = r"^[a-z][a-z0-9]*$"
+USERNAME_SHAPE = r"^[a-z][a-z0-9]*$"
 
 
 def queue_lines(lines: DataFrame) -> DataFrame:
     """Every distinct landed line of a valid cluster parsed by its dialect (all users). Long
     fields such as reasons stay behind: copies are found by the line's key."""
     return once(normalize_jobs(lines).select(
-        *LINE_KEY, "username", "n_tokens", "cores", "running", "queued", "held"))
+        *LINE_KEY, "landed_at", "username", "n_tokens", "cores", "running", "queued", "held"))
 
 
 def untracked_usage(lines: DataFrame, roster: DataFrame) -> DataFrame:
-    """Queue activity of well-formed usernames that the roster does not track."""
-    jobs = (
-        queue_lines(lines)
-        .where((F.col("n_tokens") >= 4) & F.col("username").rlike(_USERNAME_SHAPE))
-        .join(roster.select("username"), "username", "left_anti")
-    )
+    """Queue activity of well-formed usernames that the roster does not track. Lines are
+    summed first, so that a username with very many is a few rows when it meets the roster."""
+    jobs = queue_lines(lines).where((F.col("n_tokens") >= 4) & F.col("username").rlike(USERNAME_SHAPE))
     return jobs.groupBy("cluster", "username").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("running").alias("running_lines"),
         F.coalesce(F.sum(F.when(F.col("running"), F.col("cores"))), F.lit(0)).cast("bigint").alias("running_cores"),
         F.min("polled_at").alias("first_seen"),
         F.max("polled_at").alias("last_seen"),
-    )
+    ).join(roster.select("username"), "username", "left_anti").select(
+        "cluster", "username", "lines", "running_lines", "running_cores", "first_seen", "last_seen")
 
 
 def roster_coverage_monthly(lines: DataFrame, roster: DataFrame) -> DataFrame:
@@ -93,20 +91,23 @@ def roster_coverage_monthly(lines: DataFrame, roster: DataFrame) -> DataFrame:
     username) and running cores, all and tracked, with the tracked shares. core_share is
     NULL for a month without running cores."""
     tracked = roster.select("username").withColumn("_tracked", F.lit(True))
+    running = F.when(F.col("running"), F.col("cores")).otherwise(F.lit(0))
     jobs = (
         queue_lines(lines).where(F.col("n_tokens") >= 4)
+        .groupBy("cluster", month_start(F.col("polled_at")).alias("month"), "username")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(running).alias("cores"))
         .join(tracked, "username", "left")
         .withColumn("_tracked", F.coalesce(F.col("_tracked"), F.lit(False)))
-        .where(F.col("_tracked") | F.col("username").rlike(_USERNAME_SHAPE))
+        .where(F.col("_tracked") | F.col("username").rlike(USERNAME_SHAPE))
     )
-    running = F.when(F.col("running"), F.col("cores")).otherwise(F.lit(0))
+    of_tracked = lambda value: F.sum(F.when(F.col("_tracked"), F.col(value)).otherwise(F.lit(0))).cast("bigint")
     return (
-        jobs.groupBy("cluster", month_start(F.col("polled_at")).alias("month"))
+        jobs.groupBy("cluster", "month")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if("_tracked").alias("tracked_lines"),
-            F.sum(running).cast("bigint").alias("running_cores"),
-            F.sum(F.when(F.col("_tracked"), running).otherwise(F.lit(0))).cast("bigint").alias("tracked_running_cores"),
+            F.sum("n").alias("lines"),
+            of_tracked("n").alias("tracked_lines"),
+            F.sum("cores").cast("bigint").alias("running_cores"),
+            of_tracked("cores").alias("tracked_running_cores"),
         )
         .withColumn("line_share", F.col("tracked_lines") / F.col("lines"))
         .withColumn("core_share", F.try_divide(F.col("tracked_running_cores").cast("double"), F.col("running_cores")))

@@ -36,7 +36,7 @@ def poll_list(polls: DataFrame) -> Column:
 def parse_listings(lines: DataFrame, roster: DataFrame) -> DataFrame:
     """Classified job rows of tracked usernames, one per distinct landed line."""
     jobs = normalize_jobs(lines).join(roster.select("username"), "username", "left_semi")
-    return once(jobs.select(*PARSED_COLUMNS))
+    return once(jobs.select(*PARSED_COLUMNS, "landed_at"))
 
 
 def flag_measures(cores: Column = None) -> list:

@@ -46,10 +46,10 @@ def usage_share_monthly(spark: SparkSession, root: str) -> DataFrame:
     return an.usage_share_monthly(sparse(Inputs(spark, root)))
 
 
-def approx_active_people(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct people with running jobs per cluster and day."""
+def active_people_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct people with running jobs per cluster and day."""
     i = Inputs(spark, root)
-    return an.approx_active_people(sparse(i), i.roster, i.clusters, i.polls)
+    return an.active_people_daily(sparse(i), i.roster, i.clusters, i.polls)
 
 
 def approx_queue_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -57,10 +57,10 @@ def approx_queue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return an.approx_queue_quantiles(sparse(Inputs(spark, root)))
 
 
-def approx_queue_users_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct usernames in each cluster's queue per day."""
+def queue_users_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct usernames in each cluster's queue per day."""
     i = Inputs(spark, root)
-    return an.approx_queue_users_daily(audits.queue_lines(i.lines))
+    return an.queue_users_daily(audits.queue_lines(i.lines))
 
 
 def activity_episodes(spark: SparkSession, root: str) -> DataFrame:

@@ -40,7 +40,8 @@ lines AS (
   SELECT DISTINCT ON (l.polled_at, l.cluster, l.chunk, l.pos)
          l.polled_at, l.cluster, l.chunk, l.pos, l.line, c.dialect
   FROM listings l JOIN clusters c ON l.cluster = c.cluster
-  WHERE l.polled_at IN (SELECT polled_at FROM poll_times)),
+  WHERE l.polled_at IN (SELECT polled_at FROM poll_times)
+  ORDER BY l.landed_at),
 toks AS (SELECT *, regexp_extract_all(line, '\S+') AS t FROM lines),
 fields AS (
   SELECT polled_at, cluster, chunk, pos, dialect, line, len(t) AS n_tokens,

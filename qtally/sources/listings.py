@@ -42,8 +42,10 @@ def lines_by_marker(listings: DataFrame, markers: DataFrame, clusters: DataFrame
 
 
 def once(lines: DataFrame) -> DataFrame:
-    """Count every landed line once. Copies share (polled_at, cluster, chunk, pos) and
-    carry the same text, so they are equal in every column once landed_at is dropped;
-    a hash aggregate removes them (map-side first). The shuffle key includes pos, so a
-    heavy file or user does not concentrate in one task."""
-    return lines.drop("landed_at").distinct()
+    """Count every landed line once, without its landed_at. Copies share LINE_KEY; should a
+    file come again with another text, the line that landed first counts. Copies go map-side
+    first, and the shuffle key includes pos, so that no heavy file or user concentrates in
+    one task."""
+    rest = [c for c in lines.columns if c not in (*LINE_KEY, "landed_at")]
+    first = F.min(F.struct("landed_at", *rest)).alias("_first")
+    return lines.groupBy(*LINE_KEY).agg(first).select(*LINE_KEY, *(f"_first.{c}" for c in rest))

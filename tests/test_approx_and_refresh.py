@@ -1,5 +1,5 @@
 """Jobs without a single exact answer, checked against brute-force exact values: the
-approximate counts and quantiles within their error bounds, and the combined tier
+distinct counts, quantiles within their error bounds, and the combined tier
 refresh against each tier computed on its own."""
 
 import math
@@ -18,7 +18,7 @@ SAMPLES_SQL = usage_sql.USAGE_SAMPLES_SQL
 
 
 @pytest.mark.parametrize("dataset", ["small", "odd"])
-def test_active_people_within_ten_percent(spark, request, dataset):
+def test_active_people(spark, request, dataset):
     root = request.getfixturevalue(dataset)
     _, rows = duck(root, f"""
         WITH s AS ({SAMPLES_SQL})
@@ -26,12 +26,12 @@ def test_active_people_within_ten_percent(spark, request, dataset):
                count(DISTINCT CASE WHEN rj > 0 THEN login END) AS active
         FROM s GROUP BY 1, 2""")
     exact = {(c, d): (n, a) for c, d, n, a in rows}
-    got = analytics.approx_active_people(spark, root).collect()
+    got = analytics.active_people_daily(spark, root).collect()
     assert {(r["cluster"], r["d"]) for r in got} == set(exact)
     for r in got:
         n_samples, want = exact[(r["cluster"], r["d"])]
         assert r["samples"] == n_samples
-        assert abs(r["active"] - want) <= 0.1 * want, (r, want)
+        assert r["active"] == want, (r, want)
 
 
 @pytest.mark.parametrize("dataset", ["small", "odd"])
@@ -53,9 +53,9 @@ def test_queue_quantiles_within_rank_error(spark, request, dataset):
 
 
 @pytest.mark.parametrize("dataset", ["small", "odd"])
-def test_queue_users_within_five_percent(spark, request, dataset):
+def test_queue_users(spark, request, dataset):
     root = request.getfixturevalue(dataset)
-    got = analytics.approx_queue_users_daily(spark, root).collect()
+    got = analytics.queue_users_daily(spark, root).collect()
     q = queue_lines(Inputs(spark, root).lines)
     rows = (q.where((F.col("n_tokens") >= 4) & F.col("username").rlike(r"^[a-z][a-z0-9]*$"))
             .groupBy("cluster", F.col("polled_at").cast("date").alias("d"))
@@ -66,7 +66,7 @@ def test_queue_users_within_five_percent(spark, request, dataset):
     for r in got:
         lines, users = exact_lines[(r["cluster"], r["d"])]
         assert r["lines"] == lines
-        assert abs(r["users"] - users) <= 0.05 * users, (r, users)
+        assert r["users"] == users, (r, users)
 
 
 def test_refresh_equals_each_tier_alone(spark, small):
