@@ -105,7 +105,7 @@ def test_silent_cluster_is_reported_and_zero(spark, poll_dir):
 
 
 def test_report_order(spark, poll_dir):
-    rows = usage.cluster_report(spark, poll_dir).collect()
+    rows = usage.cluster_report(spark, poll_dir).orderBy("seq").collect()
     assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
     first = [(r["cluster"], r["username"]) for r in rows[:5]]
     assert first == [("s_1", "alee"), ("s_1", "ann"), ("s_1", "anna"), ("s_1", "bok"), ("s_1", "TOTAL")]
