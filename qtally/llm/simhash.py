@@ -108,30 +108,34 @@ def _with_keys(firsts: DataFrame, asking: bool) -> DataFrame:
             yield pa.record_batch([pa.array(keys[row, column]), batch["fingerprint"].take(pa.array(row)), batch["first"].take(pa.array(row))],
                                   names=["key", "fingerprint", "first"])
 
-    return firsts.mapInArrow(run, "key long, fingerprint long, first long")
+    return firsts.mapInArrow(run, "key long, fingerprint long, first struct<doc: long, version: long>")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc, version, fingerprint, component) for every row of (doc_id, text): component is
-    the smallest id that links of at most MAX_BITS differing bits reach, its own included.
+    """(doc, version, fingerprint, component, component_version) for every row of (doc_id,
+    text): the last two name the document with the smallest id that links of at most
+    MAX_BITS differing bits reach, its own included; of equal ids, the smallest version.
 
     Documents without words link with each other and with near-zero fingerprints. Missing
-    ids stand after all others, see `identified`. Equal fingerprints are searched for
-    once, so copies add nothing to the search however many there are."""
+    ids stand after all others, see `identified`. Different texts are linked by their
+    fingerprints only, never by a missing or repeated id that they share. Equal fingerprints
+    are searched for once, so copies add nothing to the search however many there are."""
     prints = staged(identified(docs).mapInArrow(_fingerprints, "doc long, version long, fingerprint long"), "fingerprints")
-    firsts = staged(prints.groupBy("fingerprint").agg(F.min("doc").alias("first")), "firsts")
+    firsts = staged(prints.groupBy("fingerprint").agg(F.min(F.struct("doc", "version")).alias("first")), "firsts")
     asking = _with_keys(firsts, True)
     answering = _with_keys(firsts, False).toDF("key", "other", "other_first")
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
     links = asking.join(answering, "key").where(apart.between(1, MAX_BITS))
     groups = connected_components(links, "first", "other_first")
     groups = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component"))
-    return prints.join(groups, "fingerprint").select("doc", "version", "fingerprint", "component")
+        "fingerprint", F.coalesce("component", "first").alias("least"))
+    return prints.join(groups, "fingerprint").select(
+        "doc", "version", "fingerprint", F.col("least.doc").alias("component"), F.col("least.version").alias("component_version"))
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
     """The rows of docs without near duplicates: of each group the document with the
-    smallest id stays. Rows that repeat both its id and its text stay with it."""
-    groups = near_duplicate_groups(docs).where("doc = component").groupBy("doc").agg(F.min("version").alias("version"))
-    return join_documents(docs, groups, "left_semi")
+    smallest id stays. Rows that repeat both its id and its text stay with it. Different
+    texts without an id, or with the same one, are different documents."""
+    kept = near_duplicate_groups(docs).where("doc = component and version = component_version").select("doc", "version").distinct()
+    return join_documents(docs, kept, "left_semi")

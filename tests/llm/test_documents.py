@@ -105,6 +105,16 @@ def test_near_duplicate_groups_match_brute_force(docs):
     assert {r["doc_id"] for r in left.collect()} == set(group.values())
 
 
+def test_different_texts_under_missing_or_equal_ids_all_stay(spark):
+    rng = random.Random(11)
+    made_up = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(12)]
+    rows = [(None, text) for text in made_up[:6]] + [(7, text) for text in made_up[6:]]
+    # two of them also stand under ids of their own, which come first
+    rows += [(1, made_up[0]), (2, made_up[6])]
+    left = simhash.unique_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(set(rows) - {(None, made_up[0]), (7, made_up[6])}, key=str)
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
