@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from qtally.llm.common import WORD, staged
 
 WINDOW = 8
+#: Distinct words are counted within blocks of so many words, since the share of distinct
+#: words in a whole text falls with its length.
+BLOCK = 1000
 
 
 def _joined(frame: DataFrame, half: str, whole: str, step: int) -> DataFrame:
@@ -24,7 +27,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a word
     that equal an earlier line), n_repeat_words (words in windows of eight words that
-    occur twice or more in the text), n_distinct_words, n_upper."""
+    occur twice or more in the text), n_distinct_words (those of each block of BLOCK words,
+    added up over the whole text), n_upper."""
     repeated = F.filter("at", lambda x, i: (F.get("at", i - 1)["hash"] == x["hash"]) | (F.get("at", i + 1)["hash"] == x["hash"]))
     covered = F.aggregate(
         F.array_sort(F.transform(repeated, lambda x: x["start"])),
@@ -33,6 +37,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
         lambda seen, start: F.struct(start.alias("last"), (seen["words"] + F.least(F.lit(WINDOW), start - seen["last"])).alias("words")),
         lambda seen: seen["words"],
     )
+    distinct = F.aggregate(
+        F.sequence(F.lit(1), F.greatest("n_words", F.lit(1)), F.lit(BLOCK)), F.lit(0),
+        lambda n, start: n + F.size(F.array_distinct(F.slice("one", start, BLOCK))))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     inner = F.btrim("text", F.lit(" \t\n\v\f\r"))
     measured = (
@@ -46,7 +53,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
             (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
             F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_upper"),
             F.transform("words", lambda word: F.xxhash64(word)).alias("one"))
-        .withColumn("n_distinct_words", F.size(F.array_distinct("one")))
+        .withColumn("n_distinct_words", distinct)
     )
     measured = _joined(_joined(_joined(measured, "one", "two", 1), "two", "four", 2), "four", "eight", 4)
     return (

@@ -89,3 +89,15 @@ def test_quality_measures_and_labels(spark, documents, medium):
     judged = quality.judge_quality(documents).join(labels, "doc_id").select("label", (F.col("quality") >= 0.5).cast("int").alias("good"))
     assert judged.agg(F.avg((F.col("label") == F.col("good")).cast("int"))).first()[0] > 0.95
     assert quality.judge_quality(odd.limit(0)).count() == 0
+
+
+def test_variety_of_words_does_not_fall_with_length(spark):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(5000)]
+    long, dull = " ".join(rng.choices(words, k=100_400)), "one two three " * 30_000
+    measured = quality.text_measures(spark.createDataFrame([(1, long), (2, dull), (3, "a b a")], "doc_id long, text string"))
+    good, bad = quality.RULES["varied_words"]
+    rows = measured.select("doc_id", F.expr(good), F.expr(bad), "n_distinct_words").orderBy("doc_id").collect()
+    split = long.split()
+    in_blocks = sum(len(set(split[i:i + 1000])) for i in range(0, len(split), 1000))
+    assert [tuple(r) for r in rows] == [(1, True, False, in_blocks), (2, False, True, 270), (3, True, False, 2)]
