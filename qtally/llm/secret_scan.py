@@ -17,8 +17,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 LITERAL = "literal"
 KINDS = ("assign", "access", "hex", LITERAL)
 
-#: What stands between a name and its value: = := => : but no comparison.
-OPERATOR = re.compile(r"(?<![=!<>:])(?::=|=>|=|:)(?![=:/])")
+#: What stands between a name and its value: = := => : but no comparison, nor the :// of a url.
+OPERATOR = re.compile(r"(?<![=!<>:])(?::=|=>|=|:(?!//))(?![=:])")
 #: A name before the operator: a variable, a quoted key, an attribute or an index.
 NAME = re.compile(r"""([A-Za-z_$][\w$.-]*)["']?\s?\]?[ \t]*$""")
 #: A value after it: quoted strings or names joined by +, or bare text up to a blank.

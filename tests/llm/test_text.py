@@ -59,6 +59,8 @@ def test_texts_without_a_language(spark):
     ('a = "k3Jd92kLs0qPz"\nb = a\nconfig["db_password"] = b', ["k3Jd92kLs0qPz"]),
     ('apiToken = "9fk2" + "k39fkq1"', ["9fk2", "k39fkq1"]),
     ("export DB_PASSWORD=q8w7e6r5t4", ["q8w7e6r5t4"]),
+    ("AWS_SECRET_ACCESS_KEY=/k3Jd92kLs0q+PzW8", ["/k3Jd92kLs0q+PzW8"]), ("secret_key:/k3Jd92kLs0qPz", ["/k3Jd92kLs0qPz"]),
+    ("token://k3Jd92kLs0qPz", []),
     ('secret_key = "changeme"', []), ('name = "k3Jd92kLs0qPz"', []), ("password == k3Jd92kLs0qPz", []), ("see the token: is there", []),
 ])
 def test_literals_under_sensitive_names(text, literals):
