@@ -52,8 +52,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) for every canonical link and every redirect in the pages' html,
     relative targets resolved against the page's url."""
     tag = F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\s[^>]*>"), F.lit(0)))
-    canonical = F.col("tag").rlike(r"""(?i)^<link\s(?:.*\s)?rel\s*=\s*["']?canonical\b""")
-    redirect = F.col("tag").rlike(r"""(?i)^<meta\s(?:.*\s)?http-equiv\s*=\s*["']?refresh\b""")
+    canonical = F.col("tag").rlike(r"""(?is)^<link\s(?:.*\s)?rel\s*=\s*["']?canonical\b""")
+    redirect = F.col("tag").rlike(r"""(?is)^<meta\s(?:.*\s)?http-equiv\s*=\s*["']?refresh\b""")
     target = F.when(canonical, F.regexp_extract("tag", r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)""", 1)).when(
         redirect, F.regexp_extract("tag", r"""(?i)[\s;"']url\s*=\s*["']?([^"'\s>]+)""", 1))
     target, base = F.replace(target, F.lit("&amp;"), F.lit("&")), F.concat(F.lit("://"), host(F.col("url")))

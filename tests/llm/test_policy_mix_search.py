@@ -16,6 +16,9 @@ PAGES = [
     (4, "http://k.org/fr/1", '<link rel="canonical" href="http://z.net/">', "allow"),  # its own rule allows it
     (5, "http://y.org/de/1", '<link rel="canonical" href="http://z.net/">', "allow"),  # an alias of an allowed page
     (6, "http://www.b.net/en/1?x", '<link rel="stylesheet" href="http://z.net/">', "allow"),
+    # attributes on lines of their own, the address first
+    (10, "http://e.xyz/1", '<link\n  href="http://b.net/q"\n  rel="canonical"\n>', "block"),
+    (11, "http://e.xyz/2", '<meta\n  content="0; url=http://b.net/q"\n  http-equiv="refresh">', "block"),
     (7, "http://notnet/", "", "allow"), (8, "http://b.net", "", "allow"), (9, None, None, "allow"), (None, "no url", '<link rel="canonical" href="/x">', "allow"),
 ]
 
