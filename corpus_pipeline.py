@@ -14,8 +14,12 @@ from qtally.llm.common import staged
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is clear, judged by a detector learned from labelled ones."""
-    detect = language.language_detector(spark, language.learn_dictionaries(docs))
+    """Documents whose language is clear, judged by a detector learned from labelled ones.
+    Raises ValueError where there are documents but none to learn from."""
+    dictionaries = language.learn_dictionaries(docs)
+    if not dictionaries and not docs.isEmpty():
+        raise ValueError("no document has both a text and a lang, so no language can be learned")
+    detect = language.language_detector(spark, dictionaries)
     return docs.where(detect("text")["accepted"])
 
 

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from qtally.llm import byte_bpe, language, quality, secret_scan
 
 
@@ -54,6 +55,13 @@ def test_texts_without_a_language(spark):
     assert {r[0]["lang"] for r in odd.select(none("text")).collect()} == {"und"}
 
 
+def test_documents_without_any_label_are_not_dropped_in_silence(spark):
+    docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.keep_clear_languages(spark, docs, "")
+    assert corpus_pipeline.keep_clear_languages(spark, docs.limit(0), "").count() == 0
+
+
 # All credentials below are made up for these tests.
 @pytest.mark.parametrize("text, literals", [
     ('a = "k3Jd92kLs0qPz"\nb = a\nconfig["db_password"] = b', ["k3Jd92kLs0qPz"]),
