@@ -12,10 +12,10 @@ from qtally.llm.common import identified, join_documents, staged
 
 #: Lines shorter than this, in code points without the white space around, are kept.
 LEAST_CHARS = 10
-#: Each shard of the index goes to so many groups of documents, which share out the
-#: occurrences of a line that very many documents have.
+#: Each shard of the index goes to at least so many groups of lines.
 LANES = 32
-#: Lines that one group probes, on average.
+#: Lines that one group probes, on average. A shard with more lines has more groups, which
+#: share out the occurrences of a line that very many documents have.
 GROUP_LINES = 50_000
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -102,6 +102,18 @@ def _probe_shard(index: pa.Table, lines: pa.Table) -> pa.Table:
     return lines.select(["doc", "version", "line"]).filter(pa.array(dropped)).append_column("count", pa.array(counts[numbers[dropped]]))
 
 
+def deal_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines (doc, version, line, key, fingerprint) with their shard and their lane in it,
+    and (shard, n_lanes)."""
+    n_shards = 1 + lines.count() // (LANES * GROUP_LINES)
+    sharded = lines.withColumn("shard", F.pmod("key", F.lit(n_shards)))
+    n_lanes = F.greatest(F.lit(LANES).cast("long"), F.ceil(F.count("*") / GROUP_LINES))
+    lanes = staged(sharded.groupBy("shard").agg(n_lanes.alias("n_lanes")), "lanes")
+    # one row per shard, of which there is one for LANES * GROUP_LINES lines
+    dealt = sharded.join(F.broadcast(lanes), "shard").withColumn("lane", F.pmod(F.xxhash64("doc", "version", "line"), "n_lanes"))
+    return dealt.drop("n_lanes"), lanes
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc, version, line, count) for every line of (doc_id, text) whose key a document
     with a smaller id has too: its place in the text, and how often the corpus has it.
@@ -112,16 +124,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     meet the arrays of their shard rather than each other, so a line that very many
     documents share costs each of them one look-up."""
     lines = staged(identified(docs).mapInArrow(_lines, "doc long, version long, line int, key long, fingerprint long"), "lines")
-    n_shards = 1 + lines.count() // (LANES * GROUP_LINES)
-    shard = F.pmod("key", F.lit(n_shards)).alias("shard")
+    dealt, n_lanes = deal_lines(lines)
     shared = (
-        lines.groupBy("key", "fingerprint").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"), F.count("*").alias("count"))
-        .where("owner < last").select(shard, "key", "fingerprint", "owner", "count")
+        dealt.groupBy("shard", "key", "fingerprint").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"), F.count("*").alias("count"))
+        .where("owner < last").select("shard", "key", "fingerprint", "owner", "count")
     )
     index = staged(shared.groupBy("shard").applyInArrow(
         _build_shard, "shard long, levels array<binary>, sizes array<long>, fingerprints binary, owners binary, counts binary"), "line_index")
-    lanes = index.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LANES - 1).cast("long"))))
-    dealt = lines.select(shard, F.pmod(F.xxhash64("doc"), F.lit(LANES)).alias("lane"), "doc", "version", "line", "key", "fingerprint")
+    lanes = index.join(F.broadcast(n_lanes), "shard").withColumn(
+        "lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))).drop("n_lanes")
     return lanes.groupBy("shard", "lane").cogroup(dealt.groupBy("shard", "lane")).applyInArrow(
         _probe_shard, "doc long, version long, line int, count long")
 

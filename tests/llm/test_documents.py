@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from qtally.llm import line_dedup, passage_dedup, simhash
+from qtally.llm.common import NO_ID
 from qtally.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, doc string, version int"
@@ -71,6 +73,20 @@ def test_lines_match_brute_force(docs):
     assert {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["text"]) for r in rows} == expected
 
 
+def test_a_line_that_most_documents_have_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LANES", 2)
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", 100)
+    key = F.when(F.col("id") % 5 > 0, 7).otherwise(F.col("id"))
+    lines = spark.range(20_000).select(  # half of the rows have no id of their own
+        F.when(F.col("id") % 2 > 0, F.col("id")).otherwise(NO_ID).alias("doc"), F.col("id").alias("version"), F.lit(0).alias("line"),
+        key.alias("key"), key.alias("fingerprint"))
+    dealt, _ = line_dedup.deal_lines(lines)
+    sizes = [r["count"] for r in dealt.groupBy("shard", "lane").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 200
+    docs = spark.createDataFrame([(i, f"a line of all\nonly in text {i}") for i in range(1000)], "doc_id long, text string")
+    assert line_dedup.drop_repeated_lines(docs).where("n_dropped = 1").count() == 999
+
+
 def test_perfect_hash_numbers_each_key_once():
     keys = np.random.default_rng(1).integers(0, 2**63, (5000, 2), np.uint64)
     keys[:100, 0] = 7  # keys that agree in one half
