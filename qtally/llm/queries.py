@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qtally.llm import (
-    byte_bpe, exact_search, language, line_dedup, passage_dedup, quality, secret_scan, simhash, source_mix, url_policy,
+    byte_bpe, exact_search, language, line_dedup, passage_dedup, quality, secret_scan, simhash, source_audit, source_mix,
+    url_policy,
 )
 from qtally.llm.common import doc_id
 from qtally.sources.tables import table_path
@@ -102,3 +103,9 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge_quality(read(spark, root, "documents")).select(
         "doc_id", *(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
         (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the words of each source are from those of the others in its language, and
+    the terms by which it stands out."""
+    return source_audit.audit_sources(read(spark, root, "documents"))
