@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qtally.llm import (
-    byte_bpe, exact_search, language, line_dedup, passage_dedup, quality, secret_scan, simhash, source_audit, source_mix,
+    byte_bpe, clustering, exact_search, language, line_dedup, passage_dedup, quality, secret_scan, simhash, source_audit, source_mix,
     url_policy,
 )
 from qtally.llm.common import doc_id
@@ -109,3 +109,11 @@ def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the words of each source are from those of the others in its language, and
     the terms by which it stands out."""
     return source_audit.audit_sources(read(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of all whole vectors of 64 components, in steps of 1/1024."""
+    whole = exact_search.usable(F.col("embedding")) & (F.size("embedding") == 64)
+    vectors = read(spark, root, "embeddings").where(whole).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return clustering.cluster_vectors(vectors, seed="3:")
