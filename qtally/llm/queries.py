@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qtally.llm import (
-    byte_bpe, clustering, exact_search, language, line_dedup, passage_dedup, quality, secret_scan, simhash, source_audit, source_mix,
-    url_policy,
+    byte_bpe, clustering, exact_search, language, line_dedup, passage_dedup, personal_data, quality, secret_scan, simhash,
+    source_audit, source_mix, url_policy,
 )
 from qtally.llm.common import doc_id
 from qtally.sources.tables import table_path
@@ -72,14 +72,22 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
 
 
+def span_columns(spans: str, known: tuple) -> list[Column]:
+    """Of a list of (start, end, kind): the number of each known kind, a digest of all known
+    ones, and the whole list as text."""
+    joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return [*map(count, known), digest(joined(F.filter(spans, lambda s: s["kind"].isin(*known)))).alias("base_sha256"), joined(F.col(spans)).alias("spans")]
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where the secrets in every document are; the known formats also counted and hashed."""
-    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.LITERAL)
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return secret_scan.scan_secrets(read(spark, root, "documents")).select(
-        "doc_id", count("assign"), count("access"), count("hex"), digest(joined(known)).alias("base_sha256"),
-        joined(F.col("secrets")).alias("spans"))
+    return secret_scan.scan_secrets(read(spark, root, "documents")).select("doc_id", *span_columns("secrets", secret_scan.KINDS[:3]))
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data is in every document; the known formats also counted and hashed."""
+    return personal_data.find_personal_data(read(spark, root, "documents")).select("doc_id", *span_columns("found", personal_data.FORMATS))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
