@@ -1,11 +1,10 @@
 """Find secrets in text: known formats anywhere, and literals that end up under a sensitive
 name in source code or configuration."""
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +16,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 LITERAL = "literal"
 KINDS = ("assign", "access", "hex", LITERAL)
 
-#: What stands between a name and its value: = := => : but no comparison, nor the :// of a url.
-OPERATOR = re.compile(r"(?<![=!<>:])(?::=|=>|=|:(?!//))(?![=:])")
-#: A name before the operator: a variable, a quoted key, an attribute or an index.
-NAME = re.compile(r"""([A-Za-z_$][\w$.-]*)["']?\s?\]?[ \t]*$""")
+#: A name and what stands between it and its value: = := => : but no comparison, nor the ://
+#: of a url. The name may be a variable, a quoted key, an attribute or an index.
+TARGET = re.compile(r"""(?<![\w$.-])([\w$.-]++)["']?\s?\]?[ \t]*+(:=|=>|=|:(?!//))(?![=:])""")
+NAME = re.compile(r"[A-Za-z_$].*")
 #: A value after it: quoted strings or names joined by +, or bare text up to a blank.
-PART = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]<>]+))""")
-PLUS = re.compile(r"[ \t]*\+(?=[ \t]*[\"'A-Za-z_$])")
+QUOTED = re.compile(r"""[ \t]*+(?:"([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)')""")
+BARE = re.compile(r"""[ \t]*+([^\s"',;(){}\[\]<>]++)""")
+PLUS = re.compile(r"[ \t]*+\+(?=[ \t]*[\"'A-Za-z_$])")
 #: Parts of names that promise a secret, with their weight.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.8, "secret": 1.0, "token": 0.9, "apikey": 1.0,
@@ -41,49 +41,109 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in parts))
 
 
-def literal_score(literal: str) -> float:
-    """From 0 to 1: how much a literal looks generated, by its length and its variety."""
-    if len(literal) < 6 or " " in literal or PLACEHOLDER.search(literal):
-        return 0.0
-    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
-    return min(1.0, bits / 3) * (1.0 if re.search(r"\d", literal) else 0.7)
-
-
-def assignments(text: str) -> Iterator[tuple[str, list]]:
-    """(name, parts) of each assignment in source or configuration syntax. A part is
-    (start, end, value, quoted); several stand for a concatenation."""
-    for operator in OPERATOR.finditer(text):
-        reach = max(0, operator.start() - 200)
-        line = max(text.rfind("\n", reach, operator.start()) + 1, reach)
-        name = NAME.search(text[line:operator.start()])
-        if not name:
+class Value:
+    """What a name was given: places of literals in the text, and values of other names. Long
+    chains of names share their values, so that each costs no more than what it adds."""
+
+    __slots__ = ("spans", "values", "letters", "filler")
+
+    def __init__(self, text: str, spans: list, values: list):
+        self.spans, self.values, self.letters, self.filler = spans, values, None, False
+        if values:
+            self.count(text)
+
+    def count(self, text: str) -> np.ndarray:
+        """How often each character occurs; those beyond ASCII share the places of others."""
+        if self.letters is None:
+            own = "".join(text[start:end] for start, end in self.spans)
+            letters = np.bincount(np.frombuffer(own.encode("utf-32-le", "surrogatepass"), np.uint32) & 127, minlength=128)
+            # a name joined to itself over and over would double every time
+            self.letters = np.minimum(sum((value.count(text) for value in self.values), letters), 2**40)
+            self.filler = bool(PLACEHOLDER.search(own)) or any(value.filler for value in self.values)
+        return self.letters
+
+    def score(self, text: str) -> float:
+        """From 0 to 1: how much the value looks generated, by its length and its variety."""
+        if not self.values and sum(end - start for start, end in self.spans) < 6:
+            return 0.0
+        letters = self.count(text)
+        if letters.sum() < 6 or letters[ord(" ")] or self.filler:
+            return 0.0
+        shares = letters[letters > 0] / letters.sum()
+        return min(1.0, -(shares * np.log2(shares)).sum() / 3) * (1.0 if letters[ord("0"):ord("9") + 1].any() else 0.7)
+
+
+def assignments(text: str) -> Iterator[tuple[list, list]]:
+    """(names, parts) of each assignment in source or configuration syntax. A part is
+    (start, end, quoted); several stand for a concatenation.
+
+    Bare text belongs to one value only. Inside it, a = before more text or a : before a blank
+    begins the next assignment, as in a=1&b=2; any other sign is part of the value. Names
+    that follow each other, as in a = b = 1 or a: int = 1, get the same value."""
+    names, parts, bare_end = [], [], 0
+    for target in TARGET.finditer(text):
+        start, end, colon = target.start(1), target.end(), target[2] == ":"
+        if not (name := NAME.search(target[1])) or start < bare_end and (end < bare_end if colon else end == bare_end):
             continue
-        at, parts = operator.end(), []
-        while part := PART.match(text, at):
-            group = part.lastindex
-            parts.append((*part.span(group), part[group], group < 3))
-            if not (plus := PLUS.match(text, part.end())):
-                break
-            at = plus.end()
-        if parts:
-            yield name[1], parts
+        follows = False
+        if start < bare_end:
+            bare = parts.pop()[0]
+            if kept := len(text[bare:start].rstrip("&?|")):
+                parts.append((bare, bare + kept, False))
+            follows = not parts
+        if not follows:
+            if parts:
+                yield names, parts
+            names = []
+        names.append(name[0])
+        parts, bare_end = _parts(text, end, bare_end)
+    if parts:
+        yield names, parts
+
+
+def _parts(text: str, at: int, bare_end: int) -> tuple[list, int]:
+    """The parts of the value at a place, and where the last one ends if it is bare. Up to
+    bare_end the text is known to be bare, so that it is not read again for each name in it."""
+    parts, last = [], 0
+    while True:
+        if at < bare_end:
+            span, last = (at, bare_end), bare_end
+        elif part := QUOTED.match(text, at):
+            span, last = part.span(part.lastindex), 0
+        elif part := BARE.match(text, at):
+            span, last = part.span(1), part.end()
+        else:
+            return parts, last
+        parts.append((*span, not last))
+        if not (plus := PLUS.match(text, last or part.end())):
+            return parts, last
+        at = plus.end()
 
 
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that a sensitive name gets, directly, in pieces, or through other
     names that were given the literal before."""
-    constants: dict[str, list] = {}
-    found = set()
-    for name, parts in assignments(text):
-        literals = []
-        for start, end, value, quoted in parts:
-            literals += [(start, end, value)] if quoted or value not in constants else constants[value]
-        # once each, or names that are joined to themselves over and over would double every time
-        constants[name] = literals = list(dict.fromkeys(literals))
-        by_name = name_score(name)
-        if by_name >= 0.5 and by_name * literal_score("".join(value for *_, value in literals)) >= LEAST_SCORE:
-            found.update((start, end) for start, end, _ in literals if end > start)
-    return sorted(found)
+    constants: dict[str, Value] = {}
+    found, marked = set(), set()
+    for names, parts in assignments(text):
+        spans, values = [], {}
+        for start, end, quoted in parts:
+            if known := None if quoted else constants.get(text[start:end]):
+                values[known] = None
+            else:
+                spans.append((start, end))
+        value = next(iter(values)) if len(values) == 1 and not spans else Value(text, spans, list(values))
+        for name in names:
+            constants[name] = value
+            by_name = name_score(name)
+            if value not in marked and by_name >= 0.5 and by_name * value.score(text) >= LEAST_SCORE:
+                waiting = [value]
+                while waiting:
+                    if (one := waiting.pop()) not in marked:
+                        marked.add(one)
+                        found.update(one.spans)
+                        waiting += one.values
+    return sorted((start, end) for start, end in found if end > start)
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:

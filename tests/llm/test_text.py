@@ -3,7 +3,10 @@
 import base64
 import os
 import random
+import re
 import struct
+import time
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -68,7 +71,9 @@ def test_documents_without_any_label_are_not_dropped_in_silence(spark):
     ('apiToken = "9fk2" + "k39fkq1"', ["9fk2", "k39fkq1"]),
     ("export DB_PASSWORD=q8w7e6r5t4", ["q8w7e6r5t4"]),
     ("AWS_SECRET_ACCESS_KEY=/k3Jd92kLs0q+PzW8", ["/k3Jd92kLs0q+PzW8"]), ("secret_key:/k3Jd92kLs0qPz", ["/k3Jd92kLs0qPz"]),
-    ("token://k3Jd92kLs0qPz", []),
+    ("token://k3Jd92kLs0qPz", []), ("AWS_SECRET_KEY=q+PzW8k3Jd9=\n", ["q+PzW8k3Jd9="]), ("args: --auth-token=k3Jd92kLs0", ["k3Jd92kLs0"]),
+    ("https://x.org/?user=jo&access_key=k3Jd92kLs0&page=2", ["k3Jd92kLs0"]), ('auth_token: str = "k3Jd92kLs0"', ["k3Jd92kLs0"]),
+    ("db_secret=k3Jd:92kLs0", ["k3Jd:92kLs0"]), ("Error: credentials: k3Jd92kLs0", ["k3Jd92kLs0"]), ("x" * 300 + "_password: k3Jd92kLs0", ["k3Jd92kLs0"]),
     ('secret_key = "changeme"', []), ('name = "k3Jd92kLs0qPz"', []), ("password == k3Jd92kLs0qPz", []), ("see the token: is there", []),
 ])
 def test_literals_under_sensitive_names(text, literals):
@@ -82,6 +87,39 @@ def test_literals_in_text_that_grows_or_never_breaks():
     assert [one_line[i:j] for i, j in secret_scan.sensitive_literals(one_line)] == ["q8w7e6r5t4"]
 
 
+@pytest.mark.parametrize("text, n", [
+    ("&".join(f"k{i}=v{i}" for i in range(150_000)) + "&password=q8w7e6r5t4", 1),
+    ("a0 = 'k3Jd92kLs0qPz'\n" + "".join(f"a{i} = a{i - 1} + '{i}'\n" for i in range(1, 50_000)) + "password = a49999", 50_000),
+    ("token0 = 'k3Jd92kLs0qPz'\n" + "".join(f"token{i} = token{i - 1} + '{i}'\n" for i in range(1, 50_000)), 50_000),
+    ("password=" * 250_000 + "q8w7e6r5t4", 1), ("a" * 2_000_000, 0), ("a." * 1_000_000 + "=", 0), ("key:a" * 100_000, 0), ('key="' * 100_000, 0),
+])
+def test_secrets_in_texts_of_megabytes(text, n):
+    """Time and memory grow with the length of the text, not with its square."""
+    tracemalloc.start()
+    started = time.monotonic()
+    assert len(secret_scan.sensitive_literals(text)) == n
+    assert time.monotonic() - started < 60 and tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
+def plain_formats(text: str) -> list:
+    kinds = {
+        "assign": r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    return sorted(
+        (*m.span(), kind) for kind, pattern in kinds.items() for m in re.finditer(pattern, text, re.I | re.A if kind == "assign" else 0)
+        if len(m[m.lastindex or 0]) >= least[kind])
+
+
+def test_known_formats_equal_plain_patterns():
+    rng = random.Random(8)
+    parts = ["token", "API_KEY", "apikey", "PassWord", "=", ":", " ", '"', "'", "abc", "AKIA", "B" * 15, "0af3" * 5, "f", "G", "é", "\n", "secret"]
+    for _ in range(10_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert sorted(s for s in secret_scan.find_secrets(text) if s[2] != secret_scan.LITERAL) == plain_formats(text), text
+
+
 def test_known_secret_formats():
     found = lambda text: [(text[i:j], kind) for i, j, kind in secret_scan.find_secrets(text) if kind != secret_scan.LITERAL]
     assert found("é PassWord : 'abcdef' token=token = abcdefgh") == [("PassWord : 'abcdef", "assign")]
