@@ -12,6 +12,7 @@ WINDOW = 8
 #: Distinct words are counted within blocks of so many words, since the share of distinct
 #: words in a whole text falls with its length.
 BLOCK = 1000
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_upper", "n_distinct_words", "n_repeat_words")
 
 
 def _joined(frame: DataFrame, half: str, whole: str, step: int) -> DataFrame:
@@ -61,7 +62,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         measured.withColumn("at", F.when(F.size(F.array_distinct("eight")) < F.size("eight"), F.array_sort(
             F.transform("eight", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))))
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)))
-        .drop("one", "two", "four", "eight", "at")
+        .select("doc_id", *(F.col(name).cast("long").alias(name) for name in MEASURES))
     )
 
 
@@ -82,51 +83,73 @@ def votes(rules: dict = RULES) -> Column:
     return F.array(*(F.when(F.expr(good), 1).when(F.expr(bad), 0) for good, bad in rules.values()))
 
 
-def posterior(prior: float, accuracy: list) -> Column:
-    """Probability that a text is good, given its votes. accuracy has for each rule the
-    chance that it votes good on a good text and that it votes bad on a bad one; rules
-    are taken to err independently, and an abstention says nothing."""
+def chance(odds: Column) -> Column:
+    return 1 / (1 + F.exp(-odds))
+
+
+def evidence(accuracy: list) -> Column:
+    """What each vote adds to the log odds that a text is good. accuracy has for each rule the
+    chance that it votes good on a good text and that it votes bad on a bad one; rules are
+    taken to err independently, and an abstention says nothing."""
     weights = F.array(*(
         F.array(F.lit(log((1 - on_good) / on_bad)), F.lit(log(on_good / (1 - on_bad)))) for on_good, on_bad in accuracy))
-    odds = F.aggregate(
-        F.zip_with("votes", weights, lambda vote, weight: F.coalesce(F.get(weight, vote), F.lit(0.0))),
-        F.lit(log(prior / (1 - prior))), lambda total, weight: total + weight)
-    return 1 / (1 + F.exp(-odds))
+    return F.zip_with("votes", weights, lambda vote, weight: F.coalesce(F.get(weight, vote), F.lit(0.0)))
+
+
+def log_odds(prior: float, evidence: Column | str) -> Column:
+    return F.aggregate(evidence, F.lit(log(prior / (1 - prior))), lambda total, weight: total + weight)
+
+
+def posterior(prior: float, accuracy: list) -> Column:
+    """Probability that a text is good, given its votes."""
+    return chance(log_odds(prior, evidence(accuracy)))
 
 
 #: Where the estimate starts. Each rule looks for one kind of fault, so it misses most bad
-#: texts; it is written so as to accuse at most one good text in 200, and is held to that.
+#: texts; it is written so as to accuse at most one good text in 200.
 PRIOR, ACCURACY = 0.5, (0.995, 0.3)
+#: No more texts than this share are expected to have a fault that only one rule can see.
+LONE_FAULTS = 0.1
 
 
-def learn_accuracy(voted: DataFrame, n_rules: int, rounds: int = 30, close: float = 1e-3) -> tuple[float, list]:
+def learn_accuracy(voted: DataFrame, n_rules: int, rounds: int = 100, close: float = 1e-3) -> tuple[float, list]:
     """Estimate the share of good texts and each rule's accuracy by expectation
     maximisation over all rows of `voted` (votes).
 
     The rows are first counted by vote pattern, of which there are at most 3 ** n_rules,
-    so that a round reads a small table however large the corpus is. That rules hardly
-    accuse good texts keeps the two classes from trading places, and keeps one kind of
-    fault from counting as good because the other rules do not see it. Without rows the
-    starting values are returned."""
+    so that a round reads a small table however large the corpus is. Votes alone cannot tell
+    a fault that one rule sees from an error of that rule. So a rule is believed as long as it
+    accuses at most LONE_FAULTS of the texts that the others take for good. What goes beyond
+    counts as errors twice, until all its accusations do; such a rule soon decides nothing.
+    Without rows the starting values are returned. Should the values still move by more than
+    `close` after all rounds, the last ones are used."""
     patterns = staged(voted.groupBy("votes").agg(F.count("*").alias("n")).coalesce(1), "patterns")
     prior, accuracy = PRIOR, [ACCURACY] * n_rules
-    voted_for = lambda i, vote, n: F.sum(F.when(F.get("votes", F.lit(i)) == vote, F.col(n)))
-    sums = [F.sum("good"), F.sum("bad")] + [voted_for(i, v, n) for i in range(n_rules) for n in ("good", "bad") for v in (0, 1)]
+    voted_for = lambda i, vote, share: F.sum(F.when(F.get("votes", F.lit(i)) == vote, F.col("n") * share))
     for _ in range(rounds):
-        shares = patterns.withColumn("good", F.col("n") * posterior(prior, accuracy)).withColumn("bad", F.col("n") - F.col("good"))
-        good, bad, *parts = (x or 0.0 for x in shares.agg(*sums).first())
-        if not good + bad:
+        judged = patterns.withColumn("evidence", evidence(accuracy)).withColumn("odds", log_odds(prior, "evidence"))
+        good, parts = chance(F.col("odds")), []
+        for i in range(n_rules):
+            by_others = chance(F.col("odds") - F.get("evidence", F.lit(i)))
+            parts += [voted_for(i, vote, share) for share in (by_others, 1 - good) for vote in (0, 1)]
+        good, n, *parts = (x or 0.0 for x in judged.agg(F.sum(F.col("n") * good), F.sum("n"), *parts).first())
+        if not n:
             break
-        old, prior = [prior, *sum(accuracy, ())], min(max(good / (good + bad), 0.01), 0.99)
-        # one text more in each class, voted on as at the start, keeps every chance inside 0 and 1
-        accuracy = [
-            (max((good_1 + ACCURACY[0]) / (good_0 + good_1 + 1), ACCURACY[0]), (bad_0 + ACCURACY[1]) / (bad_0 + bad_1 + 1))
-            for good_0, good_1, bad_0, bad_1 in zip(*[iter(parts)] * 4)]
+        old, prior = [prior, *sum(accuracy, ())], min(max(good / n, 0.01), 0.99)
+        accuracy = [_accuracy(*four) for four in zip(*[iter(parts)] * 4)]
         if max(abs(x - y) for x, y in zip(old, [prior, *sum(accuracy, ())])) < close:
             break
     return prior, accuracy
 
 
+def _accuracy(good_0: float, good_1: float, bad_0: float, bad_1: float) -> tuple[float, float]:
+    """A rule's accuracy on good and on bad texts from how many of each it calls bad and good.
+    One text more in each class, voted on as at the start, keeps both inside 0 and 1."""
+    accused = (good_0 + 1 - ACCURACY[0]) / (good_0 + good_1 + 1)
+    wrong = min(accused, max(2 * (accused - LONE_FAULTS), 1 - ACCURACY[0]))
+    return 1 - wrong, (bad_0 + ACCURACY[1]) / (bad_0 + bad_1 + 1)
+
+
 def judge_quality(docs: DataFrame, rules: dict = RULES) -> DataFrame:
     """The measures of every document of (doc_id, text) with `quality`, the posterior
     probability that it is a good text. Every row is judged, repeated ones each."""

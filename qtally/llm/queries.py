@@ -109,7 +109,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge_quality(read(spark, root, "documents")).select(
-        "doc_id", *(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
+        "doc_id", *counts, failed.alias("base_failed"),
         (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
 
 

@@ -139,6 +139,23 @@ def test_quality_measures_and_labels(spark, documents, medium):
     assert quality.judge_quality(odd.limit(0)).count() == 0
 
 
+def test_votes_on_millions_of_symbols(spark):
+    counts = spark.range(1).select(*(F.lit(30_000_000).cast("long").alias(name) for name in quality.MEASURES))
+    assert counts.select(quality.votes()[0]).first()[0] == 0
+    assert dict(quality.text_measures(spark.createDataFrame([(1, "a")], "doc_id long, text string")).dtypes)["n_symbols"] == "bigint"
+
+
+def test_rule_that_accuses_good_texts_loses_its_weight(spark, documents, medium):
+    """A made-up rule accuses every fifth text, whatever it says."""
+    labels = spark.read.parquet(os.path.join(medium, "labels.parquet")).select("doc_id", F.col("quality").alias("label"))
+    rules = quality.RULES | {"by_chance": ("doc_id % 5 > 0", "doc_id % 5 = 0")}
+    voted = quality.text_measures(documents).withColumn("votes", quality.votes(rules))
+    prior, accuracy = quality.learn_accuracy(voted, len(rules))
+    assert accuracy[-1][0] < 0.85 and min(on_good for on_good, _ in accuracy[:-1]) > 0.97
+    right = F.avg(((quality.posterior(prior, accuracy) >= 0.5).cast("int") == F.col("label")).cast("int"))
+    assert voted.join(labels, "doc_id").agg(right).first()[0] > 0.95
+
+
 def test_variety_of_words_does_not_fall_with_length(spark):
     rng = random.Random(5)
     words = [f"word{i}" for i in range(5000)]
