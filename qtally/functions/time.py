@@ -36,6 +36,12 @@ def midnight(d: Column) -> Column:
     return d.cast("timestamp_ntz")
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of a wall-clock hour. date_trunc would go through the session's time zone,
+    which may lack that hour."""
+    return midnight(ts.cast("date")) + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 

@@ -2,7 +2,7 @@
 
 Plan shape (exact mode): scan listings -> semi-join completed polls and join the
 registry (both broadcast by size) -> tokenize and classify in one projection ->
-semi-join the roster -> drop copies (shuffle on the line key) -> partial aggregate ->
+mark tracked usernames -> drop copies (shuffle on the line key) -> partial aggregate ->
 shuffle on the output key -> final aggregate. The zero rows for idle users and silent
 clusters are generated from the dimension lists and folded into the same aggregate,
 so the fill costs no extra join.
@@ -34,9 +34,13 @@ def poll_list(polls: DataFrame) -> Column:
 
 
 def parse_listings(lines: DataFrame, roster: DataFrame) -> DataFrame:
-    """Classified job rows of tracked usernames, one per distinct landed line."""
-    jobs = normalize_jobs(lines).join(roster.select("username"), "username", "left_semi")
-    return once(jobs.select(*PARSED_COLUMNS, "landed_at"))
+    """Classified job rows of tracked usernames, one per distinct landed line. Whose line it is
+    shows in the copy that landed first, so lines of others stay until copies are gone, without
+    the fields that only tracked ones need."""
+    tracked = roster.select("username", F.lit(True).alias("tracked"))
+    jobs = normalize_jobs(lines).join(tracked, "username", "left")
+    details = [F.when(F.col("tracked"), F.col(c)).alias(c) for c in PARSED_COLUMNS if c not in (*LINE_KEY, "username")]
+    return once(jobs.select(*LINE_KEY, "username", *details, "tracked", "landed_at")).where("tracked").select(*PARSED_COLUMNS)
 
 
 def flag_measures(cores: Column = None) -> list:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from qtally import MEASURES
 from qtally.functions.columns import sum_measures
-from qtally.functions.time import as_column
+from qtally.functions.time import as_column, hour_start
 from qtally.operators import analytics as an
 from qtally.operators import audits
 from qtally.operators.usage import parse_listings, person_facts
@@ -94,7 +94,7 @@ def queue_pressure_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Queued over running cores of each cluster's whole queue per hour, to show when it is
     oversubscribed. Hours in which a cluster stayed silent appear with zero sums."""
     i = Inputs(spark, root)
-    hour = F.date_trunc("hour", "polled_at").cast("timestamp_ntz").alias("hour")
+    hour = hour_start(F.col("polled_at")).alias("hour")
     cores = lambda flag: F.sum(F.when(F.col(flag), F.col("cores")).otherwise(0))
     seen = audits.queue_lines(i.lines).groupBy("cluster", "polled_at").agg(
         cores("queued").alias("queued"), cores("running").alias("running"))

@@ -50,6 +50,7 @@ _COMMIT = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("as_of", T.TimestampNTZType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("polls", T.ArrayType(T.TimestampNTZType()), True),
 ])
 
 
@@ -89,6 +90,14 @@ class VersionedTables:
             self._newest = newest and tuple(newest)
         return self._newest
 
+    def next_version(self) -> int:
+        return (self.latest() or (-1, None))[0] + 1
+
+    def newest_polls(self) -> set:
+        """The polls that the newest version records as added."""
+        newest = self.commits().agg(F.max_by("polls", "version")).first()[0]
+        return set(newest or ())
+
     def has(self, version: int) -> bool:
         """Whether the version is committed, or is older than one that is."""
         latest = self.latest()
@@ -110,14 +119,14 @@ class VersionedTables:
             frames = {n: initial.get(n, self.spark.createDataFrame([], s)) for n, s in self.schemas.items()}
             self.commit(frames, version)
 
-    def commit(self, frames: dict, version: int, as_of=None) -> None:
-        """Write every table as `version`, then record the commit. Rewriting a version
-        that a failed attempt left uncommitted replaces it."""
+    def commit(self, frames: dict, version: int, as_of=None, polls=None) -> None:
+        """Write every table as `version`, then record the commit and the polls that it adds.
+        Rewriting a version that a failed attempt left uncommitted replaces it."""
         for name, df in frames.items():
             cols = self.schemas[name].fieldNames()
             df.select(*cols).write.mode("overwrite").parquet(self._data_path(name, version))
         now = _dt.datetime.now().replace(microsecond=0)
-        record = self.spark.createDataFrame([(int(version), as_of, now)], _COMMIT)
+        record = self.spark.createDataFrame([(int(version), as_of, now, polls and sorted(polls))], _COMMIT)
         record.coalesce(1).write.mode("append").parquet(self._commits_path())
         self._newest = (int(version), as_of)
         self._written.append(int(version))
@@ -128,9 +137,9 @@ class VersionedTables:
 
 
 class AppendTables:
-    """Append-only tables fed one micro-batch at a time. Micro-batch b writes
-    `<root>/<name>/batch_id=<b>/` for each table, then one commit record; readers see
-    only committed micro-batches, and a committed micro-batch is never written again."""
+    """Append-only tables fed one batch at a time. Batch b writes `<root>/<name>/batch_id=<b>/`
+    for each table, then one commit record; readers see only committed batches, and a
+    committed batch is never written again. Batches are numbered here, not by their source."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict):
         self.spark = spark
@@ -148,6 +157,9 @@ class AppendTables:
         """(batch id, as_of) of the newest committed micro-batch, or None."""
         return self._log.latest()
 
+    def next_id(self) -> int:
+        return self._log.next_version()
+
     def read(self, name: str) -> DataFrame:
         schema = self.schemas[name]
         latest = self.latest()

@@ -22,7 +22,7 @@ class Tiers(VersionedTables):
         names = names or list(TIER_SCHEMAS)
         super().__init__(spark, root, {n: TIER_SCHEMAS[n] for n in names})
 
-    def refresh(self, batch: DataFrame, as_of, version: int, sums: dict = None) -> bool:
+    def refresh(self, batch: DataFrame, as_of, version: int, sums: dict = None, polls=None) -> bool:
         """Apply one batch of samples to every tier as one unit. Returns False when the
         version was already committed (a replay) and nothing was written.
 
@@ -42,7 +42,7 @@ class Tiers(VersionedTables):
         for name in self.schemas:
             old = self.read(name)
             frames[name] = _next(name, old, batch, as_of_col, (sums or {}).get(name))
-        self.commit(frames, version, as_of)
+        self.commit(frames, version, as_of, polls)
         remove_own(self.spark, staged)
         return True
 

@@ -4,9 +4,9 @@ Source: the poll markers (polled_at, landed_at) landing as Parquet files, read w
 `readStream` and a declared schema. Sink: `foreachBatch`, because a micro-batch joins the
 new markers with the landed listings, the registry and the roster and then maintains
 tables that a streaming sink cannot express (a zero-filled grid, additive upserts,
-expiry). Progress lives in the checkpoint; each micro-batch's outputs are committed under the
-micro-batch's batch id, so a micro-batch replayed after a restart is recognised and skipped, and a
-micro-batch without a new poll writes nothing.
+expiry). Progress lives in the checkpoint, but what is done shows in the outputs: they list the
+polls that they hold. A micro-batch replayed after a restart finds its polls there and adds
+nothing, and a service with a new checkpoint takes up where the outputs end.
 
 A poll is processed once, in the micro-batch where its first marker arrives; markers written
 again later are ignored. Its content is what landed at or before that first marker, so
@@ -76,6 +76,10 @@ class PollService:
         self.daily = VersionedTables(spark, f"{out_root}/daily_sums", {"daily": TIER}) if daily_sums else None
         if self.daily is not None:
             self.daily.create_if_absent()
+        # tiers and sums are written before the outputs, so a stop may leave them ahead
+        stored = [tables for tables in (self.tiers, self.daily) if tables is not None]
+        done = {r["polled_at"] for r in self.out.read("polls").select("polled_at").collect()} if stored else set()
+        self.ahead = {tables: tables.newest_polls() - done for tables in stored}
 
     def processed_until(self):
         """Greatest polled_at of the micro-batches committed so far, or None. Every
@@ -83,18 +87,27 @@ class PollService:
         latest = self.out.latest()
         return latest[1] if latest else None
 
+    def _add(self, tables: VersionedTables, samples: DataFrame, polls: set, write) -> None:
+        """Let `write` add the samples of polls that the tables do not hold yet."""
+        missing = polls - self.ahead[tables]
+        if missing != polls:
+            wanted = self.spark.createDataFrame([(p,) for p in sorted(missing)], "polled_at timestamp_ntz")
+            samples = samples.join(wanted, "polled_at", "left_semi")
+        if missing:
+            # what the outputs still lack stays on record until they have it
+            write(samples, tables.next_version(), missing | self.ahead[tables])
+
     def __call__(self, markers: DataFrame, batch_id: int) -> None:
-        if self.out.has(batch_id):
-            return
         seen = self.out.read("polls").select("polled_at")
         new = (
             markers.groupBy("polled_at").agg(F.min("landed_at").alias("marked_at"))
             .join(seen, "polled_at", "left_anti")
         ).cache()
-        oldest, newest = new.agg(F.min("polled_at"), F.max("polled_at")).first()
-        if newest is None:
+        polls = {r["polled_at"] for r in new.select("polled_at").collect()}
+        if not polls:
             new.unpersist()
             return
+        oldest, newest, number = min(polls), max(polls), self.out.next_id()
         before = self.processed_until()
         # as literals the new polls' times reach the scan, which then skips the history
         listings = self.spark.read.schema(LISTINGS).parquet(self.listings_path).where(
@@ -103,21 +116,23 @@ class PollService:
         jobs = parse_listings(content, self.roster)
         # written once per micro-batch and read back, so the outputs below do not each
         # recompute it; a replayed attempt overwrites the same folder
-        staged = f"{self.staging}/batch_id={int(batch_id)}"
+        staged = f"{self.staging}/batch_id={number}"
         usage_samples(jobs, self.roster, self.clusters, new).write.mode("overwrite").parquet(staged)
         samples = self.spark.read.schema(SAMPLES).parquet(staged)
         outages = silent_clusters(content, new, self.clusters)
         as_of = max(newest, before) if before is not None else newest
         if self.tiers is not None:
-            self.tiers.refresh(samples, as_of, batch_id)
-        if self.daily is not None and not self.daily.has(batch_id):
+            self._add(self.tiers, samples, polls, lambda rows, version, added: self.tiers.refresh(rows, as_of, version, polls=added))
+        if self.daily is not None:
             kept = samples
             if before is not None:
                 kept = samples.where(F.col("polled_at") >= F.lit(before).cast("timestamp_ntz")
                                      - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS"))
-            merged = rollups.merge(self.daily.read("daily"), rollups.rollup_daily(kept))
-            self.daily.commit({"daily": merged}, batch_id, as_of)
-        self.out.append({"samples": samples, "outages": outages, "polls": new}, batch_id, as_of)
+            self._add(self.daily, kept, polls, lambda rows, version, added: self.daily.commit(
+                {"daily": rollups.merge(self.daily.read("daily"), rollups.rollup_daily(rows))}, version, as_of, added))
+        self.out.append({"samples": samples, "outages": outages, "polls": new}, number, as_of)
+        for ahead in self.ahead.values():
+            ahead -= polls
         remove_own(self.spark, staged)
         new.unpersist()
 

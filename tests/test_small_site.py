@@ -56,3 +56,27 @@ def test_untracked_names_and_coverage(spark, site):
 def test_late_file(spark, site):
     assert rows(audits.late_listings(spark, site), "polled_at", "chunk", "delay_s") == [(ELEVEN, "chunk-001", 3600)]
     assert rows(analytics.late_corrections(spark, site), "login", "polled_at", "qc", "rc") == [("Cy", ELEVEN, 1, 0)]
+
+
+def test_corrected_line_counts_once(spark):
+    """A line first shows an untracked user, then, delivered again, a tracked one."""
+    lines = listing_rows(TEN, [("s_1", "zed 64 R None")]) + listing_rows(TEN, [("s_1", "ann 8 R None")], landed_at=ELEVEN)
+    root = write_tables(spark, registry=[("s_1", "svc", "h1", "Slurm")], roster_lines=roster_rows("=Ann_Lee=", "ann", "=end="),
+                        polls=[(TEN, TEN)], listings=lines)
+    assert rows(usage.parse_listings(spark, root), "username") == []
+    assert rows(audits.untracked_usage(spark, root), "username", "running_cores") == [("zed", 64)]
+
+
+def test_queue_pressure_in_any_session_zone(spark):
+    """02:30 on that day exists in Toronto, but not in Berlin."""
+    polls = [ts("2024-03-31 02:30:00"), ts("2024-03-31 02:59:59"), ts("2024-03-31 03:00:00")]
+    lines = listing_rows(polls[0], [("s_1", "ann 8 R None"), ("s_1", "new 2 PD Priority"), ("s_1", "new 9 PD Dependency")])
+    root = write_tables(spark, registry=[("s_1", "svc", "h1", "Slurm")], roster_lines=roster_rows("=Ann_Lee=", "ann", "=end="),
+                        polls=[(t, t) for t in polls], listings=lines)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        found = rows(analytics.queue_pressure_hourly(spark, root), "hour", "polls", "answered", "queued_cores", "running_cores", "pressure")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [(ts("2024-03-31 02:00:00"), 2, 1, 2, 8, 0.25), (ts("2024-03-31 03:00:00"), 1, 0, 0, 0, None)]

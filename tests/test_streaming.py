@@ -87,7 +87,34 @@ def test_replayed_and_empty_batches_write_nothing(spark, tables, tmp_path):
     svc(spark.createDataFrame(MARKERS[1][1:], POLLS), 7)  # only a poll already processed
     svc(spark.createDataFrame([], POLLS), 8)              # nothing new at all
     assert (svc.out.commits().count(), svc.out.read("samples").count()) == before
-    assert not svc.out.has(7) and not svc.out.has(8)
+
+
+def test_new_checkpoint_goes_on_where_the_outputs_end(spark, tables, tmp_path):
+    markers, out = str(tmp_path / "markers"), str(tmp_path / "out")
+    tiers = ("latest", "daily", "monthly")
+    _land(spark, markers, MARKERS[0])
+    _land(spark, markers, MARKERS[1])
+    service.run(spark, markers, tables, out, str(tmp_path / "first"), tiers=tiers, files_per_batch=1)
+    _land(spark, markers, MARKERS[2])
+    again = service.run(spark, markers, tables, out, str(tmp_path / "second"), tiers=tiers, daily_sums=True)
+    assert again.out.read("samples").count() == 12 and _values(again.out.read("samples")) == _expected([P1, P2, P3])
+    assert {(r["login"], r["cluster"]): (r["rc"], r["pts"]) for r in again.tiers.read("monthly").collect()} == {
+        ("Ann Lee", "s1"): (8, 3), ("Bo Kim", "t1"): (12, 3), ("Ann Lee", "t1"): (0, 3), ("Bo Kim", "s1"): (0, 3)}
+
+
+def test_stop_between_tiers_and_outputs(spark, tables, tmp_path, monkeypatch):
+    """The tiers hold a poll that the outputs lack; the next start must not add it again, even if
+    its micro-batches are cut in another way."""
+    markers, out = str(tmp_path / "markers"), str(tmp_path / "out")
+    _land(spark, markers, MARKERS[0])
+    _land(spark, markers, MARKERS[1])
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
+        broken.setattr(service.AppendTables, "append", lambda *_: exec("raise OSError('stopped')"))
+        service.run(spark, markers, tables, out, str(tmp_path / "first"), tiers=("monthly",))
+    _land(spark, markers, MARKERS[2])
+    again = service.run(spark, markers, tables, out, str(tmp_path / "second"), tiers=("monthly",), files_per_batch=1)
+    assert _values(again.out.read("samples")) == _expected([P1, P2, P3])
+    assert {r["pts"] for r in again.tiers.read("monthly").collect()} == {3}
 
 
 def test_daily_sums_drop_samples_beyond_the_lateness_limit(spark, tmp_path):
