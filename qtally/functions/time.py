@@ -50,6 +50,12 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MINUTE", start, end)
 
 
+def wall_time_of(instant: Column, zone: str) -> Column:
+    """An instant as TIMESTAMP_NTZ by the clocks of a zone, whatever the session's time zone."""
+    since_epoch = F.make_dt_interval(secs=F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch)
+
+
 def wall_clock(instant: _dt.datetime = None, zone: str = "America/Toronto") -> _dt.datetime:
     """The wall-clock time of a zone at an instant (with a time zone; default: now). The
     time zones of the machine and of the session do not matter."""

@@ -27,17 +27,19 @@ def dimension(df: DataFrame, name: str) -> DataFrame:
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict = None):
+        """elsewhere: folders of those tables that do not lie in `root`, by name."""
         self.spark = spark
         self.root = root
+        self.elsewhere = elsewhere or {}
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.elsewhere.get(name, self.root), name)
         return spread(df, *_KEYS[name]) if name in _KEYS else df
 
     def at(self, polls: DataFrame) -> "Inputs":
         """The same inputs seen at some of the polls only."""
-        part = Inputs(self.spark, self.root)
+        part = Inputs(self.spark, self.root, self.elsewhere)
         part.clusters, part.roster, part.polls = self.clusters, self.roster, polls
         return part
 
