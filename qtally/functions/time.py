@@ -50,6 +50,13 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MINUTE", start, end)
 
 
+def elapsed_seconds(start: Column, end: Column, zone: str = "America/Toronto") -> Column:
+    """Real seconds between two wall-clock times of a zone, also over a change of its clocks. A
+    time that occurs twice is the earlier one."""
+    instant = lambda ts: F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
+    return seconds_between(instant(start), instant(end))
+
+
 def wall_time_of(instant: Column, zone: str) -> Column:
     """An instant as TIMESTAMP_NTZ by the clocks of a zone, whatever the session's time zone."""
     since_epoch = F.make_dt_interval(secs=F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000)

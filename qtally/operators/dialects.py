@@ -7,7 +7,7 @@ field, so all four dialects are parsed in a single projection with no Python per
 Adding a scheduler means adding a spec.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable, Optional
 
 from pyspark.sql import Column, DataFrame
@@ -78,15 +78,19 @@ DIALECTS = {
 }
 
 
-def _case(pick: Callable[[Dialect], Column], default: Column) -> Column:
+#: Listings in which every scheduler prints the job id first.
+JOB_DIALECTS = DIALECTS | {"Slurm": replace(DIALECTS["Slurm"], username=1, size=2, state=3, reason=4)}
+
+
+def _case(dialects: dict, pick: Callable[[Dialect], Column], default: Column) -> Column:
     expr = None
-    for d in DIALECTS.values():
+    for d in dialects.values():
         cond = F.col("dialect") == d.name
         expr = F.when(cond, pick(d)) if expr is None else expr.when(cond, pick(d))
     return expr.otherwise(default)
 
 
-def normalize_jobs(lines: DataFrame, legacy: bool = False) -> DataFrame:
+def normalize_jobs(lines: DataFrame, legacy: bool = False, dialects: dict = DIALECTS) -> DataFrame:
     """Parse lines (with a `dialect` column) into username, state, reason, units, cores
     and the three flags. Cores that do not fit in 64 bits count as 0. Exact mode tests the state field; legacy mode tests the whole
     line the way the original report scripts did, so flags may overlap."""
@@ -95,19 +99,19 @@ def normalize_jobs(lines: DataFrame, legacy: bool = False) -> DataFrame:
     reason = F.col("reason")
     line = F.col("line")
     parsed = computed_once(lines, _tokens=tokens(line)).withColumns({
-        "username": _case(lambda d: token(toks, d.username), F.lit("")),
-        "state": _case(lambda d: token(toks, d.state), F.lit("")),
-        "reason": _case(lambda d: token(toks, d.reason) if d.reason is not None else F.lit(""), F.lit("")),
+        "username": _case(dialects, lambda d: token(toks, d.username), F.lit("")),
+        "state": _case(dialects, lambda d: token(toks, d.state), F.lit("")),
+        "reason": _case(dialects, lambda d: token(toks, d.reason) if d.reason is not None else F.lit(""), F.lit("")),
         "n_tokens": F.size(toks),
-        "units": _case(lambda d: lenient_int(token(toks, d.size)), F.lit(0).cast("bigint")),
+        "units": _case(dialects, lambda d: lenient_int(token(toks, d.size)), F.lit(0).cast("bigint")),
     })
     run, que, hol = (
         ("legacy_running", "legacy_queued", "legacy_held") if legacy else ("running", "queued", "held")
     )
     return parsed.withColumns({
         "cores": F.coalesce(
-            F.try_multiply("units", _case(lambda d: F.lit(d.cores_per_unit), F.lit(1)).cast("bigint")), F.lit(0).cast("bigint")),
-        "running": _case(lambda d: getattr(d, run)(state, reason, line), F.lit(False)),
-        "queued": _case(lambda d: getattr(d, que)(state, reason, line), F.lit(False)),
-        "held": _case(lambda d: getattr(d, hol)(state, reason, line), F.lit(False)),
+            F.try_multiply("units", _case(dialects, lambda d: F.lit(d.cores_per_unit), F.lit(1)).cast("bigint")), F.lit(0).cast("bigint")),
+        "running": _case(dialects, lambda d: getattr(d, run)(state, reason, line), F.lit(False)),
+        "queued": _case(dialects, lambda d: getattr(d, que)(state, reason, line), F.lit(False)),
+        "held": _case(dialects, lambda d: getattr(d, hol)(state, reason, line), F.lit(False)),
     }).drop("_tokens")

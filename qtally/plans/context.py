@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qtally.operators.usage import parse_listings
 from qtally.sinks.tables import scratch_location, write_table
-from qtally.sources.listings import registered_lines
+from qtally.sources.listings import LINE_KEY, registered_lines
 from qtally.sources.registry import read_registry, require_clusters
 from qtally.sources.roster import read_roster
 from qtally.sources.tables import read_table, spread
 
-_KEYS = {"listings": ("polled_at", "cluster", "chunk", "pos"), "sample_log": ("line_id",),
+_KEYS = {"listings": LINE_KEY, "job_listings": LINE_KEY, "sample_log": ("line_id",),
          "tuple_log": ("line_id",), "reports": ("report_id",)}
 
 

@@ -34,6 +34,7 @@ TABLES = {
     "polls": POLLS,
     "roster_lines": ROSTER_LINES,
     "listings": LISTINGS,
+    "job_listings": LISTINGS,
     "reports": REPORTS,
     "sample_log": SAMPLE_LOG,
     "tuple_log": TUPLE_LOG,

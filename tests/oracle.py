@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("registry", "polls", "roster_lines", "listings", "reports", "sample_log", "tuple_log",
+TABLES = ("registry", "polls", "roster_lines", "listings", "job_listings", "reports", "sample_log", "tuple_log",
           "stored_daily", "stored_monthly")
 
 

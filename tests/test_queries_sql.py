@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_matches
 
-AREAS = ("usage", "audits", "analytics", "archive", "tiers")
+AREAS = ("usage", "audits", "analytics", "archive", "tiers", "jobs")
 
 
 def _cases():
