@@ -9,7 +9,8 @@ from qtally import MEASURES
 from qtally.functions.columns import display_name, month_start, sum_measures
 from qtally.functions.time import seconds_between
 from qtally.operators.audits import USERNAME_SHAPE, poll_sequence
-from qtally.operators.usage import flag_measures
+from qtally.operators.scan import decayed_sum
+from qtally.operators.usage import dense_grid, flag_measures
 from qtally.sources.listings import poll_times
 from qtally.sources.registry import alias_list, display_alias_list
 
@@ -221,3 +222,39 @@ def core_hours_monthly(samples: DataFrame, polls: DataFrame, max_gap_minutes: in
         .groupBy("login", "cluster", month_start(F.col("polled_at")).alias("month"))
         .agg(*[F.sum(F.col(c) * hours).alias(c + "_hours") for c in ("rc", "qc", "hc")])
     )
+
+
+def fair_share_daily(samples: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame, half_life_days: float) -> DataFrame:
+    """Each person's running cores at the last poll of every day, all earlier samples included
+    but halved for every half-life that they lie back, and the share of the cluster's total.
+
+    Samples are summed per day first, so that the running sum sees a row per person, cluster
+    and day. Time is wall-clock time."""
+    first = polls.agg(F.min("polled_at")).scalar()
+    half_lives = lambda start, end: seconds_between(start, end) / F.lit(half_life_days * 86_400.0)
+    days = poll_times(polls).groupBy(F.col("polled_at").cast("date").alias("d")).agg(F.max("polled_at").alias("until"))
+    usage = F.sum(F.col("rc") * F.pow(F.lit(0.5), half_lives(F.col("polled_at"), F.col("until"))))
+    used = samples.withColumn("d", F.col("polled_at").cast("date")).join(F.broadcast(days), "d").groupBy("login", "cluster", "d").agg(usage.alias("used"))
+    every_day = days.agg(F.sort_array(F.collect_list("d"))).scalar()
+    grid = dense_grid(
+        roster.select(display_name(F.col("person")).alias("login")).distinct(), roster.sparkSession.sparkContext.defaultParallelism,
+        cluster=display_alias_list(clusters), d=every_day).withColumn("used", F.lit(0.0))
+    daily = used.unionByName(grid).groupBy("login", "cluster", "d").agg(F.sum("used").alias("used"))
+    # one row a day, so the list of days stays small however long the listings are
+    dated = daily.join(F.broadcast(days), "d").withColumn("age", half_lives(first, F.col("until")))
+    total = F.sum("usage").over(Window.partitionBy("cluster", "d"))
+    return decayed_sum(dated, ["login", "cluster"], "age", "used", "usage").select(
+        "login", "cluster", "d", "usage", F.try_divide("usage", total).alias("share"))
+
+
+def unusual_hours(pressure: DataFrame, least_weeks: int = 5, times: float = 5.0) -> DataFrame:
+    """Hours in which a cluster's load per answered poll is further from the median of its hour
+    of the week than `times` the median distance. pressure: the rows of queue_pressure_hourly;
+    hours without an answer are no load and change no median."""
+    slot = Window.partitionBy("cluster", F.weekday("hour"), F.hour("hour"))
+    return (
+        pressure.where("answered > 0").select("cluster", "hour", (F.col("running_cores") / F.col("answered")).alias("load"))
+        .withColumn("weeks", F.count("*").over(slot)).withColumn("typical", F.median("load").over(slot))
+        .withColumn("away", F.abs(F.col("load") - F.col("typical"))).withColumn("spread", F.median("away").over(slot))
+        .withColumn("unusual", (F.col("weeks") >= least_weeks) & (F.col("away") > times * F.col("spread"))).drop("away")
+    )

@@ -54,3 +54,27 @@ def ordinal(df: DataFrame, order_col: str, block: Column, out_col: str = "seq")
         .withColumn(out_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop(_BLOCK, "_offset")
     )
+
+
+def decayed_sum(df: DataFrame, keys: list, at: str, value: str, out: str, block: int = 256) -> DataFrame:
+    """Add out: the sum of `value` over the rows of the same keys up to this one, each halved for
+    every unit that it lies back in `at`. Rows of one key must differ in `at`.
+
+    Within a block of `block` units, values are scaled up to the block's start and added up by
+    a window, which stays inside the range of a double. What earlier blocks leave behind is
+    one number each."""
+    half = lambda units: F.pow(F.lit(0.5), units)
+    inside = F.col(at) - F.col(_BLOCK) * block
+    in_order = Window.partitionBy(*keys).orderBy(at)
+    within = Window.partitionBy(*keys, _BLOCK).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
+    left = F.struct(F.col(_BLOCK).alias("block"), F.col("_own").alias("sum"))
+    earlier = F.aggregate("_left", F.lit(0.0), lambda total, b: total + b["sum"] * half((F.col(_BLOCK) - b["block"]) * block))
+    return (
+        # one exchange on the keys serves all three windows
+        df.repartition(*keys).withColumn(_BLOCK, F.floor(F.col(at) / block))
+        .withColumn("_own", F.sum(F.col(value) / half(inside)).over(within))
+        .withColumn("_last", F.lead(_BLOCK).over(in_order) != F.col(_BLOCK))
+        .withColumn("_left", F.collect_list(F.when(F.col("_last"), left)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn(out, (F.col("_own") + earlier) * half(inside))
+        .drop(_BLOCK, "_own", "_last", "_left")
+    )

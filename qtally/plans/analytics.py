@@ -8,8 +8,9 @@ from qtally.functions.columns import sum_measures
 from qtally.functions.time import as_column, hour_start
 from qtally.operators import analytics as an
 from qtally.operators import audits
+from qtally.operators.likeness import similar_names
 from qtally.operators.usage import parse_listings, person_facts
-from qtally.plans.context import Inputs, sparse
+from qtally.plans.context import Inputs, dimension, sparse
 from qtally.plans.tiers import merge_monthly
 from qtally.sources.listings import lines_by_marker, poll_markers, poll_times
 
@@ -140,3 +141,25 @@ def late_corrections(spark: SparkSession, root: str) -> DataFrame:
         sparse(i).unionByName(missed).groupBy("login", "cluster", "polled_at").agg(*sum_measures())
         .where(" or ".join(f"{m} != 0" for m in MEASURES))
     )
+
+
+def unusual_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a cluster's load is far from what is usual for that hour of the week."""
+    return an.unusual_hours(queue_pressure_hourly(spark, root))
+
+
+def fair_share_daily(spark: SparkSession, root: str, half_life_days: float = 7) -> DataFrame:
+    """Each person's recent share of a cluster, old usage fading with time."""
+    i = Inputs(spark, root)
+    return an.fair_share_daily(sparse(i), i.roster, i.clusters, i.polls, half_life_days)
+
+
+def suggest_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Likely owners of untracked usernames in the queues, by their likeness to tracked ones."""
+    i = Inputs(spark, root)
+    cores = audits.untracked_usage(i.lines, i.roster).groupBy("username").agg(F.sum("running_cores").alias("running_cores"))
+    unknown = dimension(cores, "untracked")
+    alike = similar_names(unknown.select(F.col("username").alias("name")), i.roster.select(F.col("username").alias("name")))
+    owners = i.roster.select(F.col("username").alias("match"), "person")
+    return alike.withColumnsRenamed({"name": "username", "other": "match"}).join(owners, "match").join(unknown, "username").select(
+        "username", "match", "person", "likeness", "running_cores")

@@ -92,3 +92,34 @@ FROM samples s JOIN spans USING (polled_at)
 WHERE rj + qj + hj > 0
 GROUP BY 1, 2, 3
 """
+
+QUEUE_PRESSURE_HOURLY_SQL = f"""WITH {REGISTRY_CTES}, {ROSTER_CTES}, {LINES_CTES},
+hours AS (SELECT date_trunc('hour', polled_at) AS hour, count(*) AS polls FROM poll_times GROUP BY 1),
+load AS (SELECT cluster, date_trunc('hour', polled_at) AS hour, count(DISTINCT polled_at) AS answered,
+           sum(CASE WHEN queued THEN cores ELSE 0 END) AS queued, sum(CASE WHEN running THEN cores ELSE 0 END) AS running
+         FROM classified GROUP BY 1, 2)
+SELECT c.cluster, h.hour, h.polls, coalesce(answered, 0) AS answered, CAST(coalesce(queued, 0) AS BIGINT) AS queued_cores,
+  CAST(coalesce(running, 0) AS BIGINT) AS running_cores, queued / nullif(running, 0) AS pressure
+FROM hours h CROSS JOIN clusters c LEFT JOIN load l ON l.cluster = c.cluster AND l.hour = h.hour
+"""
+
+UNUSUAL_HOURS_SQL = f"""WITH loads AS (
+  SELECT cluster, hour, running_cores / answered AS load, dayofweek(hour) AS day, hour(hour) AS h
+  FROM ({QUEUE_PRESSURE_HOURLY_SQL}) WHERE answered > 0),
+usual AS (SELECT cluster, day, h, count(*) AS weeks, median(load) AS typical FROM loads GROUP BY ALL),
+spreads AS (SELECT cluster, day, h, median(abs(load - typical)) AS spread FROM loads JOIN usual USING (cluster, day, h) GROUP BY ALL)
+SELECT cluster, hour, load, weeks, typical, spread, weeks >= 5 AND abs(load - typical) > 5 * spread AS unusual
+FROM loads JOIN usual USING (cluster, day, h) JOIN spreads USING (cluster, day, h)
+"""
+
+SUGGEST_OWNERS_SQL = f"""WITH {REGISTRY_CTES}, {ROSTER_CTES}, {LINES_CTES},
+unknown AS (SELECT username, CAST(coalesce(sum(cores) FILTER (running), 0) AS BIGINT) AS running_cores FROM classified
+  WHERE n_tokens >= 4 AND regexp_full_match(username, '[a-z][a-z0-9]*') AND username NOT IN (SELECT username FROM roster) GROUP BY 1),
+names AS (SELECT username FROM unknown UNION SELECT username FROM roster),
+groups AS (SELECT DISTINCT username, substr(username, i, 3) AS g FROM (SELECT username, unnest(range(1, length(username) - 1)) AS i FROM names)),
+sizes AS (SELECT username, count(*) AS n FROM groups GROUP BY 1),
+common AS (SELECT a.username, b.username AS match, count(*) AS n FROM groups a JOIN groups b USING (g) GROUP BY ALL)
+SELECT u.username, r.username AS match, r.person, c.n / (x.n + y.n - c.n) AS likeness, u.running_cores
+FROM common c JOIN unknown u ON u.username = c.username JOIN roster r ON r.username = c.match
+JOIN sizes x ON x.username = c.username JOIN sizes y ON y.username = c.match WHERE 2 * c.n >= x.n + y.n - c.n
+"""

@@ -1,17 +1,17 @@
 """Jobs over the archives (printed reports, ten-field and tuple logs) and the exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qtally.functions.time import as_column
-from qtally.operators import archive, rollups
-from qtally.plans.context import Inputs
+from qtally.operators import archive, quantiles, rollups
+from qtally.plans.context import Inputs, sparse
 from qtally.plans.tiers import rollup_of
 from qtally.plans.usage import samples
 from qtally.sinks.logs import sample_log_lines, tuple_log_lines, write_lines
 from qtally.sinks.tables import scratch_location, write_table, write_with_rejects
 from qtally.sources import logs
 from qtally.sources import reports as rep
-from pyspark.sql import functions as F
 
 
 def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -135,3 +135,21 @@ def export_tuple_log(spark: SparkSession, root: str, out: str = None) -> DataFra
     stored = write_table(lines, path + "/table")
     write_lines(stored, path + "/text")
     return stored
+
+
+def usage_summaries(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """One small summary per cluster and day of how many cores people run at a time, over all
+    history, written as a table from which `usage_quantiles` answers for any period."""
+    i = Inputs(spark, root)
+    running = _bag(_archived(i) + [archive.tagged(sparse(i), "listings")]).where("rc > 0")
+    return write_table(quantiles.daily_summaries(running, "rc"), out or scratch_location(spark, "usage_summaries"))
+
+
+def usage_quantiles(summaries: DataFrame, period: Column) -> DataFrame:
+    """Median, 95th and 99th percentile of a person's running cores per cluster and period."""
+    return quantiles.quantiles(summaries, period, p50=0.5, p95=0.95, p99=0.99)
+
+
+def usage_quantiles_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """How large a person's running load gets on each cluster per year, over all history."""
+    return usage_quantiles(usage_summaries(spark, root), F.year("d").alias("year"))
