@@ -147,6 +147,10 @@ class AppendTables:
         self.schemas = dict(schemas)
         self._log = VersionedTables(spark, f"{self.root}/_batches", {})
 
+    def data_path(self, name: str) -> str:
+        """The folder of a table, which also holds a batch that is not committed yet."""
+        return f"{self.root}/{name}"
+
     def has(self, batch_id: int) -> bool:
         return self._log.has(batch_id)
 
@@ -166,7 +170,7 @@ class AppendTables:
         if latest is None:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-        data = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        data = self.spark.read.schema(full).parquet(self.data_path(name))
         # only a micro-batch after the newest committed one can be half-written
         return data.where(F.col("batch_id") <= latest[0]).select(*schema.fieldNames())
 
@@ -175,6 +179,6 @@ class AppendTables:
             return False
         for name, df in frames.items():
             cols = self.schemas[name].fieldNames()
-            df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={int(batch_id)}")
+            df.select(*cols).write.mode("overwrite").parquet(f"{self.data_path(name)}/batch_id={int(batch_id)}")
         self._log.commit({}, batch_id, as_of)
         return True

@@ -50,6 +50,11 @@ def poll_stream(spark: SparkSession, markers_dir: str, files_per_batch: int = No
     return stream.parquet(markers_dir)
 
 
+def output_tables(spark: SparkSession, out_root: str) -> AppendTables:
+    """What the service writes: samples, outages and the polls that they cover."""
+    return AppendTables(spark, f"{out_root}/batches", {"samples": SAMPLES, "outages": OUTAGES, "polls": MARKERS})
+
+
 class PollService:
     """What one micro-batch does. Registry and roster are read once, when the service starts.
 
@@ -66,8 +71,7 @@ class PollService:
         self.clusters.count()
         self.roster.count()
         self.staging = f"{out_root}/staging"
-        self.out = AppendTables(spark, f"{out_root}/batches",
-                                {"samples": SAMPLES, "outages": OUTAGES, "polls": MARKERS})
+        self.out = output_tables(spark, out_root)
         self.tiers = Tiers(spark, f"{out_root}/tiers", list(tiers)) if tiers else None
         if self.tiers is not None:
             initial = {n: read_table(spark, tables_root, "stored_" + n)

@@ -6,7 +6,7 @@ import pytest
 
 from qtally import MEASURES
 from qtally.schemas import POLLS
-from qtally.streaming import service
+from qtally.streaming import daily_state, service
 from tests.builders import listing_rows, roster_rows, ts, write_tables
 
 P1, P2, P3 = ts("2024-03-09 23:30:00"), ts("2024-03-10 00:00:00"), ts("2024-03-10 03:00:00")
@@ -130,3 +130,22 @@ def test_daily_sums_drop_samples_beyond_the_lateness_limit(spark, tmp_path):
     svc = service.run(spark, markers, tables, out, ckpt, daily_sums=True, files_per_batch=1)  # two rounds
     daily = {(r["login"], r["d"]): (r["rc"], r["pts"]) for r in svc.daily.read("daily").collect()}
     assert daily == {("Ann Lee", P1.date()): (8, 1), ("Bo Kim", P1.date()): (0, 1)}
+
+
+def test_state_store_sums_equal_those_of_the_service(spark, tmp_path):
+    """Polls 32 days, 31 days and an hour, and 31 days behind the newest one land late, the first
+    two beyond the limit; the state is stopped and started again in between."""
+    newest = ts("2024-03-09 12:00:00")
+    late = [ts("2024-02-06 12:00:00"), ts("2024-02-07 11:00:00"), ts("2024-02-07 12:00:00")]
+    queue = [("s1", "USER CPUS ST REASON"), ("s1", "ann 8 R None")]
+    tables = write_tables(
+        spark, registry=REGISTRY[:1], roster_lines=ROSTER, listings=[row for p in (newest, P3, *late) for row in listing_rows(p, queue)])
+    markers, out = str(tmp_path / "markers"), str(tmp_path / "out")
+    for polls in ([newest], [late[0]], [late[1], late[2]], [P3]):
+        _land(spark, markers, [(p, P3) for p in polls])
+        svc = service.run(spark, markers, tables, out, str(tmp_path / "ckpt"), daily_sums=True)
+        if polls != [late[0]]:
+            state = daily_state.run(spark, out, str(tmp_path / "state"))
+    found = sorted(map(tuple, state.read("daily").collect()))
+    assert found == sorted(map(tuple, svc.daily.read("daily").collect()))
+    assert [(r[1], r[-2], r[-1]) for r in found if r[0] == "Ann Lee"] == [(8, late[2].date(), 1), (8, newest.date(), 1), (8, P3.date(), 1)]
