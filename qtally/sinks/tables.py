@@ -164,15 +164,17 @@ class AppendTables:
     def next_id(self) -> int:
         return self._log.next_version()
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, numbered: bool = False) -> DataFrame:
+        """All committed rows of a table, with the number of their batch as batch_id if asked."""
         schema = self.schemas[name]
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+        wanted = full if numbered else schema
         latest = self.latest()
         if latest is None:
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+            return self.spark.createDataFrame([], wanted)
         data = self.spark.read.schema(full).parquet(self.data_path(name))
         # only a micro-batch after the newest committed one can be half-written
-        return data.where(F.col("batch_id") <= latest[0]).select(*schema.fieldNames())
+        return data.where(F.col("batch_id") <= latest[0]).select(*wanted.fieldNames())
 
     def append(self, frames: dict, batch_id: int, as_of=None) -> bool:
         if self.has(batch_id):

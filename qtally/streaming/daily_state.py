@@ -10,7 +10,7 @@ Run it after the service, or between its rounds: samples of a round that is not
 left for later.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from qtally.functions.columns import sum_measures
 from qtally.operators.rollups import TIER_COLUMNS, TIER_KEY
 from qtally.schemas import SAMPLES, TIER
 from qtally.sinks.tables import VersionedTables
-from qtally.streaming.service import LATENESS_DAYS, output_tables
+from qtally.streaming.service import LATENESS_DAYS, in_time, output_tables
 
 _DAY = 86_400_000_000
 
@@ -30,14 +30,6 @@ def _as_instant(ts: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts))
 
 
-def _in_time(samples: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Samples of complete rounds that were at most LATENESS_DAYS behind the newest poll of the
-    rounds before. A watermark alone would judge by the end of the sample's day."""
-    before = F.lag("as_of").over(Window.orderBy("version"))  # a row a round
-    limits = rounds.select(F.col("version").alias("batch_id"), (before - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")).alias("limit"))
-    return samples.join(F.broadcast(limits), "batch_id").where("limit is null or polled_at >= limit")
-
-
 def run(spark: SparkSession, out_root: str, checkpoint: str, files_per_batch: int = None) -> VersionedTables:
     """Add what the service has written to `out_root` since the last run, and return the
     table `daily`, in which every (login, cluster, d) has its sums and number of samples."""
@@ -48,7 +40,7 @@ def run(spark: SparkSession, out_root: str, checkpoint: str, files_per_batch: in
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
     days = (
-        _in_time(stream.parquet(outputs.data_path("samples")), outputs.commits())
+        in_time(stream.parquet(outputs.data_path("samples")), outputs.commits())
         .withColumn("at", _as_instant(F.col("polled_at"))).withWatermark("at", f"{LATENESS_DAYS} days")
         .groupBy(F.window("at", "1 day").alias("day"), "login", "cluster").agg(*sum_measures(), F.count("*").alias("pts"))
         .select("login", *MEASURES, "cluster", F.date_from_unix_date((F.unix_micros("day.start") / _DAY).cast("int")).alias("d"), "pts")

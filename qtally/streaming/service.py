@@ -13,7 +13,7 @@ again later are ignored. Its content is what landed at or before that first mark
 a poll's result does not depend on when the job runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,23 @@ def output_tables(spark: SparkSession, out_root: str) -> AppendTables:
     return AppendTables(spark, f"{out_root}/batches", {"samples": SAMPLES, "outages": OUTAGES, "polls": MARKERS})
 
 
+def tier_tables(spark: SparkSession, out_root: str, names: list) -> Tiers:
+    return Tiers(spark, f"{out_root}/tiers", names)
+
+
+def daily_table(spark: SparkSession, out_root: str) -> VersionedTables:
+    return VersionedTables(spark, f"{out_root}/daily_sums", {"daily": TIER})
+
+
+def in_time(rows: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Polls or samples of complete rounds that were at most LATENESS_DAYS behind the newest poll of the
+    rounds before. rows have the number of their round as batch_id. A watermark alone would
+    judge by the end of a sample's day."""
+    before = F.lag("as_of").over(Window.orderBy("version"))  # a row a round
+    limits = rounds.select(F.col("version").alias("batch_id"), (before - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")).alias("limit"))
+    return rows.join(F.broadcast(limits), "batch_id").where("limit is null or polled_at >= limit")
+
+
 class PollService:
     """What one micro-batch does. Registry and roster are read once, when the service starts.
 
@@ -72,12 +89,12 @@ class PollService:
         self.roster.count()
         self.staging = f"{out_root}/staging"
         self.out = output_tables(spark, out_root)
-        self.tiers = Tiers(spark, f"{out_root}/tiers", list(tiers)) if tiers else None
+        self.tiers = tier_tables(spark, out_root, list(tiers)) if tiers else None
         if self.tiers is not None:
             initial = {n: read_table(spark, tables_root, "stored_" + n)
                        for n in ("daily", "monthly") if n in tiers}
             self.tiers.create_if_absent(initial)
-        self.daily = VersionedTables(spark, f"{out_root}/daily_sums", {"daily": TIER}) if daily_sums else None
+        self.daily = daily_table(spark, out_root) if daily_sums else None
         if self.daily is not None:
             self.daily.create_if_absent()
         # tiers and sums are written before the outputs, so a stop may leave them ahead

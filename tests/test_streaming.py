@@ -5,8 +5,9 @@ after their poll's marker, a replayed batch and a batch without new polls."""
 import pytest
 
 from qtally import MEASURES
+from qtally.schemas import LISTINGS as LISTED
 from qtally.schemas import POLLS
-from qtally.streaming import daily_state, service
+from qtally.streaming import corrections, daily_state, service
 from tests.builders import listing_rows, roster_rows, ts, write_tables
 
 P1, P2, P3 = ts("2024-03-09 23:30:00"), ts("2024-03-10 00:00:00"), ts("2024-03-10 03:00:00")
@@ -149,3 +150,30 @@ def test_state_store_sums_equal_those_of_the_service(spark, tmp_path):
     found = sorted(map(tuple, state.read("daily").collect()))
     assert found == sorted(map(tuple, svc.daily.read("daily").collect()))
     assert [(r[1], r[-2], r[-1]) for r in found if r[0] == "Ann Lee"] == [(8, late[2].date(), 1), (8, newest.date(), 1), (8, P3.date(), 1)]
+
+
+def test_late_files_are_added_once(spark, tmp_path, monkeypatch):
+    """The late file of P2 goes in, then one of P1 that comes after a first correction; repeated
+    runs, a run that stops and a file that comes again unchanged add nothing."""
+    tables = write_tables(spark, registry=REGISTRY, roster_lines=ROSTER, listings=LISTINGS)
+    markers, out = str(tmp_path / "markers"), str(tmp_path / "out")
+    land = lambda rows: spark.createDataFrame(rows, LISTED).coalesce(1).write.mode("append").parquet(f"{tables}/listings.parquet")
+    cores = lambda found: {(r["grain"], r["login"], r["d"].day): (r["rc"], r["rj"], r["pts"]) for r in found.collect() if r["rc"]}
+    for polls in MARKERS[:2]:
+        _land(spark, markers, polls)
+    service.run(spark, markers, tables, out, str(tmp_path / "ckpt"), tiers=("monthly",), daily_sums=True)
+    first = {("day", "Ann Lee", 9): (8, 1, 1), ("day", "Bo Kim", 9): (12, 1, 1), ("day", "Bo Kim", 10): (6, 1, 1),
+             ("month", "Ann Lee", 1): (8, 1, 2), ("month", "Bo Kim", 1): (18, 2, 2)}
+    assert cores(corrections.correct_tiers(spark, tables, out)) == first
+    land([(*row[:5], P3) for row in LISTINGS if row[0] == P1])  # all of P1 again
+    assert cores(corrections.correct_tiers(spark, tables, out)) == first
+
+    land(listing_rows(P1, [("s1", "ann 100 R None")], "chunk-001", landed_at=P3))
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
+        broken.setattr(corrections.VersionedTables, "commit", lambda *_: exec("raise OSError('stopped')"))
+        corrections.correct_tiers(spark, tables, out)
+    _land(spark, markers, MARKERS[2])
+    service.run(spark, markers, tables, out, str(tmp_path / "ckpt"), tiers=("monthly",), daily_sums=True)
+    second = first | {("day", "Ann Lee", 9): (108, 2, 1), ("day", "Bo Kim", 10): (6, 1, 2), ("month", "Ann Lee", 1): (108, 2, 3), ("month", "Bo Kim", 1): (18, 2, 3)}
+    for _ in range(2):
+        assert cores(corrections.correct_tiers(spark, tables, out)) == second
