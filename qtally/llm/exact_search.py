@@ -104,8 +104,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): for every query the k rows of `vectors` with the
     highest inner product, equal scores by smaller id; all rows if there are fewer.
 
-    Both tables have vec_id and vector, an array of whole numbers as doubles, of one
-    length. Scores are exact below 2 ** 53. A query's own row is no candidate. Rows with a
+    Both tables have vec_id and vector, an array of whole numbers as doubles, all of one
+    length; others raise an error. Scores are exact below 2 ** 53. A query's own row is no candidate. Rows with a
     null id or a vector that is not `usable` take no part; a repeated query id counts once,
     repeated candidates each.
 
@@ -115,7 +115,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors = vectors.where(good).select(F.col("vec_id").cast("long"), "vector")
     queries = staged(queries.where(good).groupBy(F.col("vec_id").cast("long")).agg(F.min("vector").alias("vector")), "queries")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    bound = (vectors.agg(F.max(norm)).first()[0] or 0.0) * (queries.agg(F.max(norm)).first()[0] or 0.0)
+    sizes = [table.agg(F.max(norm), F.min(F.size("vector")), F.max(F.size("vector"))).first() for table in (vectors, queries)]
+    if len({length for _, *lengths in sizes for length in lengths if length is not None}) > 1:
+        raise ValueError("the vectors are not all of one length")
+    bound = (sizes[0][0] or 0.0) * (sizes[1][0] or 0.0)
     n_blocks = -(-queries.count() // QUERY_BLOCK)
     context, found = vectors.sparkSession.sparkContext, []
     for i in range(n_blocks):

@@ -143,14 +143,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     The document with the smallest id keeps its lines, however often it repeats them.
     Null text becomes one empty line. Rows without an id count as one last document, and
-    rows with the same id as one document too."""
+    rows with the same id as one document too. A column of docs that is called like a count
+    stays as it is, and that count is left out."""
     dropped = staged(repeated_lines(docs), "dropped_lines").groupBy("doc", "version").agg(F.collect_set("line").alias("__dropped"))
     lines, n_dropped = F.split("text", "\n"), F.coalesce(F.size("__dropped"), F.lit(0)).cast("long")
     kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__dropped"))
+    taken = {name.lower() for name in docs.columns}
+    counts = {name: n for name, n in (("n_lines", F.size(lines).cast("long")), ("n_dropped", n_dropped)) if name not in taken}
     return (
         join_documents(docs, dropped, "left")
         .withColumn("text", F.coalesce("text", F.lit("")))
-        .withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": n_dropped, "__lines": F.when(n_dropped > 0, lines)})
+        .withColumns(counts | {"__lines": F.when(n_dropped > 0, lines)})
         .withColumn("text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(
             F.array_join(F.transform(kept, lambda i: F.get("__lines", i)), "\n")))
         .drop("__lines", "__dropped")

@@ -87,8 +87,10 @@ def fingerprint(text: str) -> int:
     # sums of 255 bits fit in a byte, which is the quick way to add up columns of bits
     padded = np.zeros(-(-len(hashes) // 255) * 255, "<u8")
     padded[: len(hashes)] = hashes
-    bits = np.unpackbits(padded.view(np.uint8), bitorder="little").reshape(-1, 255, 64)
-    ones = bits.sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
+    ones = np.zeros(64, np.int64)
+    for i in range(0, len(padded), 255 * 256):  # a bit takes a byte here, so a few at a time
+        bits = np.unpackbits(padded[i:i + 255 * 256].view(np.uint8), bitorder="little").reshape(-1, 255, 64)
+        ones += bits.sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from qtally.llm import line_dedup, passage_dedup, simhash
@@ -142,3 +143,17 @@ def test_empty_tables(spark):
     for result in (passage_dedup.remove_repeated_passages(empty), line_dedup.drop_repeated_lines(empty),
                    simhash.near_duplicate_groups(empty), simhash.unique_documents(empty)):
         assert result.count() == 0
+
+
+def test_columns_called_like_counts_stay(spark):
+    docs = spark.createDataFrame([(1, "a line of text", 7), (2, "a line of text\nb", 8)], "doc_id long, text string, N_lines int")
+    assert sorted(map(tuple, line_dedup.drop_repeated_lines(docs).collect())) == [(1, "a line of text", 7, 0), (2, "b", 8, 1)]
+
+
+def test_fingerprint_of_a_long_text_is_that_of_its_parts():
+    """More shingles than are added up at a time."""
+    text = " ".join(f"w{i % 70_001}" for i in range(200_000))
+    words = text.split()
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)], np.uint64)
+    wanted = sum(1 << b for b in range(64) if 2 * np.count_nonzero(hashes >> np.uint64(b) & np.uint64(1)) > len(hashes))
+    assert simhash.fingerprint(text) % 2**64 == wanted

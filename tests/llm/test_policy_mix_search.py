@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from qtally.llm import exact_search, source_mix, url_policy
@@ -68,3 +69,9 @@ def test_search_matches_brute_force_with_many_ties(spark, monkeypatch):
         some = vectors.where(f"vec_id < {n} or vec_id is null or vec_id >= 900")
         assert sorted(map(tuple, exact_search.top_k(some, some.where("vec_id % 20 = 0"), k).collect())) == expected
     assert exact_search.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+def test_vectors_of_several_lengths_are_refused(spark):
+    vectors = spark.createDataFrame([(1, [1.0] * 3), (2, [1.0] * 5), (20, [1.0] * 4)], "vec_id long, vector array<double>")
+    with pytest.raises(ValueError, match="one length"):
+        exact_search.top_k(vectors, vectors.where("vec_id = 20"), 2)
