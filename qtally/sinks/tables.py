@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new folder for one run's outputs: under `spark.checkpoint.dir`, or under the
-    warehouse folder where that setting is absent. Every executor shares both."""
+    warehouse folder where that setting is absent. All executors must share that folder; Spark's
+    default warehouse is a local one, so on a cluster one of the two has to be set."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/qtally/{name}/{uuid.uuid4().hex}"
 
