@@ -3,13 +3,13 @@
 from qtally.plans.usage_sql import LINES_CTES, REGISTRY_CTES
 
 # Slurm has the job id first here; the other dialects have it first everywhere
-_LINES = (
+JOB_LINES_CTES = (
     LINES_CTES[:LINES_CTES.index("jobs AS (")].rstrip(", \n")
     .replace("FROM listings", "FROM job_listings").replace("THEN t[1] ELSE t[2]", "THEN t[2] ELSE t[2]")
     .replace("coalesce(t[3], '') AS state", "coalesce(CASE WHEN dialect = 'Slurm' THEN t[4] ELSE t[3] END, '') AS state, coalesce(t[1], '') AS job_id")
     .replace("coalesce(t[4], '') ELSE ''", "coalesce(t[5], '') ELSE ''").replace("THEN t[2] ELSE t[4]", "THEN t[3] ELSE t[4]"))
 
-_HISTORY = f"""{REGISTRY_CTES}, {_LINES},
+_HISTORY = f"""{REGISTRY_CTES}, {JOB_LINES_CTES},
 answered AS (SELECT cluster, polled_at, lead(polled_at) OVER w AS next_at, first_value(polled_at) OVER w AS first_poll
              FROM (SELECT DISTINCT cluster, polled_at FROM lines) WINDOW w AS (PARTITION BY cluster ORDER BY polled_at)),
 seen AS (SELECT cluster, job_id, min(username ORDER BY username) AS username, polled_at, max(cores) AS cores, bool_or(running) AS running
