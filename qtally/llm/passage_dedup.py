@@ -16,16 +16,16 @@ WINDOW = 50
 #: window's words alone, so that equal windows have the same one.
 ANCHOR = 16
 
-#: Odd factors by which a word's place counts in the hash of a sequence.
-FACTORS = np.random.default_rng(50).integers(0, 2**63, WINDOW, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Odd factors by which a word's place counts in the hash of a sequence, for either half of it.
+FACTORS = np.random.default_rng(50).integers(0, 2**63, (2, WINDOW), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _sequences(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash for each sequence of `length` words, given a hash for each word."""
+def _sequences(words: np.ndarray, length: int, half: int = 0) -> np.ndarray:
+    """Half a hash for each sequence of `length` words, given that half of each word's hash."""
     n = len(words) - length + 1
     total = np.zeros(n, np.uint64)
     for i in range(length):
-        total += words[i:i + n] * FACTORS[i]
+        total += words[i:i + n] * FACTORS[half, i]
     return total ^ total >> np.uint64(32)
 
 
@@ -38,8 +38,10 @@ def _extremes(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
 
 
 def word_hashes(text: str) -> np.ndarray:
-    words = text.encode().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    """Two rows, the halves of a hash of 128 bits for each word. Within a document the
+    first half tells windows apart; those of a whole corpus are so many that it takes both."""
+    hashes = b"".join(map(xxhash.xxh3_128_digest, text.encode().split()))
+    return np.ascontiguousarray(np.frombuffer(hashes, "<u8").reshape(-1, 2).T)
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +57,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.empty(0, np.uint64)] * len(batch)
         for i, text in enumerate(batch["text"].to_pylist()):
-            if len(words := word_hashes(text)) >= WINDOW:
+            if len(words := word_hashes(text)[0]) >= WINDOW:
                 hashes, chosen = anchors(words)
                 found[i] = np.unique(hashes[chosen])
         row = pa.array(np.repeat(np.arange(len(batch)), list(map(len, found))))
@@ -68,16 +70,17 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, text in enumerate(batch["text"].to_pylist()):
             words = word_hashes(text)
-            shared = np.isin(_sequences(words, ANCHOR), batch["anchors"][i].values.to_numpy().view(np.uint64))
-            windows = np.unique(_sequences(words, WINDOW)[_extremes(shared, width, np.maximum)])
+            shared = np.isin(_sequences(words[0], ANCHOR), batch["anchors"][i].values.to_numpy().view(np.uint64))
+            chosen = _extremes(shared, width, np.maximum)
+            windows, at = np.unique(_sequences(words[0], WINDOW)[chosen], return_index=True)
             yield pa.record_batch({
                 "doc": np.full(len(windows), batch["doc"][i].as_py()), "version": np.full(len(windows), batch["version"][i].as_py()),
-                "window": windows.view(np.int64)})
+                "window": windows.view(np.int64), "check": _sequences(words[1], WINDOW, 1)[chosen][at].view(np.int64)})
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc, version, windows): for each text of (doc_id, text) the hashes of all windows
-    that a document with a smaller id has too.
+    """(doc, version, windows): for each text of (doc_id, text) the first halves of the hashes of
+    all windows that a document with a smaller id has too.
 
     Two documents with a window in common have its anchor in common. So anchors, about one
     in eighteen words, are counted first, and windows are only compared around those
@@ -88,9 +91,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shared = found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     lists = staged(found.join(shared, "anchor").groupBy("doc", "version").agg(F.collect_set("anchor").alias("anchors")), "anchor_lists")
     windows = staged(texts.join(lists, ["doc", "version"]).mapInArrow(
-        _window_rows, "doc long, version long, window long"), "windows")
-    firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return windows.join(firsts, "window").where("doc > first").groupBy("doc", "version").agg(F.collect_list("window").alias("windows"))
+        _window_rows, "doc long, version long, window long, check long"), "windows")
+    firsts = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return windows.join(firsts, ["window", "check"]).where("doc > first").groupBy("doc", "version").agg(F.collect_list("window").alias("windows"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +104,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(words))
             if repeated.is_valid:
                 edges = np.zeros(len(words) + 1, np.int32)
-                at = np.flatnonzero(np.isin(_sequences(word_hashes(text), WINDOW), repeated.values.to_numpy().view(np.uint64)))
+                at = np.flatnonzero(np.isin(_sequences(word_hashes(text)[0], WINDOW), repeated.values.to_numpy().view(np.uint64)))
                 edges[at] += 1
                 edges[at + WINDOW] -= 1
                 stays = np.cumsum(edges[:-1]) == 0

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -157,3 +158,14 @@ def test_fingerprint_of_a_long_text_is_that_of_its_parts():
     hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)], np.uint64)
     wanted = sum(1 << b for b in range(64) if 2 * np.count_nonzero(hashes >> np.uint64(b) & np.uint64(1)) > len(hashes))
     assert simhash.fingerprint(text) % 2**64 == wanted
+
+
+def test_windows_that_share_half_a_hash_are_different(spark, monkeypatch):
+    """With a first half that is the same for all words, only the second half tells windows apart."""
+    whole = passage_dedup.word_hashes("a b a")
+    assert whole.shape == (2, 3) and (whole[:, 0] == whole[:, 2]).all() and (whole[:, 0] != whole[:, 1]).all()
+    batch = lambda text: pa.record_batch({"doc": [1], "version": [1], "text": [text], "anchors": pa.array([[int(same)]], pa.list_(pa.int64()))})
+    monkeypatch.setattr(passage_dedup, "word_hashes", lambda text: np.vstack([np.ones(60, np.uint64), whole[1, :1].repeat(60) + np.uint64(len(text))]))
+    same = passage_dedup._sequences(np.ones(60, np.uint64), passage_dedup.ANCHOR).view(np.int64)[0]
+    one, two = (next(passage_dedup._window_rows([batch(text)])).to_pylist()[0] for text in ("x", "xy"))
+    assert one["window"] == two["window"] and one["check"] != two["check"]
