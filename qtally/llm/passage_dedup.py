@@ -39,7 +39,7 @@ def _extremes(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
 
 def word_hashes(text: str) -> np.ndarray:
     """Two rows, the halves of a hash of 128 bits for each word. Within a document the
-    first half tells windows apart; those of a whole corpus are so many that it takes both."""
+    first half tells windows apart; those of a whole corpus are so many that it takes more."""
     hashes = b"".join(map(xxhash.xxh3_128_digest, text.encode().split()))
     return np.ascontiguousarray(np.frombuffer(hashes, "<u8").reshape(-1, 2).T)
 
@@ -65,7 +65,8 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each different window that has an anchor out of the document's list."""
+    """A row for each different window that has an anchor out of the document's list. `window` and
+    `check` hold 96 bits of its hash: of 10^12 different windows, two agree once in 100,000 corpora."""
     width = WINDOW - ANCHOR + 1
     for batch in batches:
         for i, text in enumerate(batch["text"].to_pylist()):
@@ -75,7 +76,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows, at = np.unique(_sequences(words[0], WINDOW)[chosen], return_index=True)
             yield pa.record_batch({
                 "doc": np.full(len(windows), batch["doc"][i].as_py()), "version": np.full(len(windows), batch["version"][i].as_py()),
-                "window": windows.view(np.int64), "check": _sequences(words[1], WINDOW, 1)[chosen][at].view(np.int64)})
+                "window": windows.view(np.int64), "check": (_sequences(words[1], WINDOW, 1)[chosen][at] >> np.uint64(32)).astype(np.uint32).view(np.int32)})
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shared = found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     lists = staged(found.join(shared, "anchor").groupBy("doc", "version").agg(F.collect_set("anchor").alias("anchors")), "anchor_lists")
     windows = staged(texts.join(lists, ["doc", "version"]).mapInArrow(
-        _window_rows, "doc long, version long, window long, check long"), "windows")
+        _window_rows, "doc long, version long, window long, check int"), "windows")
     firsts = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     return windows.join(firsts, ["window", "check"]).where("doc > first").groupBy("doc", "version").agg(F.collect_list("window").alias("windows"))
 
