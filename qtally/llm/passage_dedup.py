@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qtally.llm.common import doc_id, identified, staged
+from qtally.sinks.tables import remove_own, scratch_location, write_table
 
 #: A passage is a window of so many consecutive words.
 WINDOW = 50
@@ -87,12 +88,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     in eighteen words, are counted first, and windows are only compared around those
     that several documents have. A passage that very many documents share is aggregated
     and joined, never gathered in one place."""
-    texts = identified(docs)
-    found = staged(texts.mapInArrow(_anchor_rows, "doc long, version long, anchor long"), "anchors")
+    spark, texts = docs.sparkSession, identified(docs)
+    folder = scratch_location(spark, "llm/anchors")  # not needed any more once the windows are written
+    found = write_table(texts.mapInArrow(_anchor_rows, "doc long, version long, anchor long"), f"{folder}/all")
     shared = found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    lists = staged(found.join(shared, "anchor").groupBy("doc", "version").agg(F.collect_set("anchor").alias("anchors")), "anchor_lists")
+    lists = write_table(found.join(shared, "anchor").groupBy("doc", "version").agg(F.collect_set("anchor").alias("anchors")), f"{folder}/lists")
     windows = staged(texts.join(lists, ["doc", "version"]).mapInArrow(
         _window_rows, "doc long, version long, window long, check int"), "windows")
+    remove_own(spark, folder)
     firsts = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     return windows.join(firsts, ["window", "check"]).where("doc > first").groupBy("doc", "version").agg(F.collect_list("window").alias("windows"))
 
