@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qtally.functions.columns import tokens
+from qtally.sinks.tables import scratch_location, write_table
 
 _TOK, _SUB = "_match_token", "_match_sub"
 
@@ -34,22 +35,29 @@ def _lengths(names: DataFrame, name_col: str) -> list:
     return sorted(r[0] for r in names.select(F.length(name_col)).distinct().collect())
 
 
-def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame, name_col: str) -> DataFrame:
+def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame, name_col: str,
+                    words_of: DataFrame = None) -> DataFrame:
     """Rows of texts paired with every distinct name occurring in text_col, once per
     (key, name). key identifies a text row; the result has the columns of texts plus
-    name_col."""
+    name_col.
+
+    The tokens with names in them are written to a table first. They are few, so the planner
+    can send them to the texts instead of shuffling every token of every text. words_of may
+    hold the same texts, or more, in a form that is cheaper to read."""
     names = names.select(name_col).where(F.length(name_col) > 0).distinct()
     has_space = F.col(name_col).rlike(r"\s")
     plain, spaced = names.where(~has_space), names.where(has_space)
 
     by_token = texts.withColumn(_TOK, F.explode(F.array_distinct(tokens(F.col(text_col)))))
+    words = texts if words_of is None else words_of
     token_hits = (
-        by_token.select(_TOK).distinct()
+        words.select(F.explode(F.array_distinct(tokens(F.col(text_col)))).alias(_TOK)).distinct()
         .select(_TOK, F.explode(substrings(F.col(_TOK), _lengths(plain, name_col))).alias(_SUB))
         .join(plain, F.col(_SUB) == F.col(name_col))
         .select(_TOK, name_col)
         .distinct()
     )
+    token_hits = write_table(token_hits.hint("rebalance"), scratch_location(texts.sparkSession, "matched_tokens"))
     found = by_token.join(token_hits, _TOK).drop(_TOK)
 
     spaced_lengths = _lengths(spaced, name_col)
