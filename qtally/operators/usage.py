@@ -2,10 +2,10 @@
 
 Plan shape (exact mode): scan listings -> semi-join completed polls and join the
 registry (both broadcast by size) -> tokenize and classify in one projection ->
-mark tracked usernames -> drop copies (shuffle on the line key) -> partial aggregate ->
-shuffle on the output key -> final aggregate. The zero rows for idle users and silent
-clusters are generated from the dimension lists and folded into the same aggregate,
-so the fill costs no extra join.
+mark tracked usernames -> drop copies (shuffle on the line key) -> sums per username and
+poll -> one row per username and cluster with its polls in an array. The zero rows for idle
+users and silent clusters far outnumber the others, so they are generated last, in the task
+that holds the username's sums: they are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from qtally import MEASURES
 from qtally.functions.columns import display_name, sum_measures, zero_measures
 from qtally.operators.dialects import normalize_jobs
 from qtally.operators.matching import contained_names
+from qtally.sinks.tables import scratch_location, write_table
 from qtally.sources.listings import LINE_KEY, once
 from qtally.sources.registry import alias_list, display_alias_list
 
@@ -25,6 +26,7 @@ PARSED_COLUMNS = [
 USER_KEY = ["polled_at", "cluster", "username"]
 SAMPLE_KEY = ["login", "cluster", "polled_at"]
 SAMPLE_COLUMNS = ["login", *MEASURES, "cluster", "polled_at"]
+ANY_USAGE = " or ".join(f"{m} != 0" for m in MEASURES)
 
 
 def poll_list(polls: DataFrame) -> Column:
@@ -70,22 +72,46 @@ def _spread(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def with_busy_polls(sums: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each distinct row of groups with `busy`, an array of the polls at which sums has usage
+    for it. sums: the columns of groups, polled_at and the measures, few rows per poll."""
+    keys = groups.columns
+    unused = groups.select("*", F.lit(None).cast("timestamp_ntz").alias("polled_at"), *zero_measures())
+    # a given number of partitions is kept, however small they are: many rows will come from each
+    dealt = sums.select(*unused.columns).unionByName(unused).repartition(4 * _spread(sums), *keys)
+    used = F.when(F.col("polled_at").isNotNull(), F.struct("polled_at", *MEASURES))
+    return dealt.groupBy(*keys, "polled_at").agg(*sum_measures()).groupBy(*keys).agg(F.collect_list(used).alias("busy"))
+
+
+def at_every_poll(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    """Rows with busy polls, repeated for every poll: with their usage there, or with zeros."""
+    zeros = F.transform("idle", lambda poll: F.struct(poll.alias("polled_at"), *zero_measures()))
+    return rows.withColumn("idle", F.array_except(poll_list(polls), F.col("busy.polled_at"))).select(
+        *(c for c in rows.columns if c != "busy"), F.inline(F.concat("busy", zeros)))
+
+
+def user_sums(jobs: DataFrame) -> DataFrame:
+    """Usage per username, cluster and poll where there is any."""
+    return jobs.select(*USER_KEY, *flag_measures()).groupBy(*USER_KEY).agg(*sum_measures())
+
+
+def user_groups(roster: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Every tracked username on every valid cluster."""
+    return roster.select("username", F.explode(alias_list(clusters)).alias("cluster"))
+
+
 def usage_by_user(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
     """Cores and jobs running, queued and held per (poll, valid cluster, tracked username),
     zeros included: polls x clusters x usernames rows."""
-    facts = jobs.select(*USER_KEY, *flag_measures())
-    grid = dense_grid(
-        roster.select("username"), _spread(jobs), cluster=alias_list(clusters), polled_at=poll_list(polls)
-    ).select(*USER_KEY, *zero_measures())
-    return facts.unionByName(grid).groupBy(*USER_KEY).agg(*sum_measures())
+    busy = with_busy_polls(user_sums(jobs), user_groups(roster, clusters))
+    return at_every_poll(busy, polls).select(*USER_KEY, *MEASURES)
 
 
 def person_facts(jobs: DataFrame, roster: DataFrame) -> DataFrame:
     """Job measures keyed by display login, display cluster and poll, before any fill.
     Rows exist only where a tracked job was seen. They are summed per username first, so
     that a username with very many jobs is a few rows when it meets the roster."""
-    sums = jobs.select(*USER_KEY, *flag_measures()).groupBy(*USER_KEY).agg(*sum_measures())
-    return sums.join(roster, "username").select(
+    return user_sums(jobs).join(roster, "username").select(
         display_name(F.col("person")).alias("login"),
         display_name(F.col("cluster")).alias("cluster"),
         "polled_at",
@@ -93,27 +119,36 @@ def person_facts(jobs: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def person_grid(roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
-    """One zero row per (login, display cluster, poll)."""
-    logins = roster.select(display_name(F.col("person")).alias("login")).distinct()
-    return dense_grid(
-        logins, _spread(roster), cluster=display_alias_list(clusters), polled_at=poll_list(polls)
-    ).select("login", *zero_measures(), "cluster", "polled_at")
+def fill_samples(facts: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
+    """Sum facts to one row per (login, display cluster, poll), zeros where there are none."""
+    people = roster.select(
+        display_name(F.col("person")).alias("login"), F.explode(display_alias_list(clusters)).alias("cluster"))
+    return at_every_poll(with_busy_polls(facts, people), polls).select(*SAMPLE_COLUMNS)
 
 
-def fill_samples(facts: DataFrame, grid: DataFrame) -> DataFrame:
-    """Sum facts into the grid: one row per (login, cluster, poll), nothing null."""
-    return (
-        facts.select(*SAMPLE_COLUMNS).unionByName(grid.select(*SAMPLE_COLUMNS))
-        .groupBy(*SAMPLE_KEY).agg(*sum_measures())
-        .select(*SAMPLE_COLUMNS)
-    )
+def samples_by_poll(facts: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
+    """The rows of fill_samples with all samples of a poll in one partition, so that grouping by
+    poll shuffles nothing more. Each (poll, cluster) gets its idle people from the list of logins."""
+    places = polls.where("polled_at is not null").select("polled_at", F.explode(display_alias_list(clusters)).alias("cluster"))
+    unused = places.select("*", F.lit(None).cast("string").alias("login"), *zero_measures())
+    dealt = facts.select(*unused.columns).unionByName(unused).repartition(16 * _spread(facts), "polled_at")
+    used = F.when(F.col("login").isNotNull(), F.struct("login", *MEASURES))
+    busy = dealt.groupBy("polled_at", "cluster", "login").agg(*sum_measures()).groupBy("polled_at", "cluster").agg(F.collect_list(used).alias("busy"))
+    logins = roster.agg(F.collect_set(display_name(F.col("person")))).scalar()
+    zeros = F.transform("idle", lambda login: F.struct(login.alias("login"), *zero_measures()))
+    return busy.withColumn("idle", F.array_except(logins, F.col("busy.login"))).select(
+        "polled_at", "cluster", F.inline(F.concat("busy", zeros))).select(*SAMPLE_COLUMNS)
 
 
 def usage_samples(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
     """Per-person samples for every poll and valid cluster. People whose display names
     coincide are one login; usernames fold into their owner."""
-    return fill_samples(person_facts(jobs, roster), person_grid(roster, clusters, polls))
+    return fill_samples(person_facts(jobs, roster), roster, clusters, polls)
+
+
+def usage_samples_by_poll(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:
+    """The same rows as usage_samples, with each poll's samples in one partition."""
+    return samples_by_poll(person_facts(jobs, roster), roster, clusters, polls)
 
 
 def bucket_rollup(jobs: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame,
@@ -151,14 +186,12 @@ def usage_by_user_legacy(lines: DataFrame, roster: DataFrame, clusters: DataFram
     """Per-username usage with substring matching: a line belongs to every tracked
     username occurring anywhere in its text, and the flags test the whole line.
     It serves reconciliation with old reports."""
-    parsed = normalize_jobs(once(lines), legacy=True).drop("username")
+    parsed = normalize_jobs(once(lines), legacy=True).select(*LINE_KEY, "line", "cores", "running", "queued", "held")
     names = roster.select("username")
-    matched = contained_names(parsed, "line", LINE_KEY, names, "username")
-    facts = matched.select(*USER_KEY, *flag_measures())
-    grid = dense_grid(
-        names, _spread(lines), cluster=alias_list(clusters), polled_at=poll_list(polls)
-    ).select(*USER_KEY, *zero_measures())
-    return facts.unionByName(grid).groupBy(*USER_KEY).agg(*sum_measures())
+    # copies have no other words, so the words are looked up before copies are gone
+    matched = contained_names(parsed, "line", LINE_KEY, names, "username", lines.select("line"))
+    busy = with_busy_polls(user_sums(matched), user_groups(roster, clusters))
+    return at_every_poll(busy, polls).select(*USER_KEY, *MEASURES)
 
 
 def usage_samples_legacy(user_rows: DataFrame, roster: DataFrame, clusters: DataFrame,
@@ -166,7 +199,7 @@ def usage_samples_legacy(user_rows: DataFrame, roster: DataFrame, clusters: Data
     """Per-person samples from legacy user rows: each row, printed as
     'username rc rj qc qj hc hj alias', counts once for every person owning a username
     that occurs in that text. Zero rows add nothing, so only non-zero rows are matched."""
-    nonzero = user_rows.where(F.greatest(*[F.col(m) != 0 for m in MEASURES]))
+    nonzero = write_table(user_rows.where(ANY_USAGE), scratch_location(user_rows.sparkSession, "legacy_usage"))
     text = F.concat_ws(" ", F.col("username"), *[F.col(m).cast("string") for m in MEASURES], F.col("cluster"))
     rows = nonzero.withColumn("_text", text)
     owned = roster.select(F.col("username").alias("_name"), "person")
@@ -181,20 +214,21 @@ def usage_samples_legacy(user_rows: DataFrame, roster: DataFrame, clusters: Data
         display_name(F.col("cluster")).alias("cluster"),
         "polled_at",
     )
-    return fill_samples(facts, person_grid(roster, clusters, polls))
+    return fill_samples(facts, roster, clusters, polls)
 
 
 def mode_differences(exact: DataFrame, legacy: DataFrame) -> DataFrame:
-    """One row per (sample key, measure) where exact and legacy values differ."""
-    e = exact.select(*SAMPLE_KEY, *[F.col(m).alias("e_" + m) for m in MEASURES])
-    l = legacy.select(*SAMPLE_KEY, *[F.col(m).alias("l_" + m) for m in MEASURES])
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col("e_" + m).alias("exact"), F.col("l_" + m).alias("legacy"))
+    """One row per (sample key, measure) where exact and legacy values differ. Both have the
+    same keys, so samples without usage can be left out before the two meet."""
+    sides = [
+        frame.where(ANY_USAGE).select(*SAMPLE_KEY, *(
+            F.when(F.lit(side == name), F.col(m)).otherwise(0).alias(f"{name}_{m}") for name in ("exact", "legacy") for m in MEASURES))
+        for side, frame in (("exact", exact), ("legacy", legacy))
+    ]
+    both = sides[0].unionByName(sides[1]).groupBy(*SAMPLE_KEY).agg(
+        *(F.sum(f"{name}_{m}").alias(f"{name}_{m}") for name in ("exact", "legacy") for m in MEASURES))
+    pairs = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"exact_{m}").alias("exact"), F.col(f"legacy_{m}").alias("legacy"))
         for m in MEASURES
-    ])).alias("p")
-    return (
-        e.join(l, SAMPLE_KEY)
-        .select(*SAMPLE_KEY, pairs)
-        .select(*SAMPLE_KEY, "p.measure", "p.exact", "p.legacy")
-        .where(F.col("exact") != F.col("legacy"))
-    )
+    ])
+    return both.select(*SAMPLE_KEY, F.inline(pairs)).where(F.col("exact") != F.col("legacy"))
