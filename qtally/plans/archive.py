@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from qtally.functions.time import as_column
 from qtally.operators import archive, quantiles, rollups
+from qtally.operators.usage import usage_samples_by_poll
 from qtally.plans.context import Inputs, sparse
 from qtally.plans.tiers import rollup_of
 from qtally.plans.usage import samples
@@ -130,7 +131,8 @@ def export_sample_log(spark: SparkSession, root: str, out: str = None) -> DataFr
 
 def export_tuple_log(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """One line of quoted tuples per poll, written as text files."""
-    lines = tuple_log_lines(samples(Inputs(spark, root)))
+    i = Inputs(spark, root)
+    lines = tuple_log_lines(usage_samples_by_poll(i.jobs, i.roster, i.clusters, i.polls))
     path = out or scratch_location(spark, "tuple_log")
     stored = write_table(lines, path + "/table")
     write_lines(stored, path + "/text")
