@@ -9,11 +9,9 @@ from qtally.functions.time import minutes_between, seconds_between
 from qtally.operators.dialects import normalize_jobs
 from qtally.operators.scan import ordinal
 from qtally.operators.usage import dense_grid, poll_list
-from qtally.sources.listings import LINE_KEY, once, poll_markers, poll_times
+from qtally.sources.listings import FILE_KEY, LINE_KEY, once, poll_markers, poll_times
 from qtally.sources.registry import alias_list
 
-FILE_KEY = ["polled_at", "cluster", "chunk"]
-
 
 def silent_clusters(listings: DataFrame, polls: DataFrame, clusters: DataFrame) -> DataFrame:
     """(poll, valid cluster) pairs without any listings row, whatever the text; all_silent

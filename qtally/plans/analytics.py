@@ -12,7 +12,7 @@ from qtally.operators.likeness import similar_names
 from qtally.operators.usage import parse_listings, person_facts
 from qtally.plans.context import Inputs, dimension, sparse
 from qtally.plans.tiers import merge_monthly
-from qtally.sources.listings import lines_by_marker, poll_markers, poll_times
+from qtally.sources.listings import lines_by_marker, poll_markers, poll_times, registered_lines, with_late_copies
 
 
 def _silent(i: Inputs) -> DataFrame:
@@ -135,7 +135,11 @@ def late_corrections(spark: SparkSession, root: str) -> DataFrame:
     """What files that landed after their poll's marker add to the samples that the
     continuous service made without them."""
     i = Inputs(spark, root)
-    on_time = parse_listings(lines_by_marker(i.table("listings"), poll_markers(i.polls), i.clusters), i.roster)
+    markers = poll_markers(i.polls)
+    # a file of which every copy was on time adds the same to both sides
+    listings = with_late_copies(i.table("listings"), markers)
+    i.lines = registered_lines(listings, i.polls, i.clusters)
+    on_time = parse_listings(lines_by_marker(listings, markers, i.clusters), i.roster)
     missed = an.sparse_samples(person_facts(on_time, i.roster)).withColumns({m: -F.col(m) for m in MEASURES})
     return (
         sparse(i).unionByName(missed).groupBy("login", "cluster", "polled_at").agg(*sum_measures())

@@ -8,7 +8,8 @@ land twice, identically or hours later, so a line is identified by
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINE_KEY = ["polled_at", "cluster", "chunk", "pos"]
+FILE_KEY = ["polled_at", "cluster", "chunk"]
+LINE_KEY = [*FILE_KEY, "pos"]
 
 
 def poll_times(polls: DataFrame) -> DataFrame:
@@ -41,6 +42,13 @@ def lines_by_marker(listings: DataFrame, markers: DataFrame, clusters: DataFrame
     )
 
 
+def with_late_copies(listings: DataFrame, markers: DataFrame) -> DataFrame:
+    """All lines, also those on time, of the files of which a copy landed after the first marker
+    of its poll (markers: polled_at, marked_at). They are few."""
+    late = listings.join(markers, "polled_at").where(F.col("landed_at") > F.col("marked_at"))
+    return listings.join(late.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+
+
 def once(lines: DataFrame) -> DataFrame:
     """Count every landed line once, without its landed_at. Copies share LINE_KEY; should a
     file come again with another text, the line that landed first counts. Copies go map-side

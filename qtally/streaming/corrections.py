@@ -12,12 +12,11 @@ from pyspark.sql import types as T
 
 from qtally import MEASURES
 from qtally.operators import rollups
-from qtally.operators.audits import FILE_KEY
 from qtally.operators.usage import parse_listings, person_facts
 from qtally.plans.context import Inputs
 from qtally.schemas import LISTINGS, TIER
 from qtally.sinks.tables import VersionedTables, scratch_location, write_table
-from qtally.sources.listings import once, registered_lines
+from qtally.sources.listings import FILE_KEY, once, registered_lines, with_late_copies
 from qtally.streaming.service import daily_table, in_time, output_tables, tier_tables
 
 ARRIVAL = [*FILE_KEY, "landed_at"]
@@ -30,8 +29,7 @@ def late_lines(listings: DataFrame, polls: DataFrame) -> DataFrame:
     has no such lines. Only files with a late copy are looked at line by line."""
     marked = polls.select("polled_at", "marked_at")
     late = F.col("landed_at") > F.col("marked_at")
-    files = listings.join(marked, "polled_at").where(late).select(*FILE_KEY).distinct()
-    first = once(listings.join(files, FILE_KEY, "left_semi").withColumn("arrived", F.col("landed_at")))
+    first = once(with_late_copies(listings, marked).withColumn("arrived", F.col("landed_at")))
     return first.withColumnRenamed("arrived", "landed_at").join(marked, "polled_at").where(late).select(*LISTINGS.fieldNames())
 
 
