@@ -177,11 +177,16 @@ class AppendTables:
         # only a micro-batch after the newest committed one can be half-written
         return data.where(F.col("batch_id") <= latest[0]).select(*wanted.fieldNames())
 
+    def write(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write a table's rows of a batch and return them as stored. Readers of the table see
+        them once append() has committed the batch; a repeated attempt replaces them."""
+        return write_table(df.select(*self.schemas[name].fieldNames()), f"{self.data_path(name)}/batch_id={int(batch_id)}")
+
     def append(self, frames: dict, batch_id: int, as_of=None) -> bool:
+        """Write the frames, if any are left to write, and commit the batch."""
         if self.has(batch_id):
             return False
         for name, df in frames.items():
-            cols = self.schemas[name].fieldNames()
-            df.select(*cols).write.mode("overwrite").parquet(f"{self.data_path(name)}/batch_id={int(batch_id)}")
+            self.write(name, df, batch_id)
         self._log.commit({}, batch_id, as_of)
         return True

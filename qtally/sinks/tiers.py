@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from qtally.operators import rollups
 from qtally.schemas import SAMPLES, TIER
-from qtally.sinks.tables import VersionedTables, remove_own
+from qtally.sinks.tables import VersionedTables, remove_own, write_table
 
 TIER_SCHEMAS = {"latest": SAMPLES, "recent": SAMPLES, "daily": TIER, "monthly": TIER}
 
@@ -22,19 +22,20 @@ class Tiers(VersionedTables):
         names = names or list(TIER_SCHEMAS)
         super().__init__(spark, root, {n: TIER_SCHEMAS[n] for n in names})
 
-    def refresh(self, batch: DataFrame, as_of, version: int, sums: dict = None, polls=None) -> bool:
+    def refresh(self, batch: DataFrame, as_of, version: int, sums: dict = None, polls=None, stored: bool = False) -> bool:
         """Apply one batch of samples to every tier as one unit. Returns False when the
         version was already committed (a replay) and nothing was written.
 
         sums may hold the batch's rollups under 'daily' and 'monthly'; `batch` then needs
-        only the samples of the last 24 hours."""
+        only the samples of the last 24 hours. stored: batch is read from a table, so it is not
+        written once more."""
         if self.has(version):
             return False
         # every tier reads the batch: write it once, so it is computed once and a lost
         # executor re-reads the written files instead of recomputing the whole batch
         staged = f"{self.root}/_batch/version={int(version)}"
-        batch.select(*SAMPLES.fieldNames()).write.mode("overwrite").parquet(staged)
-        batch = self.spark.read.schema(SAMPLES).parquet(staged)
+        if not stored:
+            batch = write_table(batch.select(*SAMPLES.fieldNames()), staged)
         if as_of is None:
             as_of = batch.agg(F.max("polled_at")).first()[0]
         as_of_col = F.lit(as_of).cast("timestamp_ntz")
@@ -43,7 +44,8 @@ class Tiers(VersionedTables):
             old = self.read(name)
             frames[name] = _next(name, old, batch, as_of_col, (sums or {}).get(name))
         self.commit(frames, version, as_of, polls)
-        remove_own(self.spark, staged)
+        if not stored:
+            remove_own(self.spark, staged)
         return True
 
 

@@ -22,7 +22,7 @@ from qtally.operators import rollups
 from qtally.operators.audits import silent_clusters
 from qtally.operators.usage import parse_listings, usage_samples
 from qtally.schemas import LISTINGS, POLLS, SAMPLES, TIER
-from qtally.sinks.tables import AppendTables, VersionedTables, remove_own
+from qtally.sinks.tables import AppendTables, VersionedTables
 from qtally.sinks.tiers import Tiers
 from qtally.sources.listings import lines_by_marker
 from qtally.sources.registry import read_registry, require_clusters
@@ -87,7 +87,6 @@ class PollService:
         self.roster = read_roster(read_table(spark, tables_root, "roster_lines")).cache()
         self.clusters.count()
         self.roster.count()
-        self.staging = f"{out_root}/staging"
         self.out = output_tables(spark, out_root)
         self.tiers = tier_tables(spark, out_root, list(tiers)) if tiers else None
         if self.tiers is not None:
@@ -135,15 +134,13 @@ class PollService:
             F.col("polled_at").between(as_column(oldest), as_column(newest)))
         content = lines_by_marker(listings, new, self.clusters)
         jobs = parse_listings(content, self.roster)
-        # written once per micro-batch and read back, so the outputs below do not each
-        # recompute it; a replayed attempt overwrites the same folder
-        staged = f"{self.staging}/batch_id={number}"
-        usage_samples(jobs, self.roster, self.clusters, new).write.mode("overwrite").parquet(staged)
-        samples = self.spark.read.schema(SAMPLES).parquet(staged)
+        # written once per micro-batch, where they stay, and read back for the tiers below
+        samples = self.out.write("samples", usage_samples(jobs, self.roster, self.clusters, new), number)
         outages = silent_clusters(content, new, self.clusters)
         as_of = max(newest, before) if before is not None else newest
         if self.tiers is not None:
-            self._add(self.tiers, samples, polls, lambda rows, version, added: self.tiers.refresh(rows, as_of, version, polls=added))
+            self._add(self.tiers, samples, polls, lambda rows, version, added: self.tiers.refresh(
+                rows, as_of, version, polls=added, stored=True))
         if self.daily is not None:
             kept = samples
             if before is not None:
@@ -151,10 +148,9 @@ class PollService:
                                      - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS"))
             self._add(self.daily, kept, polls, lambda rows, version, added: self.daily.commit(
                 {"daily": rollups.merge(self.daily.read("daily"), rollups.rollup_daily(rows))}, version, as_of, added))
-        self.out.append({"samples": samples, "outages": outages, "polls": new}, number, as_of)
+        self.out.append({"outages": outages, "polls": new}, number, as_of)
         for ahead in self.ahead.values():
             ahead -= polls
-        remove_own(self.spark, staged)
         new.unpersist()
 
 
