@@ -8,6 +8,8 @@ land twice, identically or hours later, so a line is identified by
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qtally.sinks.tables import scratch_location, write_table
+
 FILE_KEY = ["polled_at", "cluster", "chunk"]
 LINE_KEY = [*FILE_KEY, "pos"]
 
@@ -57,3 +59,22 @@ def once(lines: DataFrame) -> DataFrame:
     rest = [c for c in lines.columns if c not in (*LINE_KEY, "landed_at")]
     first = F.min(F.struct("landed_at", *rest)).alias("_first")
     return lines.groupBy(*LINE_KEY).agg(first).select(*LINE_KEY, *(f"_first.{c}" for c in rest))
+
+
+def with_copies(lines: DataFrame) -> DataFrame:
+    """The blocks of 64 line numbers of a file in which some line landed more than once. Each line
+    number has its own bit, so a block without copies has as many bits set as lines."""
+    numbers = F.expr("bit_count(bit_or(shiftleft(1L, cast(pos & 63 as int))))")
+    blocks = lines.groupBy(*FILE_KEY, F.shiftright("pos", 6).alias("block")).agg(F.count("*").alias("landed"), numbers.alias("numbers"))
+    return blocks.where("landed > coalesce(numbers, 0)").select(*FILE_KEY, "block")
+
+
+def without_copies(lines: DataFrame) -> DataFrame:
+    """The same lines as once(), for whole listings. Few files land twice, so the places with
+    copies are found first, from the line numbers alone, and only their lines are shuffled."""
+    copied = write_table(with_copies(lines).hint("rebalance"), scratch_location(lines.sparkSession, "copied_lines"))
+    copied = copied.select(*(F.col(c).alias(f"_{c}") for c in copied.columns))
+    here = F.shiftright("pos", 6).eqNullSafe(F.col("_block"))
+    for c in FILE_KEY:
+        here = here & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return lines.join(copied, here, "left_anti").drop("landed_at").unionByName(once(lines.join(copied, here, "left_semi")))

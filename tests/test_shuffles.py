@@ -5,10 +5,10 @@ import pytest
 from qtally.operators.usage import usage_samples_by_poll
 from qtally.plans import usage
 from qtally.plans.context import Inputs
-from qtally.schemas import POLLS
+from qtally.schemas import LISTINGS, POLLS
 from qtally.sinks.logs import tuple_log_lines
 from qtally.sinks.tables import AppendTables
-from qtally.sources.listings import poll_markers, with_late_copies
+from qtally.sources.listings import once, poll_markers, with_copies, with_late_copies, without_copies
 from tests.builders import listing_rows, roster_rows, ts, write_tables
 
 TEN, HALF_PAST, NOON = ts("2024-03-10 10:00:00"), ts("2024-03-10 10:30:00"), ts("2024-03-10 12:00:00")
@@ -43,6 +43,16 @@ def test_both_modes_agree_on_plain_lines(spark, tables):
     assert usage.mode_differences(spark, tables).collect() == []
 
 
+def test_only_places_with_copies_are_shuffled_by_line(spark):
+    rows = listing_rows(TEN, [("s_1", f"ann {n} R None") for n in range(200)])
+    rows += [(*rows[70][:5], NOON), (*rows[199][:4], "bob 1 R None", NOON), rows[199], (TEN, "s_2", "chunk-000", -1, "ann 1 R None", TEN)]
+    lines = spark.createDataFrame(rows, LISTINGS)
+    assert sorted(r["block"] for r in with_copies(lines).collect()) == [1, 3]
+    found = without_copies(lines)
+    assert sorted(found.collect()) == sorted(once(lines).select(found.columns).collect())
+    assert found.count() == 201
+
+
 def test_only_files_with_a_late_copy_are_corrected(spark, tables):
     i = Inputs(spark, tables)
     assert [r["line"] for r in with_late_copies(i.table("listings"), poll_markers(i.polls)).collect()] == ["bob 2 R None"]
