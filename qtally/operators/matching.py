@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from qtally.functions.columns import tokens
 from qtally.sinks.tables import scratch_location, write_table
 
-_TOK, _SUB = "_match_token", "_match_sub"
+_TOK, _SUB, _ALL, _NTH = "_match_token", "_match_sub", "_match_tokens", "_match_nth"
 
 
 def substrings(text: Column, lengths: list) -> Column:
@@ -48,7 +48,7 @@ def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame
     has_space = F.col(name_col).rlike(r"\s")
     plain, spaced = names.where(~has_space), names.where(has_space)
 
-    by_token = texts.withColumn(_TOK, F.explode(F.array_distinct(tokens(F.col(text_col)))))
+    by_token = texts.withColumn(_ALL, F.array_distinct(tokens(F.col(text_col)))).select("*", F.posexplode(_ALL).alias(_NTH, _TOK))
     words = texts if words_of is None else words_of
     token_hits = (
         words.select(F.explode(F.array_distinct(tokens(F.col(text_col)))).alias(_TOK)).distinct()
@@ -58,10 +58,12 @@ def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame
         .distinct()
     )
     token_hits = write_table(token_hits.hint("rebalance"), scratch_location(texts.sparkSession, "matched_tokens"))
-    found = by_token.join(token_hits, _TOK).drop(_TOK)
+    # a name in several tokens of a text counts at the first one, so no shuffle is needed to see it once
+    earlier = F.exists(F.slice(_ALL, F.lit(1), F.col(_NTH)), lambda word: F.contains(word, F.col(name_col)))
+    found = by_token.join(token_hits, _TOK).where(~earlier).drop(_TOK, _ALL, _NTH)
 
     spaced_lengths = _lengths(spaced, name_col)
     if spaced_lengths:
-        whole = texts.withColumn(_SUB, F.explode(substrings(F.col(text_col), spaced_lengths)))
+        whole = texts.withColumn(_SUB, F.explode(F.array_distinct(substrings(F.col(text_col), spaced_lengths))))
         found = found.unionByName(whole.join(spaced, F.col(_SUB) == F.col(name_col)).drop(_SUB))
-    return found.dropDuplicates([*key, name_col])
+    return found

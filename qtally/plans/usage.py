@@ -41,8 +41,8 @@ def usage_by_user(spark: SparkSession, root: str) -> DataFrame:
     return usage.usage_by_user(i.jobs, i.roster, i.clusters, i.polls)
 
 
-def samples(i: Inputs) -> DataFrame:
-    return usage.usage_samples(i.jobs, i.roster, i.clusters, i.polls)
+def samples(i: Inputs, idle: bool = True) -> DataFrame:
+    return usage.usage_samples(i.jobs, i.roster, i.clusters, i.polls, idle)
 
 
 def compute_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +66,10 @@ def usage_by_user_legacy(spark: SparkSession, root: str) -> DataFrame:
     return usage.usage_by_user_legacy(i.lines, i.roster, i.clusters, i.polls)
 
 
-def legacy_samples(i: Inputs) -> DataFrame:
-    rows = usage.usage_by_user_legacy(i.lines, i.roster, i.clusters, i.polls)
-    return usage.usage_samples_legacy(rows, i.roster, i.clusters, i.polls)
+def legacy_samples(i: Inputs, idle: bool = True) -> DataFrame:
+    # rows of zeros would add nothing to a sample
+    rows = usage.usage_by_user_legacy(i.lines, i.roster, i.clusters, i.polls, idle=False)
+    return usage.usage_samples_legacy(rows, i.roster, i.clusters, i.polls, idle)
 
 
 def usage_samples_legacy(spark: SparkSession, root: str) -> DataFrame:
