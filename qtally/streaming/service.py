@@ -122,7 +122,7 @@ class PollService:
         new = (
             markers.groupBy("polled_at").agg(F.min("landed_at").alias("marked_at"))
             .join(seen, "polled_at", "left_anti")
-        ).cache()
+        ).coalesce(1).cache()  # a row a poll
         polls = {r["polled_at"] for r in new.select("polled_at").collect()}
         if not polls:
             new.unpersist()
