@@ -38,7 +38,7 @@ def _lengths(names: DataFrame, name_col: str) -> list:
 def contained_names(texts: DataFrame, text_col: str, key: list, names: DataFrame, name_col: str,
                     words_of: DataFrame = None) -> DataFrame:
     """Rows of texts paired with every distinct name occurring in text_col, once per
-    (key, name). key identifies a text row; the result has the columns of texts plus
+    (key, name). key identifies a text row, which texts hold once; the result has the columns of texts plus
     name_col.
 
     The tokens with names in them are written to a table first. They are few, so the planner
