@@ -21,12 +21,11 @@ from qtally.functions.time import as_column
 from qtally.operators import rollups
 from qtally.operators.audits import silent_clusters
 from qtally.operators.usage import parse_listings, usage_samples
+from qtally.plans.context import Inputs
 from qtally.schemas import LISTINGS, POLLS, SAMPLES, TIER
-from qtally.sinks.tables import AppendTables, VersionedTables
+from qtally.sinks.tables import AppendTables, VersionedTables, remove_own, scratch_location, write_table
 from qtally.sinks.tiers import Tiers
 from qtally.sources.listings import lines_by_marker
-from qtally.sources.registry import read_registry, require_clusters
-from qtally.sources.roster import read_roster
 from qtally.sources.tables import read_table, table_path
 
 OUTAGES = T.StructType([
@@ -83,10 +82,8 @@ class PollService:
                  daily_sums: bool = False):
         self.spark = spark
         self.listings_path = table_path(tables_root, "listings")
-        self.clusters = require_clusters(read_registry(read_table(spark, tables_root, "registry"))).cache()
-        self.roster = read_roster(read_table(spark, tables_root, "roster_lines")).cache()
-        self.clusters.count()
-        self.roster.count()
+        inputs = Inputs(spark, tables_root)
+        self.clusters, self.roster = inputs.clusters, inputs.roster
         self.out = output_tables(spark, out_root)
         self.tiers = tier_tables(spark, out_root, list(tiers)) if tiers else None
         if self.tiers is not None:
@@ -132,7 +129,9 @@ class PollService:
         # as literals the new polls' times reach the scan, which then skips the history
         listings = self.spark.read.schema(LISTINGS).parquet(self.listings_path).where(
             F.col("polled_at").between(as_column(oldest), as_column(newest)))
-        content = lines_by_marker(listings, new, self.clusters)
+        # read several times below, so only this step looks through all listings
+        staged = scratch_location(self.spark, "new_lines")
+        content = write_table(lines_by_marker(listings, new, self.clusters), staged)
         jobs = parse_listings(content, self.roster)
         # written once per micro-batch, where they stay, and read back for the tiers below
         samples = self.out.write("samples", usage_samples(jobs, self.roster, self.clusters, new), number)
@@ -149,6 +148,7 @@ class PollService:
             self._add(self.daily, kept, polls, lambda rows, version, added: self.daily.commit(
                 {"daily": rollups.merge(self.daily.read("daily"), rollups.rollup_daily(rows))}, version, as_of, added))
         self.out.append({"outages": outages, "polls": new}, number, as_of)
+        remove_own(self.spark, staged)
         for ahead in self.ahead.values():
             ahead -= polls
         new.unpersist()

@@ -2,6 +2,8 @@
 micro-batches, a restart from the checkpoint, a marker written twice, lines that land
 after their poll's marker, a replayed batch and a batch without new polls."""
 
+import os
+
 import pytest
 
 from qtally import MEASURES
@@ -90,6 +92,22 @@ def test_replayed_and_empty_batches_write_nothing(spark, tables, tmp_path):
     assert (svc.out.commits().count(), svc.out.read("samples").count()) == before
 
 
+def test_a_round_looks_through_all_listings_once(spark, tables, tmp_path, monkeypatch):
+    parse, files = service.parse_listings, []
+
+    def parse_listings(lines, roster):
+        files.extend(lines.inputFiles())
+        return parse(lines, roster)
+
+    monkeypatch.setattr(service, "parse_listings", parse_listings)
+    _land(spark, str(tmp_path / "markers"), MARKERS[0])
+    done = service.run(spark, str(tmp_path / "markers"), tables, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert _values(done.out.read("samples")) == _expected([P1])
+    assert files and not [f for f in files if "listings.parquet" in f]
+    # and what it set aside for itself is gone
+    assert not [f for f in files if os.path.exists(f.removeprefix("file://"))]
+
+
 def test_new_checkpoint_goes_on_where_the_outputs_end(spark, tables, tmp_path):
     markers, out = str(tmp_path / "markers"), str(tmp_path / "out")
     tiers = ("latest", "daily", "monthly")
