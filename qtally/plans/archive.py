@@ -121,12 +121,12 @@ def history_monthly_rebuild(spark: SparkSession, root: str, as_of=None, out: str
 
 
 def export_sample_log(spark: SparkSession, root: str, out: str = None) -> DataFrame:
-    """Samples as ten-field log lines, written as text files."""
-    lines = sample_log_lines(samples(Inputs(spark, root)))
+    """Samples as ten-field log lines, written as text files. The samples are kept beside them
+    as a table, which is far smaller than the lines."""
     path = out or scratch_location(spark, "sample_log")
-    stored = write_table(lines, path + "/table")
-    write_lines(stored, path + "/text")
-    return stored
+    lines = sample_log_lines(write_table(samples(Inputs(spark, root)), path + "/samples"))
+    write_lines(lines, path + "/text")
+    return lines
 
 
 def export_tuple_log(spark: SparkSession, root: str, out: str = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from qtally.operators.usage import usage_samples_by_poll
-from qtally.plans import usage
+from qtally.plans import archive, usage
 from qtally.plans.context import Inputs
 from qtally.schemas import LISTINGS, POLLS
 from qtally.sinks.logs import tuple_log_lines
@@ -69,3 +69,11 @@ def test_written_rows_show_once_their_batch_is_committed(spark, tmp_path):
     assert stored.read("polls").count() == 0
     stored.append({}, 0)
     assert stored.read("polls").count() == 1
+
+
+def test_exported_lines_are_stored_as_text_only(spark, tables, tmp_path):
+    lines = archive.export_sample_log(spark, tables, str(tmp_path / "log"))
+    written = spark.read.text(str(tmp_path / "log/text")).collect()
+    assert sorted(r["value"] for r in written) == sorted(r["line"] for r in lines.collect())
+    assert len(written) == 4
+    assert "line" not in spark.read.parquet(str(tmp_path / "log/samples")).columns
