@@ -71,6 +71,11 @@ def test_written_rows_show_once_their_batch_is_committed(spark, tmp_path):
     assert stored.read("polls").count() == 1
 
 
+def test_words_of_printed_reports_are_found_once(spark, small):
+    for job in (archive.backfill_reports, archive.report_row_rejects):
+        assert plan(job(spark, small)).count("regexp_extract_all") == 1
+
+
 def test_exported_lines_are_stored_as_text_only(spark, tables, tmp_path):
     lines = archive.export_sample_log(spark, tables, str(tmp_path / "log"))
     written = spark.read.text(str(tmp_path / "log/text")).collect()
