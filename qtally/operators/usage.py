@@ -79,16 +79,51 @@ def with_busy_polls(sums: DataFrame, groups: DataFrame) -> DataFrame:
     return dealt.groupBy(*keys, "polled_at").agg(*sum_measures()).groupBy(*keys).agg(F.collect_list(used).alias("busy"))
 
 
+def at_times(rows: DataFrame, times: Column) -> DataFrame:
+    """Rows with busy polls, repeated for every time of an array: with their usage there, or with zeros."""
+    kept = [c for c in rows.columns if c != "busy"]
+    every = F.concat("busy.polled_at", F.array_except(times, F.col("busy.polled_at")))
+    # the idle polls come last, where the shorter array of usage has nothing for them
+    every = rows.withColumn("time", every).select(*kept, F.inline(F.arrays_zip("time", "busy")))
+    return every.select(*kept, F.col("time").alias("polled_at"), *(or_zero(F.col("busy")[m]).alias(m) for m in MEASURES))
+
+
 def at_every_poll(rows: DataFrame, polls: DataFrame, idle: bool = True) -> DataFrame:
     """Rows with busy polls, repeated for every poll: with their usage there, or with zeros.
     Without `idle`, only for the busy polls."""
-    kept = [c for c in rows.columns if c != "busy"]
     if not idle:
-        return rows.select(*kept, F.inline("busy"))
-    times = F.concat("busy.polled_at", F.array_except(poll_list(polls), F.col("busy.polled_at")))
-    # the idle polls come last, where the shorter array of usage has nothing for them
-    every = rows.withColumn("time", times).select(*kept, F.inline(F.arrays_zip("time", "busy")))
-    return every.select(*kept, F.col("time").alias("polled_at"), *(or_zero(F.col("busy")[m]).alias(m) for m in MEASURES))
+        return rows.select(*(c for c in rows.columns if c != "busy"), F.inline("busy"))
+    return at_times(rows, poll_list(polls))
+
+
+def busy_where(rows: DataFrame, wanted) -> DataFrame:
+    """Rows with busy polls, without the polls for whose time `wanted` is not true."""
+    return rows.withColumn("busy", F.filter("busy", lambda used: wanted(used["polled_at"])))
+
+
+def poll_counts(polls: DataFrame, bucket, *keys: str) -> DataFrame:
+    """How many polls each bucket has (pts), with the newest of them as polled_at."""
+    return (
+        polls.where("polled_at is not null").select(*keys, "polled_at").distinct().groupBy(*keys, bucket(F.col("polled_at")).alias("d"))
+        .agg(F.max("polled_at").alias("polled_at"), F.count(F.lit(1)).alias("pts"))
+    )
+
+
+def usage_and_counts(rows: DataFrame) -> DataFrame:
+    """Rows with busy polls as their usage, and a row of zeros for each element of `counts` (polled_at,
+    pts). Grouped by bucket they add up to what at_every_poll gives, whose zeros are far more."""
+    used = F.transform("busy", lambda b: F.struct(b["polled_at"].alias("polled_at"), *(b[m].alias(m) for m in MEASURES), F.lit(0).cast("bigint").alias("pts")))
+    idle = F.transform("counts", lambda c: F.struct(c["polled_at"].alias("polled_at"), *zero_measures(), c["pts"].alias("pts")))
+    return rows.select(*(c for c in rows.columns if c not in ("busy", "counts")), F.inline(F.concat(used, idle)))
+
+
+def busy_rollup(rows: DataFrame, polls: DataFrame, bucket) -> DataFrame:
+    """The daily or monthly rollup of at_every_poll(rows, polls), without making its rows."""
+    counts = poll_counts(polls, bucket).agg(F.collect_list(F.struct("polled_at", "pts"))).scalar()
+    return (
+        usage_and_counts(rows.withColumn("counts", counts)).groupBy("login", "cluster", bucket(F.col("polled_at")).alias("d"))
+        .agg(*sum_measures(), F.sum("pts").alias("pts")).select("login", *MEASURES, "cluster", "d", "pts")
+    )
 
 
 def user_sums(jobs: DataFrame) -> DataFrame:
@@ -120,12 +155,18 @@ def person_facts(jobs: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def busy_samples(facts: DataFrame, roster: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per (login, display cluster) with its polls that have usage. Together with the list of
+    polls this holds every sample, and grows with the listings, not with polls times people."""
+    people = roster.select(
+        display_name(F.col("person")).alias("login"), F.explode(display_alias_list(clusters)).alias("cluster"))
+    return with_busy_polls(facts, people)
+
+
 def fill_samples(facts: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame, idle: bool = True) -> DataFrame:
     """Sum facts to one row per (login, display cluster, poll), zeros where there are none.
     Without `idle`, samples without any job are left out."""
-    people = roster.select(
-        display_name(F.col("person")).alias("login"), F.explode(display_alias_list(clusters)).alias("cluster"))
-    return at_every_poll(with_busy_polls(facts, people), polls, idle).select(*SAMPLE_COLUMNS)
+    return at_every_poll(busy_samples(facts, roster, clusters), polls, idle).select(*SAMPLE_COLUMNS)
 
 
 def samples_by_poll(facts: DataFrame, roster: DataFrame, clusters: DataFrame, polls: DataFrame) -> DataFrame:

@@ -22,19 +22,19 @@ class Tiers(VersionedTables):
         names = names or list(TIER_SCHEMAS)
         super().__init__(spark, root, {n: TIER_SCHEMAS[n] for n in names})
 
-    def refresh(self, batch: DataFrame, as_of, version: int, sums: dict = None, polls=None, stored: bool = False) -> bool:
+    def refresh(self, batch: DataFrame, as_of, version: int, sums: dict = None, polls=None) -> bool:
         """Apply one batch of samples to every tier as one unit. Returns False when the
         version was already committed (a replay) and nothing was written.
 
         sums may hold the batch's rollups under 'daily' and 'monthly'; `batch` then needs
-        only the samples of the last 24 hours. stored: batch is read from a table, so it is not
-        written once more."""
+        only the samples of the last 24 hours, and is not looked at if no other tier is kept."""
         if self.has(version):
             return False
         # every tier reads the batch: write it once, so it is computed once and a lost
         # executor re-reads the written files instead of recomputing the whole batch
         staged = f"{self.root}/_batch/version={int(version)}"
-        if not stored:
+        needed = as_of is None or not set(self.schemas) <= set(sums or {})
+        if needed:
             batch = write_table(batch.select(*SAMPLES.fieldNames()), staged)
         if as_of is None:
             as_of = batch.agg(F.max("polled_at")).first()[0]
@@ -44,7 +44,7 @@ class Tiers(VersionedTables):
             old = self.read(name)
             frames[name] = _next(name, old, batch, as_of_col, (sums or {}).get(name))
         self.commit(frames, version, as_of, polls)
-        if not stored:
+        if needed:
             remove_own(self.spark, staged)
         return True
 

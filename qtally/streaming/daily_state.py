@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from qtally import MEASURES
 from qtally.functions.columns import sum_measures
-from qtally.operators.rollups import TIER_COLUMNS, TIER_KEY
-from qtally.schemas import SAMPLES, TIER
+from qtally.operators.rollups import TIER_COLUMNS, TIER_KEY, day_of
+from qtally.operators.usage import busy_where, poll_counts, usage_and_counts
+from qtally.schemas import TIER
 from qtally.sinks.tables import VersionedTables
-from qtally.streaming.service import LATENESS_DAYS, in_time, output_tables
+from qtally.streaming.service import BUSY_SAMPLES, LATENESS_DAYS, in_time, output_tables
 
 _DAY = 86_400_000_000
 
@@ -36,13 +37,19 @@ def run(spark: SparkSession, out_root: str, checkpoint: str, files_per_batch: in
     sums = VersionedTables(spark, f"{out_root}/daily_state", {"daily": TIER})
     sums.create_if_absent()
     outputs = output_tables(spark, out_root)
-    stream = spark.readStream.schema(T.StructType([*SAMPLES, T.StructField("batch_id", T.LongType())]))
+    stream = spark.readStream.schema(T.StructType([*BUSY_SAMPLES, T.StructField("batch_id", T.LongType())]))
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    # idle polls are counted by day, so that they need no row each
+    polls = in_time(outputs.read("polls", numbered=True), outputs.commits())
+    rounds = poll_counts(polls, day_of, "batch_id", "limit").groupBy("batch_id", "limit").agg(
+        F.collect_list(F.struct("polled_at", "pts")).alias("counts"))
+    samples = stream.parquet(outputs.data_path("samples")).join(F.broadcast(rounds), "batch_id")
+    samples = busy_where(samples, lambda at: F.col("limit").isNull() | (at >= F.col("limit")))
     days = (
-        in_time(stream.parquet(outputs.data_path("samples")), outputs.commits())
+        usage_and_counts(samples)
         .withColumn("at", _as_instant(F.col("polled_at"))).withWatermark("at", f"{LATENESS_DAYS} days")
-        .groupBy(F.window("at", "1 day").alias("day"), "login", "cluster").agg(*sum_measures(), F.count("*").alias("pts"))
+        .groupBy(F.window("at", "1 day").alias("day"), "login", "cluster").agg(*sum_measures(), F.sum("pts").alias("pts"))
         .select("login", *MEASURES, "cluster", F.date_from_unix_date((F.unix_micros("day.start") / _DAY).cast("int")).alias("d"), "pts")
     )
 

@@ -11,16 +11,21 @@ nothing, and a service with a new checkpoint takes up where the outputs end.
 A poll is processed once, in the micro-batch where its first marker arrives; markers written
 again later are ignored. Its content is what landed at or before that first marker, so
 a poll's result does not depend on when the job runs.
+
+Most samples are zeros of idle people, and they grow with polls times people. So a round's samples are
+stored by person and cluster, each with its polls that have usage; the other polls of the round are
+idle. `SampleTables.read` gives them back one by one.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qtally.functions.time import as_column
+from qtally import MEASURES
+from qtally.functions.time import as_column, minus_days, minus_hours
 from qtally.operators import rollups
 from qtally.operators.audits import silent_clusters
-from qtally.operators.usage import parse_listings, usage_samples
+from qtally.operators.usage import at_every_poll, at_times, busy_rollup, busy_samples, busy_where, parse_listings, person_facts
 from qtally.plans.context import Inputs
 from qtally.schemas import LISTINGS, POLLS, SAMPLES, TIER
 from qtally.sinks.tables import AppendTables, VersionedTables, remove_own, scratch_location, write_table
@@ -37,6 +42,11 @@ MARKERS = T.StructType([
     T.StructField("polled_at", T.TimestampNTZType(), True),
     T.StructField("marked_at", T.TimestampNTZType(), True),
 ])
+BUSY_SAMPLES = T.StructType([
+    SAMPLES["login"],
+    SAMPLES["cluster"],
+    T.StructField("busy", T.ArrayType(T.StructType([SAMPLES["polled_at"], *(SAMPLES[m] for m in MEASURES)])), True),
+])
 LATENESS_DAYS = 31
 
 
@@ -49,9 +59,24 @@ def poll_stream(spark: SparkSession, markers_dir: str, files_per_batch: int = No
     return stream.parquet(markers_dir)
 
 
-def output_tables(spark: SparkSession, out_root: str) -> AppendTables:
+class SampleTables(AppendTables):
     """What the service writes: samples, outages and the polls that they cover."""
-    return AppendTables(spark, f"{out_root}/batches", {"samples": SAMPLES, "outages": OUTAGES, "polls": MARKERS})
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, {"samples": BUSY_SAMPLES, "outages": OUTAGES, "polls": MARKERS})
+
+    def read(self, name: str, numbered: bool = False) -> DataFrame:
+        """As for every table; samples come one by one, idle ones included."""
+        if name != "samples":
+            return super().read(name, numbered)
+        rounds = super().read("polls", numbered=True).groupBy("batch_id").agg(F.collect_set("polled_at").alias("times"))
+        stored = super().read("samples", numbered=True).join(F.broadcast(rounds), "batch_id")
+        every = at_times(stored, F.col("times"))
+        return every.select(*SAMPLES.fieldNames(), *(["batch_id"] if numbered else []))
+
+
+def output_tables(spark: SparkSession, out_root: str) -> SampleTables:
+    return SampleTables(spark, f"{out_root}/batches")
 
 
 def tier_tables(spark: SparkSession, out_root: str, names: list) -> Tiers:
@@ -104,15 +129,24 @@ class PollService:
         latest = self.out.latest()
         return latest[1] if latest else None
 
-    def _add(self, tables: VersionedTables, samples: DataFrame, polls: set, write) -> None:
+    def _add(self, tables: VersionedTables, samples: DataFrame, new: DataFrame, polls: set, write) -> None:
         """Let `write` add the samples of polls that the tables do not hold yet."""
         missing = polls - self.ahead[tables]
         if missing != polls:
-            wanted = self.spark.createDataFrame([(p,) for p in sorted(missing)], "polled_at timestamp_ntz")
-            samples = samples.join(wanted, "polled_at", "left_semi")
+            wanted = [as_column(p) for p in sorted(missing)]
+            samples, new = busy_where(samples, lambda at: at.isin(wanted)), new.where(F.col("polled_at").isin(wanted))
         if missing:
             # what the outputs still lack stays on record until they have it
-            write(samples, tables.next_version(), missing | self.ahead[tables])
+            write(samples, new, tables.next_version(), missing | self.ahead[tables])
+
+    def _refresh(self, samples: DataFrame, new: DataFrame, as_of, version: int, added: set) -> None:
+        """Apply samples to the tiers. Only those that a tier keeps one by one are made one by one."""
+        names, newest = self.tiers.schemas, as_column(as_of)
+        since = minus_hours(newest, rollups.RECENT_HOURS) if "recent" in names else newest
+        near = at_every_poll(busy_where(samples, lambda at: at >= since), new.where(F.col("polled_at") >= since))
+        buckets = {"daily": rollups.day_of, "monthly": rollups.month_of}
+        sums = {name: busy_rollup(samples, new, bucket) for name, bucket in buckets.items() if name in names}
+        self.tiers.refresh(near, as_of, version, sums, added)
 
     def __call__(self, markers: DataFrame, batch_id: int) -> None:
         seen = self.out.read("polls").select("polled_at")
@@ -134,19 +168,18 @@ class PollService:
         content = write_table(lines_by_marker(listings, new, self.clusters), staged)
         jobs = parse_listings(content, self.roster)
         # written once per micro-batch, where they stay, and read back for the tiers below
-        samples = self.out.write("samples", usage_samples(jobs, self.roster, self.clusters, new), number)
+        samples = self.out.write("samples", busy_samples(person_facts(jobs, self.roster), self.roster, self.clusters), number)
         outages = silent_clusters(content, new, self.clusters)
         as_of = max(newest, before) if before is not None else newest
         if self.tiers is not None:
-            self._add(self.tiers, samples, polls, lambda rows, version, added: self.tiers.refresh(
-                rows, as_of, version, polls=added, stored=True))
+            self._add(self.tiers, samples, new, polls, lambda rows, at, version, added: self._refresh(rows, at, as_of, version, added))
         if self.daily is not None:
-            kept = samples
+            kept, recent = samples, new
             if before is not None:
-                kept = samples.where(F.col("polled_at") >= F.lit(before).cast("timestamp_ntz")
-                                     - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS"))
-            self._add(self.daily, kept, polls, lambda rows, version, added: self.daily.commit(
-                {"daily": rollups.merge(self.daily.read("daily"), rollups.rollup_daily(rows))}, version, as_of, added))
+                limit = minus_days(as_column(before), LATENESS_DAYS)
+                kept, recent = busy_where(samples, lambda at: at >= limit), new.where(F.col("polled_at") >= limit)
+            self._add(self.daily, kept, recent, polls, lambda rows, at, version, added: self.daily.commit(
+                {"daily": rollups.merge(self.daily.read("daily"), busy_rollup(rows, at, rollups.day_of))}, version, as_of, added))
         self.out.append({"outages": outages, "polls": new}, number, as_of)
         remove_own(self.spark, staged)
         for ahead in self.ahead.values():
