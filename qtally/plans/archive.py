@@ -102,7 +102,9 @@ def stored_tier_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every bucket of the stored daily and monthly tiers against the sums of the raw
     history, to find buckets that were corrupted, lost or counted twice."""
     i = Inputs(spark, root)
-    return archive.tier_differences(i.table("stored_daily"), i.table("stored_monthly"), _everything(i))
+    days = write_table(
+        archive.distinct_days(_bag(_archived(i)), sparse(i), i.roster, i.clusters, i.polls), scratch_location(spark, "raw_days"))
+    return archive.differences_by_day(i.table("stored_daily"), i.table("stored_monthly"), days)
 
 
 def history_daily(spark: SparkSession, root: str) -> DataFrame:
